@@ -22,18 +22,21 @@ def exact_percentile(df: DataFrame, key: str, value: str, num: int, den: int,
     """One row per key: ``key``, ``out`` = smallest v with count(value <= v)*den >= n*num.
 
     Null values are ignored; a key whose values are all null gets no row.
+    (Nulls are dropped after the window rather than before the first
+    aggregate, so the input subtree stays identical to other aggregates'
+    and its scan and shuffle can be shared.)
     """
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt")))
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    present = F.when(F.col(value).isNotNull(), F.col("_cnt")).otherwise(F.lit(0))
     ordered = Window.partitionBy(key).orderBy(value)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = counts.select(
         key, value,
-        F.sum("_cnt").over(running).alias("_cum"),
-        F.sum("_cnt").over(whole).alias("_n"))
-    return (ranked.where(F.col("_cum") * F.lit(den) >= F.col("_n") * F.lit(num))
-            .groupBy(key).agg(F.min(value).alias(out)))
+        F.sum(present).over(running).alias("_cum"),
+        F.sum(present).over(whole).alias("_n"))
+    hit = F.col(value).isNotNull() & (F.col("_cum") * F.lit(den) >= F.col("_n") * F.lit(num))
+    return ranked.groupBy(key).agg(F.min(F.when(hit, F.col(value))).alias(out))
 
 
 def approx_percentile(df: DataFrame, key: str, value: str, fraction: float, out: str,

@@ -42,7 +42,13 @@ def wallet_statistics(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     string of a contract creation is one recipient); failed transactions count
     towards volume.
     """
-    base = txs.groupBy("from_address").agg(
+    base = _base_statistics(txs, settings)
+    p90 = exact_percentile(txs, "from_address", "gas_price", 9, 10, "gas_price_90th")
+    return merge_by_sender([base, p90]).select(*STATISTICS_COLUMNS)
+
+
+def _base_statistics(txs: DataFrame, settings: Settings) -> DataFrame:
+    return txs.groupBy("from_address").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("value").alias("total_volume"),
         F.avg("value").alias("avg_transaction_value"),
@@ -56,8 +62,21 @@ def wallet_statistics(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         F.count_if(F.col("gas_price") > F.lit(settings.high_gas_price_wei))
         .alias("high_gas_transactions"),
     )
-    p90 = exact_percentile(txs, "from_address", "gas_price", 9, 10, "gas_price_90th")
-    return base.join(p90, "from_address", "left").select(*STATISTICS_COLUMNS)
+
+
+def merge_by_sender(parts: list[DataFrame]) -> DataFrame:
+    """Combine per-sender frames that hold disjoint columns into one row per sender.
+
+    A union followed by one aggregate replaces a chain of joins: every part is
+    already one row per sender, so the aggregate only moves those rows, and no
+    join-inferred filter is pushed into the parts -- which keeps their common
+    input subtree identical, so the lake is scanned and de-duplicated once.
+    """
+    merged = parts[0]
+    for part in parts[1:]:
+        merged = merged.unionByName(part, allowMissingColumns=True)
+    columns = [c for c in merged.columns if c != "from_address"]
+    return merged.groupBy("from_address").agg(*[F.max(c).alias(c) for c in columns])
 
 
 def hourly_burst_counts(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,29 +93,42 @@ def hourly_burst_counts(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def derive_features(stats: DataFrame, bursts: DataFrame) -> DataFrame:
-    """Add burst counts (0 when absent) and the derived ratios to statistics."""
-    df = stats.join(bursts, "from_address", "left")
+    """Add burst counts (0 when absent) and the derived ratios to statistics.
+
+    Senders come from ``stats``; a burst row without statistics is dropped.
+    """
+    merged = merge_by_sender([stats.withColumn("_has_stats", F.lit(True)), bursts])
+    return _with_ratios(merged.where(F.col("_has_stats")))
+
+
+def _with_ratios(df: DataFrame) -> DataFrame:
     n = F.col("transaction_count")
+    bursts = F.coalesce("potential_sandwich_attacks", F.lit(0))
     days = F.datediff(F.to_date("last_transaction"), F.to_date("first_transaction"))
     return df.select(
         *STATISTICS_COLUMNS,
-        F.coalesce("potential_sandwich_attacks", F.lit(0)).cast("bigint")
-        .alias("potential_sandwich_attacks"),
+        bursts.cast("bigint").alias("potential_sandwich_attacks"),
         ratio(F.col("successful_transactions"), n).alias("success_rate"),
         days.cast("int").alias("activity_days"),
         ratio(n, F.greatest(days, F.lit(1))).alias("transactions_per_day"),
         ratio(F.col("avg_gas_price"), F.col("gas_price_90th")).alias("gas_efficiency"),
         ratio(F.col("unique_recipients"), n).alias("recipient_diversity"),
         ratio(F.col("unique_contracts"), n).alias("contract_interaction_rate"),
-        ratio(F.col("high_gas_transactions") * F.lit(0.6)
-              + F.coalesce("potential_sandwich_attacks", F.lit(0)) * F.lit(0.4), n)
+        ratio(F.col("high_gas_transactions") * F.lit(0.6) + bursts * F.lit(0.4), n)
         .alias("mev_score"),
     )
 
 
 def wallet_features(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Statistics, bursts and ratios (incl. the MEV score) per sender."""
-    return derive_features(wallet_statistics(txs, settings), hourly_burst_counts(txs, settings))
+    """Statistics, bursts and ratios (incl. the MEV score) per sender.
+
+    The three per-sender aggregates (statistics, percentile, bursts) read the
+    same de-duplicated input and are merged in a single aggregate.
+    """
+    base = _base_statistics(txs, settings).withColumn("_has_stats", F.lit(True))
+    p90 = exact_percentile(txs, "from_address", "gas_price", 9, 10, "gas_price_90th")
+    bursts = hourly_burst_counts(txs, settings)
+    return _with_ratios(merge_by_sender([base, p90, bursts]).where(F.col("_has_stats")))
 
 
 def score_wallets(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
