@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side with at most this many rows is broadcast explicitly. Larger sides
+# use a shuffle join and leave the decision to adaptive execution, which
+# broadcasts at run time only below spark.sql.autoBroadcastJoinThreshold.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(side)`` when it holds at most ``max_rows`` rows, else ``side``.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the side turns out to be large.
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
