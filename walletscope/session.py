@@ -3,6 +3,7 @@ shared folder for checkpoints and intermediate tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,13 +45,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints, from ``spark.checkpoint.dir``.
 
     Jobs write state, stream checkpoints and intermediate tables there so that
-    a lost executor or a restarted job finds them again. The setting must be
-    present; the engine never falls back to a machine-local folder.
+    a lost executor or a restarted job finds them again. On a cluster the
+    setting must be present: the engine never falls back to a machine-local
+    folder there. Only a local-mode session, where the one machine is the
+    whole cluster, gets a fresh temporary folder when the setting is unset.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="walletscope-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach")
