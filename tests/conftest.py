@@ -60,6 +60,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return _norm(v.tolist())
     if isinstance(v, (list, tuple)):

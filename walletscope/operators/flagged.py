@@ -55,3 +55,34 @@ def daily_smart_money_stats(flagged: DataFrame, approximate: bool = False,
         F.count_if(F.col("alert_severity") == "CRITICAL").alias("critical_alerts"),
         F.count_if(F.col("alert_severity") == "HIGH").alias("high_alerts"))
         .orderBy(F.col("day").desc_nulls_last()))
+
+
+# ----------------------------------------------------------------- oracle SQL
+
+def _flagged_sql() -> str:
+    from walletscope.operators.messages import PARSED_CTE
+    return f"""{PARSED_CTE},
+published AS (
+  SELECT transaction_hash, from_address, to_address, block_number, gas_price,
+         value::DECIMAL(36,18) AS value, smart_money_score::DECIMAL(5,4) AS smart_money_score,
+         CASE WHEN value > 1000 OR smart_money_score > 0.95e0 THEN 'CRITICAL'
+              WHEN value > 100 OR smart_money_score > 0.8e0 THEN 'HIGH'
+              WHEN value > 10 OR smart_money_score > 0.6e0 THEN 'MEDIUM'
+              ELSE 'LOW' END AS alert_severity,
+         characteristics, alert_time AS block_timestamp
+  FROM alerts WHERE transaction_hash IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY transaction_hash ORDER BY partition, "offset") = 1)"""
+
+
+FLAGGED_CTE = _flagged_sql()
+
+# processed_at is the publication time, so the statement leaves it out.
+PUBLISH_FLAGGED_TRANSACTIONS_SQL = f"WITH {FLAGGED_CTE} SELECT * FROM published"
+
+DAILY_SMART_MONEY_STATS_SQL = f"""WITH {FLAGGED_CTE}
+SELECT block_timestamp::DATE AS day, count(*) AS transactions,
+       count(DISTINCT from_address) AS unique_wallets,
+       sum(value)::DECIMAL(38,18) AS total_volume, avg(smart_money_score::DOUBLE) AS avg_score,
+       count(*) FILTER (WHERE alert_severity = 'CRITICAL') AS critical_alerts,
+       count(*) FILTER (WHERE alert_severity = 'HIGH') AS high_alerts
+FROM published GROUP BY 1 ORDER BY day DESC NULLS LAST"""

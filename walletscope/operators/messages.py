@@ -126,3 +126,77 @@ def alert_json(alerts: DataFrame) -> DataFrame:
     return alerts.select(
         "partition", "offset", F.col("from_address").alias("key"),
         F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"))
+
+
+# ----------------------------------------------------------------- oracle SQL
+# DuckDB statements over the ``tx_messages`` view.
+
+PARSED_CTE = """decoded AS (
+  SELECT partition, "offset", message,
+         CASE WHEN message IS NULL OR NOT json_valid(message) THEN NULL
+              WHEN json_type(message) <> 'OBJECT' THEN NULL
+              ELSE json_keys(message) END AS keys
+  FROM tx_messages),
+accepted AS (
+  SELECT * FROM decoded
+  WHERE keys IS NOT NULL
+    AND (NOT list_contains(keys, 'value')
+         OR json_type(message, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))
+    AND (NOT list_contains(keys, 'gas_price')
+         OR json_type(message, '$.gas_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))),
+parsed AS (
+  SELECT partition::INTEGER AS partition, "offset",
+         message->>'$.hash' AS hash,
+         TRY_CAST(message->>'$.block_number' AS BIGINT) AS block_number,
+         TRY_CAST(message->>'$.block_timestamp' AS TIMESTAMP) AS block_timestamp,
+         message->>'$.from_address' AS from_address,
+         message->>'$.to_address' AS to_address,
+         CASE WHEN list_contains(keys, 'value') THEN (message->>'$.value')::DOUBLE ELSE 0e0 END
+           AS value,
+         CASE WHEN list_contains(keys, 'gas_price')
+              THEN coalesce(TRY_CAST(message->>'$.gas_price' AS BIGINT),
+                            (message->>'$.gas_price')::DOUBLE::BIGINT)
+              ELSE 0 END AS gas_price,
+         CASE WHEN list_contains(keys, 'gas_used')
+              THEN TRY_CAST(message->>'$.gas_used' AS BIGINT) ELSE 0 END AS gas_used,
+         TRY_CAST(message->>'$.gas_limit' AS BIGINT) AS gas_limit,
+         TRY_CAST(message->>'$.status' AS INTEGER) AS status,
+         CASE WHEN list_contains(keys, 'input_data') THEN message->>'$.input_data' ELSE '0x' END
+           AS input_data,
+         message->>'$.contract_address' AS contract_address,
+         CASE WHEN list_contains(keys, 'token_transfers')
+              THEN from_json(message->'$.token_transfers',
+                   '[{"contract_address":"VARCHAR","from_address":"VARCHAR","to_address":"VARCHAR","value":"VARCHAR"}]')
+              ELSE [] END AS token_transfers,
+         TRY_CAST(message->>'$.tx_index' AS BIGINT) AS tx_index
+  FROM accepted),
+scored AS (
+  SELECT *,
+         coalesce(value > 10, false) AS is_large_transaction,
+         coalesce(gas_price > 100000000000, false) AS is_high_gas,
+         (input_data IS NOT NULL AND input_data <> '') AS has_contract_interaction,
+         coalesce(len(token_transfers) >= 1, false) AS has_token_transfers
+  FROM parsed),
+flagged AS (
+  SELECT *,
+         least(0.3e0 * is_large_transaction::INTEGER + 0.2e0 * is_high_gas::INTEGER
+               + 0.3e0 * has_contract_interaction::INTEGER + 0.2e0 * has_token_transfers::INTEGER,
+               1e0) AS smart_money_score
+  FROM scored),
+alerts AS (
+  SELECT partition, "offset", 'smart_money_transaction' AS alert_type,
+         hash AS transaction_hash, from_address, to_address, value, gas_price,
+         smart_money_score, block_number, block_timestamp AS alert_time,
+         {'is_large_transaction': is_large_transaction, 'is_high_gas': is_high_gas,
+          'has_contract_interaction': has_contract_interaction,
+          'has_token_transfers': has_token_transfers} AS characteristics
+  FROM flagged WHERE smart_money_score >= 0.8e0)"""
+
+PARSE_TRANSACTION_MESSAGES_SQL = f"""WITH {PARSED_CTE}
+SELECT {", ".join('"offset"' if c == "offset" else c for c in PARSED_COLUMNS)} FROM parsed"""
+
+TRANSACTION_FLAGS_SCORE_SQL = f"""WITH {PARSED_CTE}
+SELECT partition, "offset", hash, is_large_transaction, is_high_gas, has_contract_interaction,
+       has_token_transfers, smart_money_score FROM flagged"""
+
+STREAM_TRANSACTION_ALERTS_SQL = f"WITH {PARSED_CTE} SELECT * FROM alerts"

@@ -138,3 +138,69 @@ def wallet_updates(state: DataFrame, settings: Settings = DEFAULTS,
         "transaction_count", "total_volume",
         (F.col("successful_transactions") / F.col("transaction_count")).alias("success_rate"),
         F.col("hash").alias("trigger_transaction"), F.col("block_timestamp").alias("alert_time"))
+
+
+# ----------------------------------------------------------------- oracle SQL
+
+def _state_sql() -> str:
+    from walletscope.operators.messages import PARSED_CTE
+    return f"""{PARSED_CTE},
+rows AS (
+  SELECT p.*, (to_address IS NOT NULL AND to_address <> ''
+               AND row_number() OVER (PARTITION BY from_address, to_address
+                   ORDER BY block_number NULLS FIRST, tx_index NULLS FIRST, partition, "offset") = 1
+              )::INTEGER AS is_new
+  FROM parsed p WHERE from_address IS NOT NULL AND from_address <> ''),
+state AS (
+  SELECT from_address AS wallet_address, partition, "offset", hash, block_timestamp,
+         count(*) OVER w AS transaction_count,
+         (sum(value::DECIMAL(38,18)) OVER w)::DOUBLE AS total_volume,
+         sum(coalesce(status = 1, false)::INTEGER) OVER w AS successful_transactions,
+         sum(coalesce(gas_used, 0)) OVER w AS total_gas_used,
+         sum(is_new) OVER w AS unique_recipients,
+         sum(coalesce(gas_price > 100000000000, false)::INTEGER) OVER w AS high_gas_transactions,
+         sum(coalesce(value > 10, false)::INTEGER) OVER w AS large_transactions,
+         first_value(block_timestamp) OVER w AS first_seen,
+         block_timestamp AS last_seen
+  FROM rows
+  WINDOW w AS (PARTITION BY from_address
+               ORDER BY block_number NULLS FIRST, tx_index NULLS FIRST, partition, "offset"
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+scored_state AS (
+  SELECT wallet_address, partition, "offset", transaction_count, total_volume,
+         successful_transactions::BIGINT AS successful_transactions,
+         total_gas_used::BIGINT AS total_gas_used,
+         unique_recipients::BIGINT AS unique_recipients,
+         high_gas_transactions::BIGINT AS high_gas_transactions,
+         large_transactions::BIGINT AS large_transactions, first_seen, last_seen,
+         0.3e0 * least(total_volume / 1000e0, 1e0)
+         + 0.25e0 * (successful_transactions::DOUBLE / transaction_count)
+         + 0.2e0 * least(transaction_count / 100e0, 1e0)
+         + 0.15e0 * least(unique_recipients / 50e0, 1e0)
+         + 0.1e0 * least(high_gas_transactions::DOUBLE / transaction_count, 1e0)
+           AS smart_money_score,
+         hash, block_timestamp
+  FROM state)"""
+
+
+STATE_CTE = _state_sql()
+
+RUNNING_WALLET_STATE_SQL = f"""WITH {STATE_CTE}
+SELECT wallet_address, partition, "offset", transaction_count, total_volume,
+       successful_transactions, total_gas_used, unique_recipients, high_gas_transactions,
+       large_transactions, first_seen, last_seen, smart_money_score
+FROM scored_state"""
+
+FINAL_WALLET_STATE_SQL = f"""WITH {STATE_CTE}
+SELECT wallet_address, transaction_count, total_volume, successful_transactions, total_gas_used,
+       unique_recipients, high_gas_transactions, large_transactions, first_seen, last_seen,
+       smart_money_score
+FROM scored_state
+QUALIFY row_number() OVER (PARTITION BY wallet_address ORDER BY transaction_count DESC) = 1"""
+
+STREAM_WALLET_UPDATES_SQL = f"""WITH {STATE_CTE}
+SELECT 'smart_money_wallet_update' AS alert_type, wallet_address, smart_money_score,
+       transaction_count, total_volume,
+       successful_transactions::DOUBLE / transaction_count AS success_rate,
+       hash AS trigger_transaction, block_timestamp AS alert_time
+FROM scored_state WHERE smart_money_score > 0.8e0"""
