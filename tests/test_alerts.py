@@ -85,3 +85,18 @@ def test_routing_and_renderings(spark):
     assert len(mails) == sum(s in ("CRITICAL", "HIGH") for s in admitted.values())
     assert all(m.subject.startswith(f"[{m.severity}] Smart Money Alert - ") for m in mails)
     assert all("View on explorer: https://" in m.body for m in mails)
+
+
+def test_consumer_stream_equals_batch_across_restarts(spark, tmp_path):
+    from walletscope.streaming.alert_stream import current_admission, start_alert_consumer
+    src = spark.read.parquet(folder("odd") + "/alert_messages.parquet")
+    landing = tmp_path / "landing"
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    for i, part in enumerate(src.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.write.parquet(str(landing / f"p{i}"))
+        start_alert_consumer(spark, str(landing / "*"), out, cp,
+                             max_files_per_trigger=1).awaitTermination()
+    got = alerts.notifications(current_admission(spark, out))
+    want = alerts.notifications(alerts.admitted_alerts(alerts.merged_alerts(
+        alerts.decode_alerts(src))))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import alerts
+from walletscope.session import run_dir
 from walletscope.sources import tables
+from walletscope.streaming.alert_stream import current_admission, start_alert_consumer
 
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +37,15 @@ def alert_rate_limit(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 
 def alert_notification(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Admitted alerts with severity and channels."""
-    return alerts.notifications(_admission(spark, folder, settings))
+    """Run the alert consumer stream over both landed topics and return the
+    admitted alerts with severity and channels."""
+    base = run_dir(spark, "alert_notification")
+    start_alert_consumer(spark, tables.table_path(folder, "alert_message[s]"), f"{base}/out",
+                         f"{base}/checkpoint", settings).awaitTermination()
+    admission = current_admission(spark, f"{base}/out")
+    if admission is None:
+        return alerts.notifications(_admission(spark, folder, settings)).limit(0)
+    return alerts.notifications(admission)
 
 
 def alert_routing_outbox(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
