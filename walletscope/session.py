@@ -73,3 +73,15 @@ def set_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it back, with a short plan.
+
+    Long pipelines (features, clustering, model rows) are reused by many
+    later steps; cutting their lineage keeps every later plan small and
+    makes a lost executor recompute from the checkpoint, not from the lake.
+    """
+    set_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
