@@ -81,3 +81,8 @@ def alert_history(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 def daily_alert_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alerts received and admitted per day, kind and severity."""
     return alerts.daily_alert_summary(_admission(spark, folder, settings))
+
+
+def rejected_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine: alert messages that are not JSON objects, with the reason."""
+    return alerts.rejected_alerts(alerts.decode_alerts(tables.alert_messages(spark, folder)))
