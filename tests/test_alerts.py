@@ -100,3 +100,31 @@ def test_consumer_stream_equals_batch_across_restarts(spark, tmp_path):
     want = alerts.notifications(alerts.admitted_alerts(alerts.merged_alerts(
         alerts.decode_alerts(src))))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _brute_force_admission(rows):
+    """Plain Python rate limiter over (key, time_us, topic, partition, offset) rows."""
+    last, out = {}, {}
+    for key, t, topic, part, off in sorted(rows, key=lambda r: (r[1], r[2], r[3], r[4])):
+        if key not in last or t - last[key] >= 3600 * 1_000_000:
+            last[key] = t
+            out[(topic, part, off)] = True
+        else:
+            out[(topic, part, off)] = False
+    return out
+
+
+@pytest.mark.parametrize("bucket", [60, 1800, 86400])
+def test_rate_limit_matches_brute_force_for_any_bucket(spark, bucket):
+    merged = alerts.merged_alerts(alerts.decode_alerts(
+        spark.read.parquet(folder("odd") + "/alert_messages.parquet")))
+    rows = [((r.alert_type, r.wallet_address), int(r.alert_time.timestamp() * 1_000_000)
+             if r.alert_time.tzinfo else int((r.alert_time - dt.datetime(1970, 1, 1))
+                                             / dt.timedelta(microseconds=1)),
+             r.topic, r.partition, r.offset)
+            for r in merged.select("alert_type", "wallet_address", "alert_time", "topic",
+                                   "partition", "offset").collect()]
+    want = _brute_force_admission(rows)
+    got = {(r.topic, r.partition, r.offset): r.admitted
+           for r in alerts.rate_limit(merged, bucket_seconds=bucket).collect()}
+    assert got == want
