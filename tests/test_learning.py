@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from conftest import assert_same_rows, duck, folder
 from walletscope.config import Settings
 from walletscope.learning import training
 from walletscope.plans import learning_jobs
@@ -128,3 +128,9 @@ def test_standardized_training_rows(spark, trained):
 
 def test_settings_are_hashable_for_sharing_runs():
     assert hash(Settings()) == hash(Settings())
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_engineered_features_match_sql(spark, data):
+    got = learning_jobs.engineered_features(spark, folder(data))
+    assert_same_rows(got, duck(folder(data)), training.ENGINEERED_FEATURES_SQL)

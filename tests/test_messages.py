@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, folder
 from walletscope.operators import flagged, messages, wallet_state
@@ -118,4 +117,3 @@ def test_approx_daily_within_bounds(spark):
         e = exact[r.day].unique_wallets
         assert r.unique_wallets_approx <= r.transactions
         assert abs(r.unique_wallets_approx - e) <= (1 if e < 20 else 0.05 * e)
-    assert F is not None

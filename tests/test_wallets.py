@@ -116,3 +116,9 @@ def test_missing_lake_is_empty_and_bad_schema_raises(spark, tmp_path):
         .write.parquet(str(bad))
     with pytest.raises(lake.LakeSchemaError):
         lake.load_transactions_or_empty(spark, str(bad))
+
+
+@pytest.mark.parametrize("job", [wallet_jobs.time_range_scan, wallet_jobs.load_transactions_or_empty])
+def test_whole_lake_matches_sql(spark, job):
+    from walletscope.sources.lake import WHOLE_LAKE_SQL
+    assert_same_rows(job(spark, folder("odd")), duck(folder("odd")), WHOLE_LAKE_SQL)

@@ -476,11 +476,11 @@ def save_bundle(result: TrainingResult, path: str) -> None:
 
 def load_bundle(spark, path: str) -> tuple[PipelineModel, dict]:
     """Load a saved bundle; raises FileNotFoundError when none was saved."""
-    from pyspark.errors import AnalysisException
-    try:
-        meta = json.loads(spark.read.parquet(f"{path}/metadata").first()["metadata"])
-    except AnalysisException as exc:
-        raise FileNotFoundError(f"no saved wallet classifier at {path}") from exc
+    from walletscope.sources.tables import read_parquet_or_none
+    saved = read_parquet_or_none(spark, f"{path}/metadata")
+    if saved is None:
+        raise FileNotFoundError(f"no saved wallet classifier at {path}")
+    meta = json.loads(saved.first()["metadata"])
     return PipelineModel.load(f"{path}/model"), meta
 
 
@@ -488,3 +488,29 @@ def predict(model: PipelineModel, scan: DataFrame, threshold: float = 0.8) -> Da
     """from_address, probability of class 1 and is_smart_money (p >= threshold)."""
     scored = model.transform(scan).select("from_address", probability_one().alias("probability"))
     return scored.withColumn("is_smart_money", F.col("probability") >= F.lit(threshold))
+
+
+# ------------------------------------------------------------------ oracle SQL
+
+def _engineered_sql() -> str:
+    from walletscope.operators.wallets import STATISTICS_CTE
+    return f"""WITH {STATISTICS_CTE},
+scan AS (SELECT * FROM scores WHERE transaction_count >= 10),
+pct AS (SELECT quantile_cont(avg_gas_price, 0.9) AS p90 FROM scan)
+SELECT from_address,
+       avg_gas_price / (p90 + 1e-6) AS relative_gas_price,
+       total_volume / transaction_count AS volume_per_transaction,
+       unique_contracts / transaction_count::DOUBLE AS contracts_per_transaction,
+       high_gas_transactions / transaction_count::DOUBLE AS high_gas_ratio,
+       potential_sandwich_attacks / transaction_count::DOUBLE AS sandwich_ratio,
+       ln(1 + transactions_per_day) * success_rate AS activity_intensity,
+       0.4e0 * contract_interaction_rate + 0.3e0 * mev_score
+         + 0.3e0 * (high_gas_transactions / transaction_count::DOUBLE) AS sophistication_score,
+       total_volume * success_rate AS risk_adjusted_volume,
+       (unique_recipients + unique_contracts) / (transaction_count + 1)::DOUBLE
+         AS diversification_index,
+       p90
+FROM scan, pct"""
+
+
+ENGINEERED_FEATURES_SQL = _engineered_sql()

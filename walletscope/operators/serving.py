@@ -6,11 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscope.functions.scores import confidence_band
+from walletscope.sources.tables import read_parquet_or_none
 
 SERVING_COLUMNS = ["wallet_address", "wallet_category", "confidence_level", "smart_money_score",
                    "success_rate", "mev_activity_score", "defi_interaction_score", "total_volume",
@@ -90,12 +90,9 @@ def publish_snapshot(df: DataFrame, table_root: str) -> str:
 
 def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The latest published snapshot of a table, or None before the first."""
-    try:
-        versions = spark.read.parquet(f"{table_root}/_versions")
-    except AnalysisException as exc:
-        if (exc.getCondition() or "") == "PATH_NOT_FOUND":
-            return None
-        raise
+    versions = read_parquet_or_none(spark, f"{table_root}/_versions")
+    if versions is None:
+        return None
     latest = versions.orderBy(F.col("published_at").desc(), F.col("snapshot").desc()).first()
     return spark.read.parquet(f"{table_root}/{latest['snapshot']}")
 

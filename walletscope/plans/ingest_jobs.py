@@ -9,8 +9,9 @@ from walletscope.operators import ingest
 from walletscope.schemas import RAW_BLOCK, RECEIPT
 from walletscope.session import pin_utc, run_dir
 from walletscope.sources import tables
-from walletscope.streaming.block_ingest import (
-    _read_or_none, append_new_transactions, start_block_ingest)
+from walletscope.sources.lake import append_to_lake
+from walletscope.sources.tables import read_parquet_or_none
+from walletscope.streaming.block_ingest import start_block_ingest
 
 
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,7 @@ def ingest_into_lake(spark: SparkSession, folder: str, lake_path: str) -> DataFr
     """Append the landed blocks' transactions to the lake at ``lake_path``
     (partitioned by UTC block date; hashes already present are skipped) and
     return the lake."""
-    append_new_transactions(ingest_landed_blocks(spark, folder), lake_path)
+    append_to_lake(ingest_landed_blocks(spark, folder), lake_path)
     return spark.read.parquet(lake_path)
 
 
@@ -67,7 +68,7 @@ def incremental_block_ingest(spark: SparkSession, folder: str,
         spark, tables.table_path(folder, "chain_block[s]"), _receipts(spark, folder),
         lake_path, f"{base}/checkpoint", start_after=start_after, available_now=True)
     query.awaitTermination()
-    lake = _read_or_none(spark, lake_path)
+    lake = read_parquet_or_none(spark, lake_path)
     if lake is None:
         return ingest.ingest_landed_blocks(_blocks(spark, folder).limit(0),
                                            _receipts(spark, folder))

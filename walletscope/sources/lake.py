@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from walletscope.schemas import LAKE_TRANSACTION
 from walletscope.session import pin_utc
+from walletscope.sources.tables import read_parquet_or_none
 
 
 class LakeSchemaError(ValueError):
@@ -93,21 +94,26 @@ def default_window(as_of: dt.datetime, lookback_days: int) -> tuple[dt.datetime,
     return day - dt.timedelta(days=lookback_days), day
 
 
-def append_to_lake(txs: DataFrame, path: str) -> int:
+def append_to_lake(rows: DataFrame, path: str) -> None:
     """Append transactions to the lake at ``path``, partitioned by UTC block date.
 
-    Hashes already in the lake are skipped (left anti join on ``hash``), so
-    re-running over the same blocks adds nothing. Returns the rows written.
+    Hashes the lake already holds are skipped (left anti join on ``hash``),
+    and copies within ``rows`` count once, so re-running over the same blocks
+    -- or replaying a micro-batch -- adds nothing twice.
     """
-    spark = txs.sparkSession
+    spark = rows.sparkSession
     pin_utc(spark)
-    new = txs.withColumn("block_date", F.to_date("block_timestamp"))
-    try:
-        existing = spark.read.parquet(path).select("hash")
-        new = new.join(existing, "hash", "left_anti")
-    except AnalysisException as exc:
-        if (exc.getCondition() or "") != "PATH_NOT_FOUND":
-            raise
-    new = new.dropDuplicates(["hash"])
-    new.write.mode("append").partitionBy("block_date").parquet(path)
-    return spark.read.parquet(path).count()
+    new = rows.dropDuplicates(["hash"])
+    existing = read_parquet_or_none(spark, path)
+    if existing is not None:
+        new = new.join(existing.select("hash"), "hash", "left_anti")
+    (new.withColumn("block_date", F.to_date("block_timestamp"))
+     .write.mode("append").partitionBy("block_date").parquet(path))
+
+
+# DuckDB statement of the whole lake, as returned by an unbounded scan or a
+# typed open of an existing location (the view is named after the table).
+WHOLE_LAKE_SQL = """SELECT hash, block_number, block_timestamp, from_address, to_address, value,
+       gas_price, gas_used, gas_limit, status, input_data, contract_address, token_transfers,
+       tx_index, ingested_at
+FROM chain_txs"""

@@ -6,6 +6,7 @@ the columns a job needs, so the Parquet scan prunes the rest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from walletscope.session import pin_utc
@@ -21,6 +22,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet folder, or None when the location does not exist yet.
+    Any other read failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if (exc.getCondition() or "") == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def chain_txs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "chain_txs")
 

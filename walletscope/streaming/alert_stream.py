@@ -13,7 +13,6 @@ history table are derived from that current view with the batch operators.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import alerts
 from walletscope.session import pin_utc
+from walletscope.sources.tables import read_parquet_or_none
 
 ALERT_MESSAGE_SCHEMA = "topic string, partition int, offset long, received_at timestamp, message string"
 
@@ -63,11 +63,8 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
 
 def current_admission(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Every decoded alert with severity, channels and its current decision."""
-    try:
-        versions = spark.read.parquet(f"{out_dir}/admission")
-    except AnalysisException as exc:
-        if (exc.getCondition() or "") == "PATH_NOT_FOUND":
-            return None
-        raise
+    versions = read_parquet_or_none(spark, f"{out_dir}/admission")
+    if versions is None:
+        return None
     latest = versions.groupBy("_kt", "_kw").agg(F.max("batch_id").alias("batch_id"))
     return versions.join(latest, ["_kt", "_kw", "batch_id"]).drop("_kt", "_kw", "batch_id")

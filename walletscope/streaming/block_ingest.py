@@ -17,7 +17,6 @@ final lake does not depend on how files were split into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,31 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 from walletscope.operators.ingest import ingest_landed_blocks
 from walletscope.schemas import RAW_BLOCK
 from walletscope.session import pin_utc
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if (exc.getCondition() or "") == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def append_new_transactions(rows: DataFrame, lake_path: str) -> None:
-    """Append rows whose hash is not yet in the lake, partitioned by UTC date."""
-    spark = rows.sparkSession
-    existing = _read_or_none(spark, lake_path)
-    new = rows.dropDuplicates(["hash"])
-    if existing is not None:
-        new = new.join(existing.select("hash"), "hash", "left_anti")
-    (new.withColumn("block_date", F.to_date("block_timestamp"))
-     .write.mode("append").partitionBy("block_date").parquet(lake_path))
+from walletscope.sources.lake import append_to_lake
+from walletscope.sources.tables import read_parquet_or_none
 
 
 def high_water_mark(spark: SparkSession, progress_path: str) -> int | None:
     """Largest block number processed so far, or None before the first batch."""
-    progress = _read_or_none(spark, progress_path)
+    progress = read_parquet_or_none(spark, progress_path)
     if progress is None:
         return None
     return progress.agg(F.max("high_water_mark")).first()[0]
@@ -77,7 +58,7 @@ def start_block_ingest(spark: SparkSession, blocks_path: str, receipts: DataFram
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = ingest_landed_blocks(batch, receipts)
-        append_new_transactions(rows, lake_path)
+        append_to_lake(rows, lake_path)
         top = batch.agg(F.max("number")).first()[0]
         if top is not None:
             previous = high_water_mark(batch.sparkSession, progress_path)

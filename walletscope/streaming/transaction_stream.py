@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,19 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import messages, wallet_state
 from walletscope.session import pin_utc
+from walletscope.sources.tables import read_parquet_or_none
 
 MESSAGE_SCHEMA = "partition int, offset long, received_at timestamp, message string"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if (exc.getCondition() or "") == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def message_stream(spark: SparkSession, source_path: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Transaction-topic messages landed as Parquet files, as a stream."""
@@ -90,7 +81,7 @@ def start_transaction_alerts(spark: SparkSession, source_path: str, out_dir: str
 
 
 def read_transaction_alerts(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    alerts = _read_or_none(spark, f"{out_dir}/alerts")
+    alerts = read_parquet_or_none(spark, f"{out_dir}/alerts")
     return None if alerts is None else alerts.select(*messages.ALERT_COLUMNS)
 
 
@@ -128,7 +119,7 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
 
 def read_wallet_updates(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Current wallet updates: each wallet's rows from its latest version."""
-    updates = _read_or_none(spark, f"{out_dir}/updates")
+    updates = read_parquet_or_none(spark, f"{out_dir}/updates")
     if updates is None:
         return None
     landed = spark.read.parquet(f"{out_dir}/landed")
