@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, folder
 from walletscope.operators import flagged, messages, wallet_state
@@ -91,7 +92,8 @@ def test_running_state_ignores_chunking(spark, chunk):
 def test_streams_equal_batch_across_restarts(spark, tmp_path):
     src = spark.read.parquet(folder("odd") + "/tx_messages.parquet")
     landing = tmp_path / "landing"
-    # Land the topic in three files, late offsets first, and restart between them.
+    # Land the topic in three random files, so many wallets get late
+    # messages, and restart between them.
     parts = src.randomSplit([1.0, 1.0, 1.0], seed=7)
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
     wout, wcp = str(tmp_path / "wout"), str(tmp_path / "wcp")
@@ -117,3 +119,26 @@ def test_approx_daily_within_bounds(spark):
         e = exact[r.day].unique_wallets
         assert r.unique_wallets_approx <= r.transactions
         assert abs(r.unique_wallets_approx - e) <= (1 if e < 20 else 0.05 * e)
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_wallet_stream_resumes_or_recomputes(spark, tmp_path, descending):
+    from walletscope.streaming import transaction_stream as ts
+    src = spark.read.parquet(folder("sf0.01") + "/tx_messages.parquet")
+    block = F.get_json_object("message", "$.block_number").cast("long")
+    bounds = src.select(F.percentile_approx(block, [0.33, 0.66]).alias("q")).first()["q"]
+    parts = [src.where(block <= bounds[0]),
+             src.where((block > bounds[0]) & (block <= bounds[1])),
+             src.where((block > bounds[1]) | block.isNull())]
+    if descending:
+        parts = parts[::-1]  # every later file holds earlier blocks: late data
+    landing, out, cp = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
+    for i, part in enumerate(parts):
+        part.write.parquet(str(landing / f"p{i}"))
+        ts.start_wallet_updates(spark, str(landing / "*"), out, cp).awaitTermination()
+    got = ts.read_wallet_updates(spark, out)
+    want = wallet_state.wallet_updates(wallet_state.running_wallet_state(
+        messages.parse_transaction_messages(src)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    recomputed = spark.read.parquet(out + "/recomputed").count()
+    assert (recomputed > 0) == descending

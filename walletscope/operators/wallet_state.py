@@ -46,15 +46,31 @@ WALLET_UPDATE = "smart_money_wallet_update"
 _SUMS = ["_n", "_vol", "_ok", "_gas", "_new", "_high", "_large"]
 
 
-def _deltas(parsed: DataFrame, settings: Settings) -> DataFrame:
-    """Per-message contributions, for messages with a non-empty sender."""
-    rows = parsed.where(F.col("from_address").isNotNull() & (F.col("from_address") != F.lit("")))
+def with_sender(parsed: DataFrame) -> DataFrame:
+    """Messages whose sender is neither null nor ''."""
+    return parsed.where(F.col("from_address").isNotNull() & (F.col("from_address") != F.lit("")))
+
+
+def recipient_pairs(parsed: DataFrame) -> DataFrame:
+    """Distinct (from_address, to_address) pairs with a non-empty recipient."""
+    valid_to = F.col("to_address").isNotNull() & (F.col("to_address") != F.lit(""))
+    return with_sender(parsed).where(valid_to).select("from_address", "to_address").distinct()
+
+
+def _deltas(parsed: DataFrame, settings: Settings,
+            known_pairs: DataFrame | None = None) -> DataFrame:
+    """Per-message contributions, for messages with a non-empty sender.
+    Pairs in ``known_pairs`` were seen before these messages and add no
+    recipient."""
+    rows = with_sender(parsed)
     valid_to = F.col("to_address").isNotNull() & (F.col("to_address") != F.lit(""))
-    first_pairs = (rows.where(valid_to)
-                   .groupBy("from_address", "to_address")
-                   .agg(F.min(F.struct(*ORDER)).alias("_k"))
-                   .select(F.col("_k.partition").alias("partition"),
-                           F.col("_k.offset").alias("offset"), F.lit(1).alias("_new")))
+    firsts = (rows.where(valid_to)
+              .groupBy("from_address", "to_address")
+              .agg(F.min(F.struct(*ORDER)).alias("_k")))
+    if known_pairs is not None:
+        firsts = firsts.join(known_pairs, ["from_address", "to_address"], "left_anti")
+    first_pairs = firsts.select(F.col("_k.partition").alias("partition"),
+                                F.col("_k.offset").alias("offset"), F.lit(1).alias("_new"))
     marked = rows.join(first_pairs, ["partition", "offset"], "left")
     return marked.select(
         F.col("from_address").alias("wallet_address"), *ORDER, "hash", "block_timestamp",
@@ -68,10 +84,19 @@ def _deltas(parsed: DataFrame, settings: Settings) -> DataFrame:
         F.when(F.col("value") > F.lit(settings.large_value_eth), 1).otherwise(0).alias("_large"))
 
 
+def _add(name: str, a: F.Column, b: F.Column) -> F.Column:
+    """a + b; volumes stay decimal(38,18) (operands narrowed to 37 digits so
+    the sum keeps all 18 fractional digits)."""
+    if name == "_vol":
+        return (a.cast("decimal(37,18)") + b.cast("decimal(37,18)")).cast("decimal(38,18)")
+    return a + b
+
+
 def _finish(df: DataFrame, totals: dict[str, F.Column]) -> DataFrame:
-    """Name the state columns from running totals and add the score."""
+    """Name the state columns from running totals and add the score. The raw
+    totals stay available as ``t_<name>`` for resuming later."""
     out = df.select(
-        "*",
+        "*", *[totals[c].alias(f"t{c}") for c in _SUMS],
         totals["_n"].cast("long").alias("transaction_count"),
         totals["_vol"].cast("double").alias("total_volume"),
         totals["_ok"].cast("long").alias("successful_transactions"),
@@ -85,13 +110,19 @@ def _finish(df: DataFrame, totals: dict[str, F.Column]) -> DataFrame:
 
 
 def running_wallet_state(parsed: DataFrame, settings: Settings = DEFAULTS,
-                         chunk_blocks: int = 1000) -> DataFrame:
+                         chunk_blocks: int = 1000, base: DataFrame | None = None,
+                         known_pairs: DataFrame | None = None,
+                         keep_totals: bool = False) -> DataFrame:
     """State after every message of a non-empty sender (see module doc).
 
-    Output: the state columns plus ``hash`` and ``block_timestamp`` of the
-    message the state follows.
+    ``base`` (rows of ``resume_points``) resumes wallets from a stored state
+    that precedes every message given: its totals are added and its
+    first_seen kept. ``known_pairs`` lists (wallet, recipient) pairs seen
+    before. Output: the state columns plus ``hash``, ``block_timestamp``,
+    ``block_number`` and ``tx_index`` of the message the state follows, and
+    with ``keep_totals`` the exact running totals (``t_*``).
     """
-    d = _deltas(parsed, settings).withColumn(
+    d = _deltas(parsed, settings, known_pairs).withColumn(
         "_chunk", F.coalesce(F.floor(F.col("block_number") / F.lit(chunk_blocks)), F.lit(-1)))
     chunk_totals = d.groupBy("wallet_address", "_chunk").agg(
         *[F.sum(c).alias(c) for c in _SUMS],
@@ -104,15 +135,39 @@ def running_wallet_state(parsed: DataFrame, settings: Settings = DEFAULTS,
         "wallet_address", "_chunk",
         *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in _SUMS],
         F.first("_chunk_first_ts").over(from_start).alias("first_seen"))
+    if base is not None:
+        # One row per resumed wallet: its stored totals join the chunk table
+        # (one row per wallet and chunk), never the message rows.
+        offsets = (offsets.join(base.select("wallet_address", F.lit(True).alias("_resumed"),
+                                            *[F.col(f"t{c}").alias(f"{c}_base") for c in _SUMS],
+                                            F.col("first_seen").alias("_base_first")),
+                                "wallet_address", "left")
+                   .select("wallet_address", "_chunk",
+                           *[_add(c, F.col(f"{c}_before"), F.coalesce(f"{c}_base", F.lit(0)))
+                             .alias(f"{c}_before") for c in _SUMS],
+                           F.when(F.col("_resumed").isNotNull(), F.col("_base_first"))
+                           .otherwise(F.col("first_seen")).alias("first_seen")))
     within = Window.partitionBy("wallet_address", "_chunk").orderBy(*ORDER).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = d.select(
         "wallet_address", "_chunk", *ORDER, "hash", "block_timestamp",
         *[F.sum(c).over(within).alias(f"{c}_run") for c in _SUMS])
     joined = running.join(offsets, ["wallet_address", "_chunk"])
-    totals = {c: F.col(f"{c}_before") + F.col(f"{c}_run") for c in _SUMS}
+    totals = {c: _add(c, F.col(f"{c}_before"), F.col(f"{c}_run")) for c in _SUMS}
     state = _finish(joined, totals).withColumn("last_seen", F.col("block_timestamp"))
-    return state.select(*STATE_COLUMNS, "hash", "block_timestamp", "block_number", "tx_index")
+    extra = [f"t{c}" for c in _SUMS] if keep_totals else []
+    return state.select(*STATE_COLUMNS, "hash", "block_timestamp", "block_number", "tx_index",
+                        *extra)
+
+
+def resume_points(state: DataFrame) -> DataFrame:
+    """Per wallet, the stored state after its last message in order (from
+    ``running_wallet_state(..., keep_totals=True)`` rows): exact totals,
+    first_seen and the order key of that message."""
+    key = F.struct(*ORDER)
+    last = state.groupBy("wallet_address").agg(F.max_by(F.struct(
+        key.alias("last_key"), "first_seen", *[f"t{c}" for c in _SUMS]), key).alias("s"))
+    return last.select("wallet_address", "s.*")
 
 
 def final_wallet_state(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

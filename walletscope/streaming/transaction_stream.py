@@ -4,14 +4,13 @@
   threshold; stateless. Each micro-batch writes its alerts and its rejects
   into folders named by the batch id, overwriting them, so a batch replayed
   after a failure rewrites the same output instead of adding to it.
-* Wallet updates: running per-wallet state. Each micro-batch lands its
-  accepted messages, then recomputes the running state of just the wallets
-  it touched from their landed history with the batch operator (a two-level
-  prefix sum, see ``operators.wallet_state``). Because the state is derived
-  from the ordered history rather than from arrival order, a late message
-  takes its place by block order, and the result does not depend on batch
-  boundaries or restarts. Each batch writes the touched wallets' complete
-  update list as a new version; readers take each wallet's latest version.
+* Wallet updates: running per-wallet state with the batch operator (a
+  two-level prefix sum, see ``operators.wallet_state``). A wallet whose new
+  messages all follow its last processed one resumes from its stored state
+  and processes only the new messages; a wallet that receives a late message
+  is recomputed from its landed history, so the late message takes its
+  place by block order. Either way the result does not depend on batch
+  boundaries, arrival order or restarts.
 
 Sinks are Parquet folders here; to publish to a broker, pass a
 ``publish(df, topic)`` callback that writes the ``key``/``value`` columns
@@ -85,49 +84,111 @@ def read_transaction_alerts(spark: SparkSession, out_dir: str) -> DataFrame | No
     return None if alerts is None else alerts.select(*messages.ALERT_COLUMNS)
 
 
+def _latest_before(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFrame | None:
+    """Rows of the newest version per ``key`` written by batches before ``batch_id``."""
+    versions = read_parquet_or_none(spark, path)
+    if versions is None:
+        return None
+    versions = versions.where(F.col("batch_id") < batch_id)
+    newest = versions.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(newest, [key, "batch_id"]).drop("batch_id")
+
+
 def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
                          settings: Settings = DEFAULTS, threshold: float | None = None,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
                          publish: Callable[[DataFrame, str], None] | None = None
                          ) -> StreamingQuery:
-    """Wallet-update branch. Lands accepted messages under ``landed/`` and
-    writes versions of the touched wallets' updates under ``updates/``."""
+    """Wallet-update branch.
+
+    Per micro-batch and touched wallet: when all of the batch's messages come
+    after the wallet's last processed message (the usual case), its state
+    resumes from the stored per-wallet state (``resume/``) and only the new
+    messages are processed; the new updates are appended as a delta. When a
+    message arrives late (it sorts before an already processed one), the
+    wallet's state is recomputed from its landed history (``landed/``) and
+    its update list is replaced in full. Everything a batch writes goes into
+    folders named by the batch id and is read back only by later batches, so
+    a replayed batch recomputes the same output.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        parsed = messages.parse_transaction_messages(batch)
-        parsed.write.mode("overwrite").parquet(f"{out_dir}/landed/batch_id={batch_id}")
-        landed = session.read.parquet(f"{out_dir}/landed")
-        touched = (session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}")
-                   .select(F.col("from_address")).distinct())
-        history = landed.join(touched, "from_address", "left_semi").drop("batch_id")
-        state = wallet_state.running_wallet_state(history, settings)
-        updates = wallet_state.wallet_updates(state, settings, threshold)
-        updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        messages.parse_transaction_messages(batch).write.mode("overwrite").parquet(
+            f"{out_dir}/landed/batch_id={batch_id}")
+        new = wallet_state.with_sender(
+            session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}"))
+        points = _latest_before(session, f"{out_dir}/resume", batch_id, "wallet_address")
+        first_keys = new.groupBy(F.col("from_address").alias("wallet_address")).agg(
+            F.min(F.struct(*wallet_state.ORDER)).alias("_first"))
+        if points is None:
+            status = first_keys.withColumn("_late", F.lit(False))
+        else:
+            status = first_keys.join(points.select("wallet_address", "last_key"),
+                                     "wallet_address", "left").withColumn(
+                "_late", F.coalesce(F.col("_first") <= F.col("last_key"), F.lit(False)))
+        status = status.select("wallet_address", "_late").persist()
+        in_order = status.where(~F.col("_late")).select(F.col("wallet_address").alias("from_address"))
+        late = status.where(F.col("_late")).select(F.col("wallet_address").alias("from_address"))
+
+        parts = []
+        fresh = new.join(in_order, "from_address", "left_semi")
+        known = _latest_before(session, f"{out_dir}/pairs", batch_id, "from_address") \
+            if points is not None else None
+        if known is not None:
+            known = known.join(in_order, "from_address", "left_semi").select(
+                "from_address", "to_address").distinct()
+        base = None if points is None else points.join(
+            in_order.withColumnRenamed("from_address", "wallet_address"), "wallet_address",
+            "left_semi")
+        parts.append((wallet_state.running_wallet_state(
+            fresh, settings, base=base, known_pairs=known, keep_totals=True), "delta"))
+        history = (session.read.parquet(f"{out_dir}/landed").where(F.col("batch_id") <= batch_id)
+                   .join(late, "from_address", "left_semi").drop("batch_id"))
+        parts.append((wallet_state.running_wallet_state(history, settings, keep_totals=True),
+                       "full"))
+
+        states = None
+        for state, mode in parts:
+            tagged = state.withColumn("mode", F.lit(mode))
+            states = tagged if states is None else states.unionByName(tagged)
+        states = states.persist()
+        wallet_state.wallet_updates(states, settings, threshold).join(
+            states.select("wallet_address", "transaction_count", "mode"),
+            ["wallet_address", "transaction_count"]) \
+            .write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        wallet_state.resume_points(states).write.mode("overwrite").parquet(
+            f"{out_dir}/resume/batch_id={batch_id}")
+        late.write.mode("overwrite").parquet(f"{out_dir}/recomputed/batch_id={batch_id}")
+        _all_pairs(new).write.mode("overwrite").parquet(f"{out_dir}/pairs/batch_id={batch_id}")
         if publish is not None:
-            fresh = session.read.parquet(f"{out_dir}/updates/batch_id={batch_id}")
-            older = session.read.parquet(f"{out_dir}/updates").where(F.col("batch_id") < batch_id)
-            new = fresh.join(older.select("wallet_address", "transaction_count",
-                                          "trigger_transaction"),
-                             ["wallet_address", "transaction_count", "trigger_transaction"],
-                             "left_anti")
-            publish(wallet_update_json(new), "wallet-updates")
+            publish(wallet_update_json(session.read.parquet(
+                f"{out_dir}/updates/batch_id={batch_id}")), "wallet-updates")
+        states.unpersist()
+        status.unpersist()
 
     return _start(message_stream(spark, source_path, max_files_per_trigger), write_batch,
                   checkpoint, available_now)
 
 
+def _all_pairs(new: DataFrame) -> DataFrame:
+    return wallet_state.recipient_pairs(new)
+
+
 def read_wallet_updates(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Current wallet updates: each wallet's rows from its latest version."""
+    """Current wallet updates: per wallet, the update list of its latest full
+    recomputation plus every delta appended after it."""
     updates = read_parquet_or_none(spark, f"{out_dir}/updates")
     if updates is None:
         return None
-    landed = spark.read.parquet(f"{out_dir}/landed")
-    # The latest batch that touched each wallet holds its current version.
-    latest = (landed.groupBy(F.col("from_address").alias("wallet_address"))
-              .agg(F.max("batch_id").alias("batch_id")))
-    return updates.join(latest, ["wallet_address", "batch_id"]).select(
-        *wallet_state.UPDATE_COLUMNS)
+    recomputed = read_parquet_or_none(spark, f"{out_dir}/recomputed")
+    if recomputed is None:
+        return updates.select(*wallet_state.UPDATE_COLUMNS)
+    last_full = recomputed.groupBy(F.col("from_address").alias("wallet_address")).agg(
+        F.max("batch_id").alias("_full"))
+    current = updates.join(last_full, "wallet_address", "left").where(
+        F.col("_full").isNull() | (F.col("batch_id") >= F.col("_full")))
+    return current.select(*wallet_state.UPDATE_COLUMNS)
 
 
 def wallet_update_json(updates: DataFrame) -> DataFrame:
