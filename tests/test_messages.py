@@ -142,3 +142,23 @@ def test_wallet_stream_resumes_or_recomputes(spark, tmp_path, descending):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     recomputed = spark.read.parquet(out + "/recomputed").count()
     assert (recomputed > 0) == descending
+
+
+def test_alert_messages_are_published_as_json(spark, tmp_path):
+    import json as _json
+
+    from walletscope.sources.topics import folder_publisher
+    from walletscope.streaming import transaction_stream as ts
+    src = spark.read.parquet(folder("sf0.001") + "/tx_messages.parquet")
+    src.write.parquet(str(tmp_path / "landing" / "p0"))
+    ts.start_transaction_alerts(spark, str(tmp_path / "landing" / "*"), str(tmp_path / "out"),
+                                str(tmp_path / "cp"),
+                                publish=folder_publisher(str(tmp_path / "topics"))
+                                ).awaitTermination()
+    sent = spark.read.parquet(str(tmp_path / "topics" / "tx-alerts")).collect()
+    alerts = ts.read_transaction_alerts(spark, str(tmp_path / "out")).collect()
+    assert len(sent) == len(alerts) > 0
+    body = _json.loads(sent[0].value)
+    assert body["alert_type"] == "smart_money_transaction"
+    assert set(body["characteristics"]) == {"is_large_transaction", "is_high_gas",
+                                            "has_contract_interaction", "has_token_transfers"}

@@ -32,13 +32,17 @@ def _key_columns() -> list:
 
 def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
                          settings: Settings = DEFAULTS, available_now: bool = True,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the consumer over alert-topic files landed at ``source_path``."""
+                         max_files_per_trigger: int | None = None,
+                         source: DataFrame | None = None) -> StreamingQuery:
+    """Start the consumer over alert-topic files landed at ``source_path``,
+    or over ``source``, a stream of the same row shape (e.g. both topics via
+    ``sources.topics.kafka_messages``)."""
     pin_utc(spark)
-    reader = spark.readStream.schema(ALERT_MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.parquet(source_path)
+    if source is None:
+        reader = spark.readStream.schema(ALERT_MESSAGE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        source = reader.parquet(source_path)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

@@ -54,10 +54,12 @@ def start_transaction_alerts(spark: SparkSession, source_path: str, out_dir: str
                              checkpoint: str, settings: Settings = DEFAULTS,
                              threshold: float | None = None, available_now: bool = True,
                              max_files_per_trigger: int | None = None,
-                             publish: Callable[[DataFrame, str], None] | None = None
-                             ) -> StreamingQuery:
+                             publish: Callable[[DataFrame, str], None] | None = None,
+                             source: DataFrame | None = None) -> StreamingQuery:
     """Transaction-alert branch. Writes ``alerts/``, ``alert_messages/`` and
-    ``quarantine/`` under ``out_dir``, one folder per micro-batch."""
+    ``quarantine/`` under ``out_dir``, one folder per micro-batch. ``source``
+    replaces the landed files with another stream of the same row shape
+    (e.g. ``sources.topics.kafka_messages``)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decode_messages(batch).persist()
@@ -75,8 +77,9 @@ def start_transaction_alerts(spark: SparkSession, source_path: str, out_dir: str
         finally:
             decoded.unpersist()
 
-    return _start(message_stream(spark, source_path, max_files_per_trigger), write_batch,
-                  checkpoint, available_now)
+    stream = source if source is not None else message_stream(spark, source_path,
+                                                              max_files_per_trigger)
+    return _start(stream, write_batch, checkpoint, available_now)
 
 
 def read_transaction_alerts(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -97,9 +100,9 @@ def _latest_before(spark: SparkSession, path: str, batch_id: int, key: str) -> D
 def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
                          settings: Settings = DEFAULTS, threshold: float | None = None,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
-                         publish: Callable[[DataFrame, str], None] | None = None
-                         ) -> StreamingQuery:
-    """Wallet-update branch.
+                         publish: Callable[[DataFrame, str], None] | None = None,
+                         source: DataFrame | None = None) -> StreamingQuery:
+    """Wallet-update branch (``source`` as for the transaction-alert branch).
 
     Per micro-batch and touched wallet: when all of the batch's messages come
     after the wallet's last processed message (the usual case), its state
@@ -167,8 +170,9 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
         states.unpersist()
         status.unpersist()
 
-    return _start(message_stream(spark, source_path, max_files_per_trigger), write_batch,
-                  checkpoint, available_now)
+    stream = source if source is not None else message_stream(spark, source_path,
+                                                              max_files_per_trigger)
+    return _start(stream, write_batch, checkpoint, available_now)
 
 
 def _all_pairs(new: DataFrame) -> DataFrame:
