@@ -128,3 +128,10 @@ def test_rate_limit_matches_brute_force_for_any_bucket(spark, bucket):
     got = {(r.topic, r.partition, r.offset): r.admitted
            for r in alerts.rate_limit(merged, bucket_seconds=bucket).collect()}
     assert got == want
+
+
+def test_history_merge_is_idempotent(spark, tmp_path):
+    first = jobs.alert_history(spark, folder("sf0.001"), table_root=str(tmp_path / "h"))
+    second = jobs.alert_history(spark, folder("sf0.001"), table_root=str(tmp_path / "h"))
+    assert first.count() == second.count() == second.select("history_id").distinct().count()
+    assert first.exceptAll(second).count() == 0

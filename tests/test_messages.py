@@ -33,6 +33,7 @@ def test_matches_sql(spark, data, name, job, sql):
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_flagged_matches_sql(spark, data):
     got = jobs.publish_flagged_transactions(spark, folder(data)).drop("processed_at")
+    assert got.count() == got.select("transaction_hash").distinct().count()
     assert_same_rows(got, duck(folder(data)), flagged.PUBLISH_FLAGGED_TRANSACTIONS_SQL)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import alerts
+from walletscope.operators.serving import publish_snapshot, read_snapshot
 from walletscope.session import run_dir
 from walletscope.sources import tables
 from walletscope.streaming.alert_stream import current_admission, start_alert_consumer
@@ -73,9 +74,15 @@ def latest_alert_values(spark: SparkSession, folder: str, settings: Settings = D
     return alerts.latest_alert_values(_admission(spark, folder, settings))
 
 
-def alert_history(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """History records of admitted alerts, last write wins per key."""
-    return alerts.alert_history(_admission(spark, folder, settings))
+def alert_history(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
+                  table_root: str | None = None) -> DataFrame:
+    """History records of admitted alerts, last write wins per key, merged
+    into the history table under ``table_root`` (a fresh folder under the
+    shared folder by default); returns the table after the merge."""
+    root = table_root or run_dir(spark, "alert_history")
+    merged = alerts.merge_history(read_snapshot(spark, root),
+                                  alerts.alert_history(_admission(spark, folder, settings)))
+    return spark.read.parquet(publish_snapshot(merged, root))
 
 
 def daily_alert_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

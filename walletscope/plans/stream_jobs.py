@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import flagged, messages, wallet_state
+from walletscope.operators.serving import publish_snapshot
 from walletscope.session import run_dir
 from walletscope.sources import tables
 from walletscope.streaming import transaction_stream as stream
@@ -117,20 +118,29 @@ def stream_smart_money_processing(spark: SparkSession, folder: str,
     return out
 
 
-def publish_flagged_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
-                                 processed_at=None) -> DataFrame:
-    """The flagged-transaction table: alerts with severity, one per hash."""
+def flagged_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
+                         processed_at=None) -> DataFrame:
+    """The flagged-transaction rows: alerts with severity, one per hash."""
     stamp = None if processed_at is None else F.lit(processed_at)
     return flagged.publish_flagged_transactions(
         transaction_alerts(spark, folder, settings), stamp)
 
 
+def publish_flagged_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
+                                 processed_at=None, table_root: str | None = None) -> DataFrame:
+    """Publish the flagged-transaction table (keyed by transaction hash) as a
+    new snapshot under ``table_root`` (a fresh folder under the shared folder
+    by default) and return the published table."""
+    rows = flagged_transactions(spark, folder, settings, processed_at)
+    path = publish_snapshot(rows, table_root or run_dir(spark, "flagged_transactions"))
+    return spark.read.parquet(path)
+
+
 def daily_smart_money_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily statistics of the flagged transactions, newest day first."""
-    return flagged.daily_smart_money_stats(publish_flagged_transactions(spark, folder))
+    return flagged.daily_smart_money_stats(flagged_transactions(spark, folder))
 
 
 def approx_daily_smart_money_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily statistics with a sketch-based distinct-sender count."""
-    return flagged.daily_smart_money_stats(publish_flagged_transactions(spark, folder),
-                                           approximate=True)
+    return flagged.daily_smart_money_stats(flagged_transactions(spark, folder), approximate=True)
