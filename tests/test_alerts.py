@@ -135,3 +135,30 @@ def test_history_merge_is_idempotent(spark, tmp_path):
     second = jobs.alert_history(spark, folder("sf0.001"), table_root=str(tmp_path / "h"))
     assert first.count() == second.count() == second.select("history_id").distinct().count()
     assert first.exceptAll(second).count() == 0
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_consumer_resumes_or_recomputes(spark, tmp_path, descending):
+    from pyspark.sql import functions as F
+
+    from walletscope.streaming.alert_stream import current_admission, start_alert_consumer
+    src = spark.read.parquet(folder("sf0.01") + "/alert_messages.parquet")
+    when = F.coalesce(F.try_to_timestamp(F.get_json_object("message", "$.timestamp")),
+                      F.col("received_at"))
+    cut = src.select(F.percentile_approx(F.unix_seconds(when), [0.5]).alias("q")).first()["q"][0]
+    parts = [src.where(F.unix_seconds(when) <= cut), src.where(F.unix_seconds(when) > cut)]
+    if descending:
+        parts = parts[::-1]  # the second file holds earlier alerts: late data
+    settings = Settings(chat_enabled=True, email_recipients=("ops@example.org",))
+    landing, out, cp = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
+    for i, part in enumerate(parts):
+        part.write.parquet(str(landing / f"p{i}"))
+        start_alert_consumer(spark, str(landing / "*"), out, cp, settings).awaitTermination()
+    got = alerts.notifications(current_admission(spark, out))
+    want = alerts.notifications(alerts.admitted_alerts(alerts.merged_alerts(
+        alerts.decode_alerts(src))))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert (spark.read.parquet(out + "/recomputed").count() > 0) == descending
+    outbox = spark.read.parquet(out + "/outbox")
+    keys = ["topic", "partition", "offset", "channel", "recipient"]
+    assert outbox.count() == outbox.select(*keys).distinct().count()

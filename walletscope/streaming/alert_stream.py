@@ -1,14 +1,24 @@
 """The alert consumer as a streaming job over both alert topics.
 
 Each micro-batch decodes its messages (undecodable ones go to a quarantine
-folder), lands the decoded alerts, and re-decides admission for just the
-rate keys -- (kind, wallet) -- that the batch touched, from those keys'
-landed history in processing order. Admission therefore follows alert time,
-not arrival order, so late or redelivered messages and restarts leave the
-result unchanged. Every batch writes a new version of its keys' decisions
-into a folder named by the batch id (overwritten on replay); readers take
-each key's latest version. Counts, outbox rows, renderings, gauges and the
-history table are derived from that current view with the batch operators.
+folder) and lands the decoded alerts. Admission is then decided per rate key
+-- (kind, wallet) -- touched by the batch:
+
+* when all of the batch's alerts of a key come after the key's last decided
+  alert (the usual case), the key resumes from its stored state (last alert
+  time, last admitted time, session in progress) and only the new alerts
+  are decided; they are written as a delta;
+* when an alert arrives late (it sorts before an already decided one), the
+  key's decisions are recomputed from its landed history and replace the
+  earlier ones in full.
+
+Either way admission follows alert time, not arrival order, so late or
+redelivered messages and restarts leave the result unchanged. Everything a
+batch writes goes into folders named by its batch id and is read back only
+by later batches, so a replayed batch rewrites the same output. Each batch
+also writes outbox rows for the alerts that became admitted, for channels
+that are configured. Counts, renderings, gauges and the history table are
+derived from the current view with the batch operators.
 """
 
 from __future__ import annotations
@@ -21,13 +31,18 @@ from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import alerts
 from walletscope.session import pin_utc
 from walletscope.sources.tables import read_parquet_or_none
+from walletscope.streaming.versions import current_rows, latest_before
 
 ALERT_MESSAGE_SCHEMA = "topic string, partition int, offset long, received_at timestamp, message string"
 
+_KEY = ["_kt", "_kw"]
+_ID = ["topic", "partition", "offset"]
+
 
-def _key_columns() -> list:
-    return [F.coalesce(F.concat(F.lit("k:"), "alert_type"), F.lit("null")).alias("_kt"),
-            F.coalesce(F.concat(F.lit("w:"), "wallet_address"), F.lit("null")).alias("_kw")]
+def _decided(rows: DataFrame, decisions: DataFrame, mode: str) -> DataFrame:
+    return (alerts.with_severity(rows).join(decisions.select(*_ID, "admitted"), _ID)
+            .withColumn("channels", alerts.channels(F.col("severity")))
+            .withColumn("mode", F.lit(mode)))
 
 
 def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
@@ -49,15 +64,46 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
         decoded = alerts.decode_alerts(batch)
         alerts.rejected_alerts(decoded).write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/batch_id={batch_id}")
-        merged = alerts.merged_alerts(decoded).select("*", *_key_columns())
-        merged.write.mode("overwrite").parquet(f"{out_dir}/landed/batch_id={batch_id}")
-        touched = (session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}")
-                   .select("_kt", "_kw").distinct())
-        history = (session.read.parquet(f"{out_dir}/landed")
-                   .join(touched, ["_kt", "_kw"], "left_semi").drop("batch_id"))
-        decided = alerts.admitted_alerts(history.drop("_kt", "_kw"), settings)
-        decided.select("*", *_key_columns()).write.mode("overwrite").parquet(
-            f"{out_dir}/admission/batch_id={batch_id}")
+        merged = alerts.merged_alerts(decoded)
+        merged.select("*", *alerts.rate_keys(merged)).write.mode("overwrite").parquet(
+            f"{out_dir}/landed/batch_id={batch_id}")
+        new = session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}")
+        points = latest_before(session, f"{out_dir}/resume", batch_id, _KEY)
+        first = new.groupBy(*_KEY).agg(F.min(F.struct(
+            F.unix_micros("alert_time").alias("_t"), *_ID)).alias("_first"))
+        if points is None:
+            status = first.withColumn("_late", F.lit(False))
+        else:
+            status = first.join(points.select(*_KEY, "last_key"), _KEY, "left").withColumn(
+                "_late", F.coalesce(F.col("_first") <= F.col("last_key"), F.lit(False)))
+        status = status.select(*_KEY, "_late").persist()
+        in_order = status.where(~F.col("_late")).select(*_KEY)
+        late = status.where(F.col("_late")).select(*_KEY)
+
+        fresh = new.join(in_order, _KEY, "left_semi")
+        base = None if points is None else points.join(in_order, _KEY, "left_semi")
+        fresh_decisions = alerts.rate_limit_decisions(fresh.drop(*_KEY), settings, base=base)
+        history = (session.read.parquet(f"{out_dir}/landed").where(F.col("batch_id") <= batch_id)
+                   .join(late, _KEY, "left_semi").drop("batch_id"))
+        full_decisions = alerts.rate_limit_decisions(history.drop(*_KEY), settings)
+        admission = (_decided(fresh, fresh_decisions, "delta")
+                     .unionByName(_decided(history, full_decisions, "full")))
+        admission.write.mode("overwrite").parquet(f"{out_dir}/admission/batch_id={batch_id}")
+        alerts.rate_limit_resume(fresh_decisions, base).unionByName(
+            alerts.rate_limit_resume(full_decisions)).write.mode("overwrite").parquet(
+            f"{out_dir}/resume/batch_id={batch_id}")
+        late.write.mode("overwrite").parquet(f"{out_dir}/recomputed/batch_id={batch_id}")
+
+        # Outbox: alerts admitted now that were not admitted before.
+        written = session.read.parquet(f"{out_dir}/admission/batch_id={batch_id}").where(
+            "admitted")
+        before = read_parquet_or_none(session, f"{out_dir}/admission")
+        if before is not None:
+            before = before.where((F.col("batch_id") < batch_id) & F.col("admitted"))
+            written = written.join(before.select(*_ID), _ID, "left_anti")
+        alerts.routing_outbox(written.withColumn("admitted", F.lit(True)), settings) \
+            .write.mode("overwrite").parquet(f"{out_dir}/outbox/batch_id={batch_id}")
+        status.unpersist()
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -67,8 +113,5 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
 
 def current_admission(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Every decoded alert with severity, channels and its current decision."""
-    versions = read_parquet_or_none(spark, f"{out_dir}/admission")
-    if versions is None:
-        return None
-    latest = versions.groupBy("_kt", "_kw").agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(latest, ["_kt", "_kw", "batch_id"]).drop("_kt", "_kw", "batch_id")
+    rows = current_rows(spark, f"{out_dir}/admission", f"{out_dir}/recomputed", _KEY)
+    return None if rows is None else rows.drop(*_KEY, "mode")

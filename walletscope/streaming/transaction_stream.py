@@ -29,6 +29,7 @@ from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import messages, wallet_state
 from walletscope.session import pin_utc
 from walletscope.sources.tables import read_parquet_or_none
+from walletscope.streaming.versions import current_rows, latest_before
 
 MESSAGE_SCHEMA = "partition int, offset long, received_at timestamp, message string"
 
@@ -87,16 +88,6 @@ def read_transaction_alerts(spark: SparkSession, out_dir: str) -> DataFrame | No
     return None if alerts is None else alerts.select(*messages.ALERT_COLUMNS)
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int, key: str) -> DataFrame | None:
-    """Rows of the newest version per ``key`` written by batches before ``batch_id``."""
-    versions = read_parquet_or_none(spark, path)
-    if versions is None:
-        return None
-    versions = versions.where(F.col("batch_id") < batch_id)
-    newest = versions.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(newest, [key, "batch_id"]).drop("batch_id")
-
-
 def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
                          settings: Settings = DEFAULTS, threshold: float | None = None,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
@@ -121,7 +112,7 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
             f"{out_dir}/landed/batch_id={batch_id}")
         new = wallet_state.with_sender(
             session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}"))
-        points = _latest_before(session, f"{out_dir}/resume", batch_id, "wallet_address")
+        points = latest_before(session, f"{out_dir}/resume", batch_id, ["wallet_address"])
         first_keys = new.groupBy(F.col("from_address").alias("wallet_address")).agg(
             F.min(F.struct(*wallet_state.ORDER)).alias("_first"))
         if points is None:
@@ -136,7 +127,7 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
 
         parts = []
         fresh = new.join(in_order, "from_address", "left_semi")
-        known = _latest_before(session, f"{out_dir}/pairs", batch_id, "from_address") \
+        known = latest_before(session, f"{out_dir}/pairs", batch_id, ["from_address"]) \
             if points is not None else None
         if known is not None:
             known = known.join(in_order, "from_address", "left_semi").select(
@@ -162,7 +153,8 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
             .write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
         wallet_state.resume_points(states).write.mode("overwrite").parquet(
             f"{out_dir}/resume/batch_id={batch_id}")
-        late.write.mode("overwrite").parquet(f"{out_dir}/recomputed/batch_id={batch_id}")
+        late.withColumnRenamed("from_address", "wallet_address").write.mode("overwrite").parquet(
+            f"{out_dir}/recomputed/batch_id={batch_id}")
         _all_pairs(new).write.mode("overwrite").parquet(f"{out_dir}/pairs/batch_id={batch_id}")
         if publish is not None:
             publish(wallet_update_json(session.read.parquet(
@@ -182,17 +174,9 @@ def _all_pairs(new: DataFrame) -> DataFrame:
 def read_wallet_updates(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Current wallet updates: per wallet, the update list of its latest full
     recomputation plus every delta appended after it."""
-    updates = read_parquet_or_none(spark, f"{out_dir}/updates")
-    if updates is None:
-        return None
-    recomputed = read_parquet_or_none(spark, f"{out_dir}/recomputed")
-    if recomputed is None:
-        return updates.select(*wallet_state.UPDATE_COLUMNS)
-    last_full = recomputed.groupBy(F.col("from_address").alias("wallet_address")).agg(
-        F.max("batch_id").alias("_full"))
-    current = updates.join(last_full, "wallet_address", "left").where(
-        F.col("_full").isNull() | (F.col("batch_id") >= F.col("_full")))
-    return current.select(*wallet_state.UPDATE_COLUMNS)
+    updates = current_rows(spark, f"{out_dir}/updates", f"{out_dir}/recomputed",
+                           ["wallet_address"])
+    return None if updates is None else updates.select(*wallet_state.UPDATE_COLUMNS)
 
 
 def wallet_update_json(updates: DataFrame) -> DataFrame:
