@@ -62,6 +62,7 @@ def test_rate_limit_ignores_partitioning(spark):
 
 
 def test_routing_and_renderings(spark):
+    # Made-up recipients (one listed twice); example.org is reserved for documentation.
     settings = Settings(chat_enabled=True, email_recipients=("a@example.org", "b@example.org",
                                                              "a@example.org"))
     admission = alerts.admitted_alerts(alerts.merged_alerts(alerts.decode_alerts(
@@ -149,6 +150,7 @@ def test_consumer_resumes_or_recomputes(spark, tmp_path, descending):
     parts = [src.where(F.unix_seconds(when) <= cut), src.where(F.unix_seconds(when) > cut)]
     if descending:
         parts = parts[::-1]  # the second file holds earlier alerts: late data
+    # A made-up recipient; example.org is reserved for documentation.
     settings = Settings(chat_enabled=True, email_recipients=("ops@example.org",))
     landing, out, cp = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
     for i, part in enumerate(parts):
