@@ -122,3 +122,23 @@ def test_missing_lake_is_empty_and_bad_schema_raises(spark, tmp_path):
 def test_whole_lake_matches_sql(spark, job):
     from walletscope.sources.lake import WHOLE_LAKE_SQL
     assert_same_rows(job(spark, folder("odd")), duck(folder("odd")), WHOLE_LAKE_SQL)
+
+
+@pytest.mark.parametrize("limit", [1, 3, 1 << 16])
+def test_exact_percentile_small_and_radix_paths_agree(spark, limit):
+    import random
+
+    from walletscope.operators.percentiles import exact_percentile
+    rng = random.Random(11)
+    rows = []
+    # a hot key with near-unique values, keys with heavy ties, extremes and nulls
+    rows += [("hot", rng.randrange(10**9, 10**12)) for _ in range(3000)]
+    rows += [("ties", v) for v in [5] * 50 + [7] * 49 + [9]]
+    rows += [("edge", v) for v in [0, -5, (1 << 63) - 1, -(1 << 63), 42]]
+    rows += [("one", 17), ("nulls", None), ("nulls", 3)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r.k: r.p for r in exact_percentile(df, "k", "v", 9, 10, "p", limit).collect()}
+    for key in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == key and v is not None)
+        need = -(-len(vals) * 9 // 10)
+        assert got[key] == vals[need - 1], key

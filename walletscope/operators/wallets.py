@@ -42,11 +42,19 @@ def wallet_statistics(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     string of a contract creation is one recipient); failed transactions count
     towards volume.
     """
+    txs = with_sender(txs)
     base = _base_statistics(txs, settings)
     p90 = exact_percentile(txs, "from_address", "gas_price", 9, 10, "gas_price_90th")
     return merge_by_sender([base, p90]).select(*STATISTICS_COLUMNS)
 
 
+def with_sender(txs: DataFrame) -> DataFrame:
+    """Rows with a sender. Every per-wallet branch starts from this filter, so
+    the filters Catalyst infers for joins on the sender add nothing new and
+    all branches keep sharing one scan and one de-duplication."""
+    return txs.where(F.col("from_address").isNotNull())
+
+
 def _base_statistics(txs: DataFrame, settings: Settings) -> DataFrame:
     return txs.groupBy("from_address").agg(
         F.count(F.lit(1)).alias("transaction_count"),
@@ -125,6 +133,7 @@ def wallet_features(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     The three per-sender aggregates (statistics, percentile, bursts) read the
     same de-duplicated input and are merged in a single aggregate.
     """
+    txs = with_sender(txs)
     base = _base_statistics(txs, settings).withColumn("_has_stats", F.lit(True))
     p90 = exact_percentile(txs, "from_address", "gas_price", 9, 10, "gas_price_90th")
     bursts = hourly_burst_counts(txs, settings)

@@ -80,18 +80,29 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
         in_order = status.where(~F.col("_late")).select(*_KEY)
         late = status.where(F.col("_late")).select(*_KEY)
 
-        fresh = new.join(in_order, _KEY, "left_semi")
-        base = None if points is None else points.join(in_order, _KEY, "left_semi")
-        fresh_decisions = alerts.rate_limit_decisions(fresh.drop(*_KEY), settings, base=base)
-        history = (session.read.parquet(f"{out_dir}/landed").where(F.col("batch_id") <= batch_id)
-                   .join(late, _KEY, "left_semi").drop("batch_id"))
-        full_decisions = alerts.rate_limit_decisions(history.drop(*_KEY), settings)
-        admission = (_decided(fresh, fresh_decisions, "delta")
-                     .unionByName(_decided(history, full_decisions, "full")))
+        n_late, n_fresh = status.agg(F.count_if("_late"), F.count_if(~F.col("_late"))).first()
+        admissions, resumes, cached = [], [], []
+        if n_fresh or not n_late:
+            fresh = new.join(in_order, _KEY, "left_semi")
+            base = None if points is None else points.join(in_order, _KEY, "left_semi")
+            decisions = alerts.rate_limit_decisions(fresh.drop(*_KEY), settings,
+                                                    base=base).persist()
+            cached.append(decisions)
+            admissions.append(_decided(fresh, decisions, "delta"))
+            resumes.append(alerts.rate_limit_resume(decisions, base))
+        if n_late:
+            history = (session.read.parquet(f"{out_dir}/landed")
+                       .where(F.col("batch_id") <= batch_id)
+                       .join(late, _KEY, "left_semi").drop("batch_id"))
+            decisions = alerts.rate_limit_decisions(history.drop(*_KEY), settings).persist()
+            cached.append(decisions)
+            admissions.append(_decided(history, decisions, "full"))
+            resumes.append(alerts.rate_limit_resume(decisions))
+        admission = admissions[0] if len(admissions) == 1 else \
+            admissions[0].unionByName(admissions[1])
         admission.write.mode("overwrite").parquet(f"{out_dir}/admission/batch_id={batch_id}")
-        alerts.rate_limit_resume(fresh_decisions, base).unionByName(
-            alerts.rate_limit_resume(full_decisions)).write.mode("overwrite").parquet(
-            f"{out_dir}/resume/batch_id={batch_id}")
+        resume = resumes[0] if len(resumes) == 1 else resumes[0].unionByName(resumes[1])
+        resume.write.mode("overwrite").parquet(f"{out_dir}/resume/batch_id={batch_id}")
         late.write.mode("overwrite").parquet(f"{out_dir}/recomputed/batch_id={batch_id}")
 
         # Outbox: alerts admitted now that were not admitted before.
@@ -104,6 +115,8 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
         alerts.routing_outbox(written.withColumn("admitted", F.lit(True)), settings) \
             .write.mode("overwrite").parquet(f"{out_dir}/outbox/batch_id={batch_id}")
         status.unpersist()
+        for df in cached:
+            df.unpersist()
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

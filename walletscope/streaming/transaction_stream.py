@@ -125,22 +125,31 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
         in_order = status.where(~F.col("_late")).select(F.col("wallet_address").alias("from_address"))
         late = status.where(F.col("_late")).select(F.col("wallet_address").alias("from_address"))
 
+        n_late, n_fresh = status.agg(F.count_if("_late"), F.count_if(~F.col("_late"))).first()
         parts = []
-        fresh = new.join(in_order, "from_address", "left_semi")
-        known = latest_before(session, f"{out_dir}/pairs", batch_id, ["from_address"]) \
-            if points is not None else None
-        if known is not None:
-            known = known.join(in_order, "from_address", "left_semi").select(
-                "from_address", "to_address").distinct()
-        base = None if points is None else points.join(
-            in_order.withColumnRenamed("from_address", "wallet_address"), "wallet_address",
-            "left_semi")
-        parts.append((wallet_state.running_wallet_state(
-            fresh, settings, base=base, known_pairs=known, keep_totals=True), "delta"))
-        history = (session.read.parquet(f"{out_dir}/landed").where(F.col("batch_id") <= batch_id)
-                   .join(late, "from_address", "left_semi").drop("batch_id"))
-        parts.append((wallet_state.running_wallet_state(history, settings, keep_totals=True),
-                       "full"))
+        if n_fresh:
+            fresh = new.join(in_order, "from_address", "left_semi")
+            known = latest_before(session, f"{out_dir}/pairs", batch_id, ["from_address"]) \
+                if points is not None else None
+            if known is not None:
+                known = known.join(in_order, "from_address", "left_semi").select(
+                    "from_address", "to_address").distinct()
+            base = None if points is None else points.join(
+                in_order.withColumnRenamed("from_address", "wallet_address"), "wallet_address",
+                "left_semi")
+            parts.append((wallet_state.running_wallet_state(
+                fresh, settings, base=base, known_pairs=known, keep_totals=True), "delta"))
+        if n_late:
+            history = (session.read.parquet(f"{out_dir}/landed")
+                       .where(F.col("batch_id") <= batch_id)
+                       .join(late, "from_address", "left_semi").drop("batch_id"))
+            parts.append((wallet_state.running_wallet_state(history, settings, keep_totals=True),
+                          "full"))
+        if not parts:
+            # No message with a sender: an empty batch still records its
+            # (empty) outputs so later batches see a complete version chain.
+            parts.append((wallet_state.running_wallet_state(new, settings, keep_totals=True),
+                          "delta"))
 
         states = None
         for state, mode in parts:
