@@ -142,3 +142,18 @@ def test_exact_percentile_small_and_radix_paths_agree(spark, limit):
         vals = sorted(v for k, v in rows if k == key and v is not None)
         need = -(-len(vals) * 9 // 10)
         assert got[key] == vals[need - 1], key
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 1001])
+def test_interpolated_percentile_matches_numpy(spark, n):
+    import numpy as np
+
+    from walletscope.operators.percentiles import interpolated_percentile
+    rng = np.random.default_rng(n)
+    vals = [float(x) for x in rng.integers(0, 50, size=n)]
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x double")
+    got = interpolated_percentile(df, "x", 0.9, "p").first()["p"]
+    if n == 0:
+        assert got is None
+    else:
+        assert got == pytest.approx(float(np.percentile(vals, 90)), rel=1e-12)

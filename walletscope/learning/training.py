@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscope.config import DEFAULTS, Settings
+from walletscope.operators.percentiles import interpolated_percentile
 from walletscope.operators.ranking import global_row_number
 from walletscope.session import materialize
 
@@ -92,8 +93,9 @@ def label_balance(labels: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def gas_price_p90(scan: DataFrame) -> DataFrame:
-    """One row: the linearly interpolated 90th percentile of avg_gas_price."""
-    return scan.agg(F.percentile("avg_gas_price", 0.9).alias("p90"))
+    """One row: the linearly interpolated 90th percentile of avg_gas_price
+    over all training wallets (see ``interpolated_percentile``)."""
+    return interpolated_percentile(scan, "avg_gas_price", 0.9, "p90")
 
 
 def engineered_sql(p90: float | None = None) -> dict[str, str]:

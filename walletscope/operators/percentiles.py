@@ -98,3 +98,30 @@ def approx_percentile(df: DataFrame, key: str, value: str, fraction: float, out:
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.percentile_approx(value, fraction, accuracy).alias(out))
+
+
+def interpolated_percentile(df: DataFrame, value: str, fraction: float,
+                            out: str = "percentile") -> DataFrame:
+    """One row: the ``fraction`` percentile of ``value`` over all rows,
+    interpolated linearly between the two nearest ranks (nulls ignored; null
+    when there are no values).
+
+    The two order statistics come from a range-partitioned global row number,
+    so no task holds all values -- unlike an exact ``percentile`` aggregate,
+    whose single buffer would hold every distinct value.
+    """
+    from walletscope.operators.ranking import global_row_number
+    values = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("_v"))
+    n = values.agg(F.count(F.lit(1)).alias("_n"))
+    pos = F.lit(fraction) * (F.col("_n") - 1)
+    ranked = global_row_number(values, [F.col("_v")], "_r").crossJoin(F.broadcast(n))
+    lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
+    picked = ranked.where((F.col("_r") == lo) | (F.col("_r") == hi)).select(
+        "_v", "_r", "_n", pos.alias("_pos"))
+    agg = picked.agg(F.min("_v").alias("_lo_v"), F.max("_v").alias("_hi_v"),
+                     F.first("_pos").alias("_pos"), F.first("_n").alias("_n"))
+    l_pos, h_pos = F.floor("_pos"), F.ceil("_pos")
+    result = (F.when(l_pos == h_pos, F.col("_lo_v"))
+              .otherwise((h_pos - F.col("_pos")) * F.col("_lo_v")
+                         + (F.col("_pos") - l_pos) * F.col("_hi_v")))
+    return agg.select(result.alias(out))
