@@ -163,3 +163,28 @@ def test_alert_messages_are_published_as_json(spark, tmp_path):
     assert body["alert_type"] == "smart_money_transaction"
     assert set(body["characteristics"]) == {"is_large_transaction", "is_high_gas",
                                             "has_contract_interaction", "has_token_transfers"}
+
+
+def test_wallet_stream_remembers_recipients_across_batches(spark, tmp_path):
+    from walletscope.streaming import transaction_stream as ts
+
+    # Made-up messages: one wallet pays r1, r2, r1, r3, r1 over five batches.
+    def msg(i, to):
+        return (0, i, dt.datetime(2025, 1, 1),
+                f'{{"hash": "h{i}", "block_number": {100 + i}, "tx_index": 0, '
+                f'"block_timestamp": "2025-01-01T00:00:{i:02d}", "from_address": "0xw", '
+                f'"to_address": "{to}", "value": 1000, "gas_price": 150000000000, '
+                f'"status": 1}}')
+    landing, out, cp = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
+    rows = [msg(i, to) for i, to in enumerate(["r1", "r2", "r1", "r3", "r1"])]
+    schema = "partition int, offset long, received_at timestamp, message string"
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).write.parquet(str(landing / f"p{i}"))
+        ts.start_wallet_updates(spark, str(landing / "*"), out, cp, threshold=0.0) \
+            .awaitTermination()
+    got = sorted((r.transaction_count, r.smart_money_score)
+                 for r in ts.read_wallet_updates(spark, out).collect())
+    want = sorted((r.transaction_count, r.smart_money_score) for r in wallet_state.wallet_updates(
+        wallet_state.running_wallet_state(messages.parse_transaction_messages(
+            spark.createDataFrame(rows, schema))), threshold=0.0).collect())
+    assert got == want and len(got) == 5

@@ -129,11 +129,12 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
         parts = []
         if n_fresh:
             fresh = new.join(in_order, "from_address", "left_semi")
-            known = latest_before(session, f"{out_dir}/pairs", batch_id, ["from_address"]) \
-                if points is not None else None
-            if known is not None:
-                known = known.join(in_order, "from_address", "left_semi").select(
-                    "from_address", "to_address").distinct()
+            # Every (wallet, recipient) pair seen by earlier batches.
+            pairs = read_parquet_or_none(session, f"{out_dir}/pairs")
+            known = None if pairs is None else (
+                pairs.where(F.col("batch_id") < batch_id)
+                .join(in_order, "from_address", "left_semi")
+                .select("from_address", "to_address").distinct())
             base = None if points is None else points.join(
                 in_order.withColumnRenamed("from_address", "wallet_address"), "wallet_address",
                 "left_semi")
@@ -164,7 +165,8 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
             f"{out_dir}/resume/batch_id={batch_id}")
         late.withColumnRenamed("from_address", "wallet_address").write.mode("overwrite").parquet(
             f"{out_dir}/recomputed/batch_id={batch_id}")
-        _all_pairs(new).write.mode("overwrite").parquet(f"{out_dir}/pairs/batch_id={batch_id}")
+        wallet_state.recipient_pairs(new).write.mode("overwrite").parquet(
+            f"{out_dir}/pairs/batch_id={batch_id}")
         if publish is not None:
             publish(wallet_update_json(session.read.parquet(
                 f"{out_dir}/updates/batch_id={batch_id}")), "wallet-updates")
@@ -176,10 +178,6 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
     return _start(stream, write_batch, checkpoint, available_now)
 
 
-def _all_pairs(new: DataFrame) -> DataFrame:
-    return wallet_state.recipient_pairs(new)
-
-
 def read_wallet_updates(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Current wallet updates: per wallet, the update list of its latest full
     recomputation plus every delta appended after it."""
