@@ -157,3 +157,20 @@ def test_interpolated_percentile_matches_numpy(spark, n):
         assert got is None
     else:
         assert got == pytest.approx(float(np.percentile(vals, 90)), rel=1e-12)
+
+
+def test_approx_gas_percentile_rank_error(spark):
+    import math
+
+    txs = spark.read.parquet(folder("sf0.1") + "/chain_txs.parquet").dropDuplicates(["hash"])
+    prices = {}
+    for r in txs.select("from_address", "gas_price").collect():
+        prices.setdefault(r.from_address, []).append(r.gas_price)
+    got = wallet_jobs.approx_wallet_gas_percentile(spark, folder("sf0.1")).collect()
+    assert len(got) == len(prices)
+    for r in got:
+        vals = sorted(prices[r.from_address])
+        n = len(vals)
+        assert r.transaction_count == n and r.gas_price_90th_approx in vals
+        rank = sum(1 for v in vals if v <= r.gas_price_90th_approx)
+        assert abs(rank - math.ceil(0.9 * n)) <= 0.001 * n + 1
