@@ -77,18 +77,19 @@ def enrich_transactions(txs: DataFrame, scores: DataFrame, balances: DataFrame,
     """Each transaction with its fee, the sender's batch score and selection,
     and whale (by current balance), large-value and unusual-gas flags.
 
-    Joins go from the lake to per-wallet tables keyed by sender; a hot sender
-    is a skewed key on the lake side, which adaptive execution splits
-    (``spark.sql.adaptive.skewJoin.enabled``) while replicating the one
-    matching wallet row.
+    Scores and balances are first combined into one per-wallet table (both
+    sides one row per wallet), so the lake is shuffled once, for a single
+    join by sender. A hot sender is a skewed key on the lake side, which
+    adaptive execution splits (``spark.sql.adaptive.skewJoin.enabled``)
+    while replicating its one wallet row.
     """
     from walletscope.operators.wallets import selection_predicate
-    wallet = scores.select(
-        "from_address", F.col("smart_money_score").alias("sender_score"),
-        selection_predicate(settings).alias("_selected"))
     bal = balances.select(F.col("address").alias("_addr"), F.col("balance").alias("_balance"))
-    out = (txs.join(wallet, "from_address", "left")
-           .join(bal, F.lower(F.col("from_address")) == F.col("_addr"), "left"))
+    wallet = (scores.select("from_address", F.col("smart_money_score").alias("sender_score"),
+                            selection_predicate(settings).alias("_selected"))
+              .join(bal, F.lower(F.col("from_address")) == F.col("_addr"), "left")
+              .drop("_addr"))
+    out = txs.join(wallet, "from_address", "left")
     return out.select(
         "hash", "from_address", "value",
         fee_eth(F.col("gas_used"), F.col("gas_price")).alias("transaction_fee"),
