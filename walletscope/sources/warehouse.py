@@ -1,0 +1,31 @@
+"""Serving-warehouse sinks and sources over JDBC.
+
+The batch job publishes its tables as Parquet snapshots (``operators.serving``).
+Deployments that serve from a relational warehouse can also replace a table
+there: ``overwrite_table`` truncates and reloads it, keeping the table's own
+definition (keys, indexes, grants) instead of dropping and recreating it. The
+JDBC driver of the warehouse must be on the classpath; none is bundled.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def overwrite_table(df: DataFrame, url: str, table: str, properties: dict[str, str],
+                    batch_size: int = 10000) -> None:
+    """Replace the rows of ``table`` with ``df`` (truncate, then insert)."""
+    (df.write.mode("overwrite").option("truncate", "true").option("batchsize", batch_size)
+     .jdbc(url, table, properties=properties))
+
+
+def read_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+               partition_column: str | None = None, lower_bound: int | None = None,
+               upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a warehouse table, split into ranges of ``partition_column`` when
+    given so that executors read in parallel."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                           upperBound=upper_bound, numPartitions=num_partitions,
+                           properties=properties)
