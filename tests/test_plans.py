@@ -42,3 +42,9 @@ def test_stateless_paths_have_no_python(spark):
                transaction_jobs.enrich_transactions(spark, folder("sf0.001"))):
         plan = _plan(df)
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_block_summary_runs_without_python(spark):
+    from walletscope.plans import ingest_jobs
+    plan = _plan(ingest_jobs.block_summary(spark, folder("sf0.001")))
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

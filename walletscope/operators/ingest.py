@@ -82,13 +82,18 @@ def _hex_list_to_decimal(lists: pd.Series) -> pd.Series:
     return lists.map(lambda xs: None if xs is None else [_hex_text_to_decimal(x) for x in xs])
 
 
-def receipt_transfers(logs: Column) -> Column:
+def receipt_transfers(logs: Column, decode_amounts: bool = True) -> Column:
     """The Transfer events of one receipt's log list, in log order, as
-    token_transfers structs (all addresses lower case, value base-10 text)."""
+    token_transfers structs (all addresses lower case, value base-10 text).
+    Without ``decode_amounts`` the values stay null and no Python runs --
+    enough for jobs that only count transfers."""
     transfers = F.filter(logs, is_transfer_log)
-    amounts = _hex_list_to_decimal(
-        F.transform(transfers, lambda log: F.when(hex_body(log["data"]).rlike(HEX_DIGITS),
-                                                  hex_body(log["data"]))))
+    if decode_amounts:
+        amounts = _hex_list_to_decimal(
+            F.transform(transfers, lambda log: F.when(hex_body(log["data"]).rlike(HEX_DIGITS),
+                                                      hex_body(log["data"]))))
+    else:
+        amounts = F.transform(transfers, lambda log: F.lit(None).cast("string"))
     return F.zip_with(transfers, amounts, lambda log, amount: F.struct(
         F.lower(log["address"]).alias("contract_address"),
         address_from_topic(log["topics"][1]).alias("from_address"),
@@ -96,14 +101,14 @@ def receipt_transfers(logs: Column) -> Column:
         amount.alias("value")))
 
 
-def attach_receipts(txs: DataFrame, receipts: DataFrame) -> DataFrame:
+def attach_receipts(txs: DataFrame, receipts: DataFrame, decode_amounts: bool = True) -> DataFrame:
     """Left-join receipts by hash. Without a receipt: gas used 0, status 1,
     no created contract, no transfers and ``receipt_missing`` true."""
     rec = (receipts.dropDuplicates(["tx_hash", "block_number"])
            .select(F.col("tx_hash").alias("hash"),
                    F.col("gas_used").alias("_gas_used"), F.col("status").alias("_status"),
                    F.lower("contract_address").alias("_contract"),
-                   receipt_transfers(F.col("logs")).alias("_transfers"),
+                   receipt_transfers(F.col("logs"), decode_amounts).alias("_transfers"),
                    F.lit(True).alias("_has_receipt")))
     joined = txs.join(rec, "hash", "left")
     empty = F.array().cast(TOKEN_TRANSFERS)
@@ -121,9 +126,10 @@ def attach_receipts(txs: DataFrame, receipts: DataFrame) -> DataFrame:
         F.col("_has_receipt").isNull().alias("receipt_missing"))
 
 
-def ingest_landed_blocks(blocks: DataFrame, receipts: DataFrame) -> DataFrame:
+def ingest_landed_blocks(blocks: DataFrame, receipts: DataFrame,
+                         decode_amounts: bool = True) -> DataFrame:
     """Typed transaction rows, receipts attached, one per distinct hash."""
-    return attach_receipts(normalize_raw_transactions(blocks), receipts)
+    return attach_receipts(normalize_raw_transactions(blocks), receipts, decode_amounts)
 
 
 def block_summary(blocks: DataFrame, ingested: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

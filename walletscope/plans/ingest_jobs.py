@@ -49,8 +49,9 @@ def ingest_into_lake(spark: SparkSession, folder: str, lake_path: str) -> DataFr
 def block_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per landed block: transactions, candidates and the first three candidates."""
     blocks = _blocks(spark, folder)
-    return ingest.block_summary(
-        blocks, ingest.ingest_landed_blocks(blocks, _receipts(spark, folder)), settings)
+    # Candidates only need to know whether a transaction moved tokens.
+    rows = ingest.ingest_landed_blocks(blocks, _receipts(spark, folder), decode_amounts=False)
+    return ingest.block_summary(blocks, rows, settings)
 
 
 def validate_chain_data(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
