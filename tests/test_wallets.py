@@ -174,3 +174,15 @@ def test_approx_gas_percentile_rank_error(spark):
         assert r.transaction_count == n and r.gas_price_90th_approx in vals
         rank = sum(1 for v in vals if v <= r.gas_price_90th_approx)
         assert abs(rank - math.ceil(0.9 * n)) <= 0.001 * n + 1
+
+
+def test_global_row_number_on_many_partitions(spark):
+    from walletscope.operators.ranking import global_row_number
+    df = spark.range(0, 200_000).select(
+        (F.col("id") % 997).cast("double").alias("score"),
+        F.format_string("w%06d", "id").alias("addr"))
+    ranked = global_row_number(df, [F.col("score").desc(), F.col("addr")], "rank", partitions=16)
+    stats = ranked.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()
+    assert tuple(stats) == (1, 200_000, 200_000)
+    top = ranked.where(F.col("rank") <= 3).orderBy("rank").collect()
+    assert [r.addr for r in top] == ["w000996", "w001993", "w002990"]
