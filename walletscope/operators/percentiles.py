@@ -43,10 +43,13 @@ def _rank_target(n: str, num: int, den: int) -> Column:
 
 
 def exact_percentile(df: DataFrame, key: str, value: str, num: int, den: int, out: str,
-                     window_limit: int = WINDOW_LIMIT) -> DataFrame:
+                     window_limit: int = WINDOW_LIMIT, row_bound: int | None = None) -> DataFrame:
     """One row per key: ``key``, ``out`` = smallest v with count(value <= v)*den >= n*num.
 
     Null values are ignored; a key whose values are all null gets a null.
+    ``row_bound``, an upper bound on the input's rows when known (e.g. from
+    Parquet footers), leaves out the many-values branch when no key can
+    reach ``window_limit`` distinct values.
     """
     weight = F.when(F.col(value).isNotNull(), F.lit(1)).otherwise(F.lit(0))
     counts = df.groupBy(key, value).agg(F.sum(weight).cast("long").alias("_cnt"))
@@ -61,6 +64,8 @@ def exact_percentile(df: DataFrame, key: str, value: str, num: int, den: int, ou
     ranked = small.select(key, value, "_n", F.sum("_cnt").over(running).alias("_cum"))
     hit = F.col(value).isNotNull() & (F.col("_cum") * F.lit(den) >= F.col("_n") * F.lit(num))
     small_result = ranked.groupBy(key).agg(F.min(F.when(hit, F.col(value))).alias(out))
+    if row_bound is not None and row_bound <= window_limit:
+        return small_result
 
     # Keys with many distinct values: radix select on 16-bit digits.
     state = per_key.where(F.col("_d") > window_limit).select(

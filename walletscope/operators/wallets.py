@@ -34,17 +34,20 @@ SCORE_COMPONENTS = ["volume_score", "success_score", "activity_score", "gas_effi
                     "diversification_score", "mev_score_normalized"]
 
 
-def wallet_statistics(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def wallet_statistics(txs: DataFrame, settings: Settings = DEFAULTS,
+                      row_bound: int | None = None) -> DataFrame:
     """Per-sender counts, volume, means, distinct recipients and contracts,
     time range, volatility, exact 90th-percentile gas price and high-gas count.
 
     ``unique_recipients`` counts distinct non-null ``to_address`` (the empty
     string of a contract creation is one recipient); failed transactions count
-    towards volume.
+    towards volume. ``row_bound`` is an optional upper bound on the input's
+    rows (see ``exact_percentile``).
     """
     txs = with_sender(txs)
     base = _base_statistics(txs, settings)
-    p90 = exact_percentile(txs, "from_address", "gas_price", 9, 10, "gas_price_90th")
+    p90 = exact_percentile(txs, "from_address", "gas_price", 9, 10, "gas_price_90th",
+                           row_bound=row_bound)
     return merge_by_sender([base, p90]).select(*STATISTICS_COLUMNS)
 
 
@@ -127,7 +130,8 @@ def _with_ratios(df: DataFrame) -> DataFrame:
     )
 
 
-def wallet_features(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def wallet_features(txs: DataFrame, settings: Settings = DEFAULTS,
+                    row_bound: int | None = None) -> DataFrame:
     """Statistics, bursts and ratios (incl. the MEV score) per sender.
 
     The three per-sender aggregates (statistics, percentile, bursts) read the
@@ -135,7 +139,8 @@ def wallet_features(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """
     txs = with_sender(txs)
     base = _base_statistics(txs, settings).withColumn("_has_stats", F.lit(True))
-    p90 = exact_percentile(txs, "from_address", "gas_price", 9, 10, "gas_price_90th")
+    p90 = exact_percentile(txs, "from_address", "gas_price", 9, 10, "gas_price_90th",
+                           row_bound=row_bound)
     bursts = hourly_burst_counts(txs, settings)
     return _with_ratios(merge_by_sender([base, p90, bursts]).where(F.col("_has_stats")))
 
@@ -150,8 +155,9 @@ def score_wallets(features: DataFrame, settings: Settings = DEFAULTS) -> DataFra
             .withColumn("smart_money_score", batch_wallet_score({k: F.col(k) for k in c})))
 
 
-def wallet_scores(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    scored = score_wallets(wallet_features(txs, settings), settings)
+def wallet_scores(txs: DataFrame, settings: Settings = DEFAULTS,
+                  row_bound: int | None = None) -> DataFrame:
+    scored = score_wallets(wallet_features(txs, settings, row_bound), settings)
     return scored.select(
         "from_address", *SCORE_COMPONENTS, "smart_money_score", "total_volume", "success_rate",
         "avg_gas_price", "transaction_count", "unique_recipients", "unique_contracts")

@@ -39,22 +39,25 @@ class ScoringRun:
     ranked_path: str | None
 
 
-def score_window(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def score_window(txs: DataFrame, settings: Settings = DEFAULTS,
+                 row_bound: int | None = None) -> DataFrame:
     """Scored wallet features (all feature and score columns) of a window,
     with cluster categories. The features are checkpointed once: k-means
     iterates over them and every later step reads them."""
     features = materialize(wallets.score_wallets(wallets.wallet_features(
-        distinct_transactions(txs), settings), settings))
+        distinct_transactions(txs), settings, row_bound), settings))
     categories = categorize_wallets(features, settings)
     return features.join(categories.select("from_address", "smart_money_category"),
                          "from_address", "left")
 
 
 def run_batch_scoring(txs: DataFrame, as_of: dt.datetime, output_dir: str | None,
-                      settings: Settings = DEFAULTS, start=None, end=None) -> ScoringRun:
+                      settings: Settings = DEFAULTS, start=None, end=None,
+                      row_bound: int | None = None) -> ScoringRun:
     """Score the window [start, end] (defaults: the ``lookback_days`` days
     before ``as_of``'s date) and publish the features and ranked tables
-    under ``output_dir``. An empty window stops early and writes nothing."""
+    under ``output_dir``. An empty window stops early and writes nothing.
+    ``row_bound`` is an optional upper bound on the lake's rows."""
     default_start, default_end = lake.default_window(as_of, settings.lookback_days)
     window = lake.time_range_scan(txs, start if start is not None else default_start,
                                   end if end is not None else default_end)
@@ -70,7 +73,7 @@ def run_batch_scoring(txs: DataFrame, as_of: dt.datetime, output_dir: str | None
             spark.createDataFrame([], "smart_money_score double, total_volume double, "
                                       "success_rate double, transaction_count bigint"), settings),
             None, None)
-    scored = materialize(score_window(window, settings))
+    scored = materialize(score_window(window, settings, row_bound))
     selected = wallets.select_smart_wallets(scored, settings)
     ranked = wallets.rank_wallets(selected).select(*RANKED_COLUMNS)
     features_path = ranked_path = None
@@ -98,7 +101,7 @@ def batch_smart_money_scoring(spark: SparkSession, folder: str,
     txs = tables.chain_txs(spark, folder)
     as_of = as_of or lake_as_of(txs)
     return run_batch_scoring(txs, as_of, run_dir(spark, "batch_smart_money_scoring"),
-                             settings).ranked
+                             settings, row_bound=txs.count()).ranked
 
 
 def serving_snapshot(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
@@ -107,7 +110,7 @@ def serving_snapshot(spark: SparkSession, folder: str, settings: Settings = DEFA
     txs = tables.chain_txs(spark, folder)
     as_of = as_of or lake_as_of(txs)
     start, end = lake.default_window(as_of, settings.lookback_days)
-    run = score_window(lake.time_range_scan(txs, start, end), settings)
+    run = score_window(lake.time_range_scan(txs, start, end), settings, txs.count())
     return serving.merge_serving_wallets(tables.wallet_registry(spark, folder), run, as_of)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import profiles, transactions, wallets
 from walletscope.operators.dedup import WALLET_COLUMNS, distinct_transactions
+from walletscope.plans import wallet_jobs
 from walletscope.sources import tables
 
 CANDIDATE_COLUMNS = ("hash", "from_address", "block_number", "to_address", "value", "gas_price",
@@ -48,7 +49,8 @@ def watchlist_wallet_profiles(spark: SparkSession, folder: str,
 def enrich_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each lake transaction with fee, sender score and selection and risk flags."""
     txs = distinct_transactions(tables.chain_txs(spark, folder), WALLET_COLUMNS)
-    scores = wallets.score_wallets(wallets.wallet_features(txs, settings), settings)
+    scores = wallets.score_wallets(wallets.wallet_features(
+        txs, settings, wallet_jobs.lake_rows(spark, folder)), settings)
     return transactions.enrich_transactions(
         txs, scores, latest_wallet_balances(spark, folder), settings)
 
