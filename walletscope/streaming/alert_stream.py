@@ -69,21 +69,25 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
             f"{out_dir}/landed/batch_id={batch_id}")
         new = session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}")
         points = latest_before(session, f"{out_dir}/resume", batch_id, _KEY)
-        first = new.groupBy(*_KEY).agg(F.min(F.struct(
-            F.unix_micros("alert_time").alias("_t"), *_ID)).alias("_first"))
         if points is None:
-            status = first.withColumn("_late", F.lit(False))
+            # Nothing decided before: every key starts from scratch.
+            status = None
+            in_order = new.select(*_KEY).distinct()
+            late = new.select(*_KEY).limit(0)
+            n_late, n_fresh = 0, 1
         else:
+            first = new.groupBy(*_KEY).agg(F.min(F.struct(
+                F.unix_micros("alert_time").alias("_t"), *_ID)).alias("_first"))
             status = first.join(points.select(*_KEY, "last_key"), _KEY, "left").withColumn(
                 "_late", F.coalesce(F.col("_first") <= F.col("last_key"), F.lit(False)))
-        status = status.select(*_KEY, "_late").persist()
-        in_order = status.where(~F.col("_late")).select(*_KEY)
-        late = status.where(F.col("_late")).select(*_KEY)
-
-        n_late, n_fresh = status.agg(F.count_if("_late"), F.count_if(~F.col("_late"))).first()
+            status = status.select(*_KEY, "_late").persist()
+            in_order = status.where(~F.col("_late")).select(*_KEY)
+            late = status.where(F.col("_late")).select(*_KEY)
+            n_late, n_fresh = status.agg(F.count_if("_late"),
+                                         F.count_if(~F.col("_late"))).first()
         admissions, resumes, cached = [], [], []
         if n_fresh or not n_late:
-            fresh = new.join(in_order, _KEY, "left_semi")
+            fresh = new if points is None else new.join(in_order, _KEY, "left_semi")
             base = None if points is None else points.join(in_order, _KEY, "left_semi")
             decisions = alerts.rate_limit_decisions(fresh.drop(*_KEY), settings,
                                                     base=base).persist()
@@ -114,7 +118,8 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
             written = written.join(before.select(*_ID), _ID, "left_anti")
         alerts.routing_outbox(written.withColumn("admitted", F.lit(True)), settings) \
             .write.mode("overwrite").parquet(f"{out_dir}/outbox/batch_id={batch_id}")
-        status.unpersist()
+        if status is not None:
+            status.unpersist()
         for df in cached:
             df.unpersist()
 

@@ -113,22 +113,28 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
         new = wallet_state.with_sender(
             session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}"))
         points = latest_before(session, f"{out_dir}/resume", batch_id, ["wallet_address"])
-        first_keys = new.groupBy(F.col("from_address").alias("wallet_address")).agg(
-            F.min(F.struct(*wallet_state.ORDER)).alias("_first"))
         if points is None:
-            status = first_keys.withColumn("_late", F.lit(False))
+            # Nothing processed before: every wallet starts from scratch.
+            status = None
+            in_order = new.select("from_address").distinct()
+            late = new.select("from_address").limit(0)
+            n_late, n_fresh = 0, 1
         else:
+            first_keys = new.groupBy(F.col("from_address").alias("wallet_address")).agg(
+                F.min(F.struct(*wallet_state.ORDER)).alias("_first"))
             status = first_keys.join(points.select("wallet_address", "last_key"),
                                      "wallet_address", "left").withColumn(
                 "_late", F.coalesce(F.col("_first") <= F.col("last_key"), F.lit(False)))
-        status = status.select("wallet_address", "_late").persist()
-        in_order = status.where(~F.col("_late")).select(F.col("wallet_address").alias("from_address"))
-        late = status.where(F.col("_late")).select(F.col("wallet_address").alias("from_address"))
-
-        n_late, n_fresh = status.agg(F.count_if("_late"), F.count_if(~F.col("_late"))).first()
+            status = status.select("wallet_address", "_late").persist()
+            in_order = status.where(~F.col("_late")).select(
+                F.col("wallet_address").alias("from_address"))
+            late = status.where(F.col("_late")).select(
+                F.col("wallet_address").alias("from_address"))
+            n_late, n_fresh = status.agg(F.count_if("_late"),
+                                         F.count_if(~F.col("_late"))).first()
         parts = []
         if n_fresh:
-            fresh = new.join(in_order, "from_address", "left_semi")
+            fresh = new if points is None else new.join(in_order, "from_address", "left_semi")
             # Every (wallet, recipient) pair seen by earlier batches.
             pairs = read_parquet_or_none(session, f"{out_dir}/pairs")
             known = None if pairs is None else (
@@ -171,7 +177,8 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
             publish(wallet_update_json(session.read.parquet(
                 f"{out_dir}/updates/batch_id={batch_id}")), "wallet-updates")
         states.unpersist()
-        status.unpersist()
+        if status is not None:
+            status.unpersist()
 
     stream = source if source is not None else message_stream(spark, source_path,
                                                               max_files_per_trigger)
