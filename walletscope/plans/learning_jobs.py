@@ -144,20 +144,28 @@ def train_wallet_classifier(spark: SparkSession, folder: str, settings: Settings
     """The training job: fit, choose, save the bundle (under the shared
     folder unless a path is given), log run metrics, and return the chosen
     model's test-wallet predictions."""
-    result = _both_classes(training_run(spark, folder, settings))
+    result = _both_classes(spark, folder, settings)
     training.save_bundle(result, bundle_path or run_dir(spark, "wallet_classifier"))
     append_run_metrics(spark, result)
     return training.test_predictions(result)
 
 
-def _both_classes(result: training.TrainingResult) -> training.TrainingResult:
-    """The training job, persistence and prediction need a real classifier."""
-    classes = training.training_classes(result.rows)
+def _both_classes(spark: SparkSession, folder: str,
+                  settings: Settings) -> training.TrainingResult:
+    """The training job, persistence and prediction need a real classifier:
+    check the training wallets' labels before anything is fitted."""
+    key = _key(spark, folder, settings)
+    if key in _RUNS:
+        classes = training.training_classes(_RUNS[key].rows)
+    else:
+        split = stratified_split(spark, folder, settings)
+        classes = {r[0] for r in split.where(F.col("split") == "train")
+                   .select(training.LABEL).distinct().collect()}
     if classes != {0, 1}:
         raise training.SingleClassError(
             "training wallets must hold both label classes; found "
             f"{sorted(classes)} -- no classifier was trained or saved")
-    return result
+    return training_run(spark, folder, settings)
 
 
 def classification_report(spark: SparkSession, folder: str,
@@ -188,7 +196,7 @@ def model_persistence(spark: SparkSession, folder: str, settings: Settings = DEF
     """Save the bundle, load it back and score the training wallets with
     both; one row with the bundle's metadata and the largest difference
     between the two scorings (0 for a faithful round trip)."""
-    result = _both_classes(training_run(spark, folder, settings))
+    result = _both_classes(spark, folder, settings)
     path = run_dir(spark, "wallet_classifier")
     training.save_bundle(result, path)
     model, meta = training.load_bundle(spark, path)
@@ -212,7 +220,7 @@ def predict_smart_wallets(spark: SparkSession, folder: str, settings: Settings =
     the session's training run is saved first and that bundle is used."""
     if bundle_path is None:
         bundle_path = run_dir(spark, "wallet_classifier")
-        training.save_bundle(_both_classes(training_run(spark, folder, settings)), bundle_path)
+        training.save_bundle(_both_classes(spark, folder, settings), bundle_path)
     model, _ = training.load_bundle(spark, bundle_path)
     return training.predict(model, training_scan(spark, folder, settings),
                             settings.prediction_threshold)
