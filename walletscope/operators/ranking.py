@@ -3,8 +3,10 @@
 ``row_number()`` over an unpartitioned window moves every row to one task.
 Here rows are range-partitioned on the sort key instead; each range numbers
 its own rows, and a small per-range count table (one row per range) supplies
-the offset of the ranges before it. The range exchange is shared by both
-branches of the plan, so the two see the same assignment of rows to ranges.
+the offset of the ranges before it. The range-partitioned rows, tagged with
+their range, are checkpointed to the shared folder first, so the numbering
+and the count table read the very same assignment of rows to ranges (and
+the input is computed once, not once per branch).
 """
 
 from __future__ import annotations
@@ -12,13 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletscope.session import materialize
+
 
 def global_row_number(df: DataFrame, order: list[Column], out: str = "rank",
                       partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1..N in the order of ``order`` (which must break all ties)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order)
+                         .withColumn("_range", F.spark_partition_id()))
     in_range = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))

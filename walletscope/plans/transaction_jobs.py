@@ -48,7 +48,7 @@ def watchlist_wallet_profiles(spark: SparkSession, folder: str,
 
 def enrich_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each lake transaction with fee, sender score and selection and risk flags."""
-    txs = distinct_transactions(tables.chain_txs(spark, folder), WALLET_COLUMNS)
+    txs = wallets.with_sender(distinct_transactions(tables.chain_txs(spark, folder), WALLET_COLUMNS))
     scores = wallets.score_wallets(wallets.wallet_features(
         txs, settings, wallet_jobs.lake_rows(spark, folder)), settings)
     return transactions.enrich_transactions(
