@@ -2,8 +2,9 @@
 
 Blocks arrive as one row per block file with a nested transaction list, and
 receipts as one row per transaction with a nested log list. Flattening is an
-``explode`` (no shuffle); copies of a block or receipt are removed by
-transaction hash, a uniform shuffle key. Token transfers are decoded from the
+``explode`` (no shuffle). Copies of a block or receipt are identical, so a
+row-level ``distinct`` removes them: a hash aggregate (no sort) whose shuffle
+key is dominated by the transaction hash, a uniform key. Token transfers are decoded from the
 receipt's own log list with higher-order functions, so the receipt is never
 exploded and regrouped; only the uint256 base conversion runs in Python, on
 Arrow batches.
@@ -51,7 +52,7 @@ def normalize_raw_transactions(blocks: DataFrame) -> DataFrame:
         F.col("tx.gas").alias("gas_limit"),
         F.col("tx.input").alias("input_data"),
         F.col("tx.transactionIndex").alias("tx_index"))
-    return rows.dropDuplicates(["hash"])
+    return rows.distinct()
 
 
 def is_transfer_log(log: Column) -> Column:
@@ -66,7 +67,7 @@ def token_transfer_events(receipts: DataFrame) -> DataFrame:
     """One row per Transfer log: tx_hash, log_index (0-based position in the
     receipt's logs), token_address, from_address, to_address and the amount
     as base-10 text. Repeated receipts count once."""
-    logs = (receipts.dropDuplicates(["tx_hash", "block_number"])
+    logs = (receipts.distinct()
             .select("tx_hash", F.posexplode("logs").alias("log_index", "log")))
     transfers = logs.where(is_transfer_log(F.col("log")))
     return transfers.select(
@@ -104,7 +105,7 @@ def receipt_transfers(logs: Column, decode_amounts: bool = True) -> Column:
 def attach_receipts(txs: DataFrame, receipts: DataFrame, decode_amounts: bool = True) -> DataFrame:
     """Left-join receipts by hash. Without a receipt: gas used 0, status 1,
     no created contract, no transfers and ``receipt_missing`` true."""
-    rec = (receipts.dropDuplicates(["tx_hash", "block_number"])
+    rec = (receipts.distinct()
            .select(F.col("tx_hash").alias("hash"),
                    F.col("gas_used").alias("_gas_used"), F.col("status").alias("_status"),
                    F.lower("contract_address").alias("_contract"),
@@ -167,7 +168,7 @@ def validate_chain_data(blocks: DataFrame, settings: Settings = DEFAULTS) -> Dat
     ``number - 1``, not a sequential scan.
     """
     txs = (blocks.select(F.explode("transactions").alias("tx"))
-           .select("tx.hash", "tx.gasPrice", "tx.value").dropDuplicates(["hash"]))
+           .select("tx.hash", "tx.gasPrice", "tx.value").distinct())
     wei = F.col("value").cast("decimal(38,0)")
     high_gas = txs.where(F.col("gasPrice") > F.lit(settings.max_gas_price_wei)).select(
         F.lit("high_gas_price").alias("check"), F.col("hash").alias("subject"),

@@ -17,13 +17,13 @@ CANDIDATE_COLUMNS = ("hash", "from_address", "block_number", "to_address", "valu
 def smart_money_candidates(spark: SparkSession, folder: str,
                            settings: Settings = DEFAULTS) -> DataFrame:
     """Lake transactions meeting the candidate rule, with its four conditions."""
-    txs = tables.chain_txs(spark, folder).select(*CANDIDATE_COLUMNS).dropDuplicates(["hash"])
+    txs = distinct_transactions(tables.chain_txs(spark, folder), CANDIDATE_COLUMNS)
     return transactions.smart_money_candidates(txs, settings)
 
 
 def watchlist_match(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lake transactions from watched senders or meeting the candidate rule."""
-    txs = tables.chain_txs(spark, folder).select(*CANDIDATE_COLUMNS).dropDuplicates(["hash"])
+    txs = distinct_transactions(tables.chain_txs(spark, folder), CANDIDATE_COLUMNS)
     return transactions.watchlist_match(txs, tables.watch_wallets(spark, folder), settings)
 
 
