@@ -102,3 +102,20 @@ def test_stream_ingest_survives_restart(spark, tmp_path):
     want = jobs.ingest_landed_blocks(spark, folder("sf0.01"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_stream_ingest_respects_start_after(spark, tmp_path):
+    blocks = spark.read.parquet(folder("sf0.001") + "/chain_blocks.parquet")
+    numbers = sorted(r[0] for r in blocks.select("number").distinct().collect())
+    start_after = numbers[len(numbers) // 2]
+    receipts = spark.read.parquet(folder("sf0.001") + "/tx_receipts.parquet")
+    blocks.write.parquet(str(tmp_path / "landing" / "a"))
+    lake = str(tmp_path / "lake")
+    start_block_ingest(spark, str(tmp_path / "landing" / "*"), receipts, lake,
+                       str(tmp_path / "cp"), start_after=start_after).awaitTermination()
+    got = spark.read.parquet(lake).select(*ingest.INGESTED_COLUMNS)
+    want = jobs.ingest_landed_blocks(spark, folder("sf0.001")).where(
+        F.col("block_number") > start_after)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    from walletscope.streaming.block_ingest import high_water_mark
+    assert high_water_mark(spark, lake + "_progress") == numbers[-1]
