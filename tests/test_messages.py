@@ -188,3 +188,12 @@ def test_wallet_stream_remembers_recipients_across_batches(spark, tmp_path):
         wallet_state.running_wallet_state(messages.parse_transaction_messages(
             spark.createDataFrame(rows, schema))), threshold=0.0).collect())
     assert got == want and len(got) == 5
+
+
+def test_batch_outputs_are_written_once(spark, tmp_path):
+    from walletscope.streaming.versions import write_batch_output
+    path = str(tmp_path / "t" / "batch_id=0")
+    df = spark.range(5)
+    write_batch_output(df, path)
+    write_batch_output(df, path)  # a replayed batch keeps the completed output
+    assert spark.read.parquet(path).count() == 5

@@ -465,15 +465,16 @@ def classification_report(predictions: DataFrame) -> DataFrame:
 
 def save_bundle(result: TrainingResult, path: str) -> None:
     """Save the chosen model as a PipelineModel with its metadata: selected
-    features, the training percentile, settings, time and importances."""
-    result.models[result.chosen].write().overwrite().save(f"{path}/model")
+    features, the training percentile, settings, time and importances.
+    ``path`` must not exist yet; an existing bundle is never replaced."""
+    result.models[result.chosen].write().save(f"{path}/model")
     spark = result.rows.sparkSession
     meta = {"model_type": result.chosen, "selected_features": result.selected,
             "training_p90": result.p90, "settings": result.settings,
             "trained_at": result.trained_at}
-    spark.createDataFrame([(json.dumps(meta),)], "metadata string").write.mode("overwrite") \
-        .parquet(f"{path}/metadata")
-    importance_table(result).write.mode("overwrite").parquet(f"{path}/feature_importance")
+    spark.createDataFrame([(json.dumps(meta),)], "metadata string").write \
+        .mode("errorifexists").parquet(f"{path}/metadata")
+    importance_table(result).write.mode("errorifexists").parquet(f"{path}/feature_importance")
 
 
 def load_bundle(spark, path: str) -> tuple[PipelineModel, dict]:

@@ -14,8 +14,8 @@ folder) and lands the decoded alerts. Admission is then decided per rate key
 
 Either way admission follows alert time, not arrival order, so late or
 redelivered messages and restarts leave the result unchanged. Everything a
-batch writes goes into folders named by its batch id and is read back only
-by later batches, so a replayed batch rewrites the same output. Each batch
+batch writes goes into folders named by its batch id, once, and is read
+back only by later batches, so a replayed batch produces the same output. Each batch
 also writes outbox rows for the alerts that became admitted, for channels
 that are configured. Counts, renderings, gauges and the history table are
 derived from the current view with the batch operators.
@@ -31,7 +31,7 @@ from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import alerts
 from walletscope.session import pin_utc
 from walletscope.sources.tables import read_parquet_or_none
-from walletscope.streaming.versions import current_rows, latest_before
+from walletscope.streaming.versions import current_rows, latest_before, write_batch_output
 
 ALERT_MESSAGE_SCHEMA = "topic string, partition int, offset long, received_at timestamp, message string"
 
@@ -62,11 +62,11 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         decoded = alerts.decode_alerts(batch)
-        alerts.rejected_alerts(decoded).write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch_id={batch_id}")
+        write_batch_output(alerts.rejected_alerts(decoded),
+                           f"{out_dir}/quarantine/batch_id={batch_id}")
         merged = alerts.merged_alerts(decoded)
-        merged.select("*", *alerts.rate_keys(merged)).write.mode("overwrite").parquet(
-            f"{out_dir}/landed/batch_id={batch_id}")
+        write_batch_output(merged.select("*", *alerts.rate_keys(merged)),
+                           f"{out_dir}/landed/batch_id={batch_id}")
         new = session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}")
         points = latest_before(session, f"{out_dir}/resume", batch_id, _KEY)
         if points is None:
@@ -104,10 +104,10 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
             resumes.append(alerts.rate_limit_resume(decisions))
         admission = admissions[0] if len(admissions) == 1 else \
             admissions[0].unionByName(admissions[1])
-        admission.write.mode("overwrite").parquet(f"{out_dir}/admission/batch_id={batch_id}")
+        write_batch_output(admission, f"{out_dir}/admission/batch_id={batch_id}")
         resume = resumes[0] if len(resumes) == 1 else resumes[0].unionByName(resumes[1])
-        resume.write.mode("overwrite").parquet(f"{out_dir}/resume/batch_id={batch_id}")
-        late.write.mode("overwrite").parquet(f"{out_dir}/recomputed/batch_id={batch_id}")
+        write_batch_output(resume, f"{out_dir}/resume/batch_id={batch_id}")
+        write_batch_output(late, f"{out_dir}/recomputed/batch_id={batch_id}")
 
         # Outbox: alerts admitted now that were not admitted before.
         written = session.read.parquet(f"{out_dir}/admission/batch_id={batch_id}").where(
@@ -116,8 +116,9 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
         if before is not None:
             before = before.where((F.col("batch_id") < batch_id) & F.col("admitted"))
             written = written.join(before.select(*_ID), _ID, "left_anti")
-        alerts.routing_outbox(written.withColumn("admitted", F.lit(True)), settings) \
-            .write.mode("overwrite").parquet(f"{out_dir}/outbox/batch_id={batch_id}")
+        write_batch_output(
+            alerts.routing_outbox(written.withColumn("admitted", F.lit(True)), settings),
+            f"{out_dir}/outbox/batch_id={batch_id}")
         if status is not None:
             status.unpersist()
         for df in cached:

@@ -2,8 +2,8 @@
 
 * Transaction alerts: decode, score and keep messages at or above the
   threshold; stateless. Each micro-batch writes its alerts and its rejects
-  into folders named by the batch id, overwriting them, so a batch replayed
-  after a failure rewrites the same output instead of adding to it.
+  into folders named by the batch id, once: a batch replayed after a failure
+  keeps the outputs its first attempt completed instead of adding to them.
 * Wallet updates: running per-wallet state with the batch operator (a
   two-level prefix sum, see ``operators.wallet_state``). A wallet whose new
   messages all follow its last processed one resumes from its stored state
@@ -29,7 +29,7 @@ from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import messages, wallet_state
 from walletscope.session import pin_utc
 from walletscope.sources.tables import read_parquet_or_none
-from walletscope.streaming.versions import current_rows, latest_before
+from walletscope.streaming.versions import current_rows, latest_before, write_batch_output
 
 MESSAGE_SCHEMA = "partition int, offset long, received_at timestamp, message string"
 
@@ -65,13 +65,13 @@ def start_transaction_alerts(spark: SparkSession, source_path: str, out_dir: str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decode_messages(batch).persist()
         try:
-            messages.rejected_messages(decoded).write.mode("overwrite").parquet(
-                f"{out_dir}/quarantine/batch_id={batch_id}")
+            write_batch_output(messages.rejected_messages(decoded),
+                               f"{out_dir}/quarantine/batch_id={batch_id}")
             scored = messages.with_flags_and_score(messages.accepted_messages(decoded), settings)
             alerts = messages.transaction_alerts(scored, settings, threshold).persist()
-            alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}")
+            write_batch_output(alerts, f"{out_dir}/alerts/batch_id={batch_id}")
             payload = messages.alert_json(alerts)
-            payload.write.mode("overwrite").parquet(f"{out_dir}/alert_messages/batch_id={batch_id}")
+            write_batch_output(payload, f"{out_dir}/alert_messages/batch_id={batch_id}")
             if publish is not None:
                 publish(payload, "tx-alerts")
             alerts.unpersist()
@@ -108,8 +108,8 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        messages.parse_transaction_messages(batch).write.mode("overwrite").parquet(
-            f"{out_dir}/landed/batch_id={batch_id}")
+        write_batch_output(messages.parse_transaction_messages(batch),
+                           f"{out_dir}/landed/batch_id={batch_id}")
         new = wallet_state.with_sender(
             session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}"))
         points = latest_before(session, f"{out_dir}/resume", batch_id, ["wallet_address"])
@@ -163,16 +163,16 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
             tagged = state.withColumn("mode", F.lit(mode))
             states = tagged if states is None else states.unionByName(tagged)
         states = states.persist()
-        wallet_state.wallet_updates(states, settings, threshold).join(
+        updates = wallet_state.wallet_updates(states, settings, threshold).join(
             states.select("wallet_address", "transaction_count", "mode"),
-            ["wallet_address", "transaction_count"]) \
-            .write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
-        wallet_state.resume_points(states).write.mode("overwrite").parquet(
-            f"{out_dir}/resume/batch_id={batch_id}")
-        late.withColumnRenamed("from_address", "wallet_address").write.mode("overwrite").parquet(
-            f"{out_dir}/recomputed/batch_id={batch_id}")
-        wallet_state.recipient_pairs(new).write.mode("overwrite").parquet(
-            f"{out_dir}/pairs/batch_id={batch_id}")
+            ["wallet_address", "transaction_count"])
+        write_batch_output(updates, f"{out_dir}/updates/batch_id={batch_id}")
+        write_batch_output(wallet_state.resume_points(states),
+                           f"{out_dir}/resume/batch_id={batch_id}")
+        write_batch_output(late.withColumnRenamed("from_address", "wallet_address"),
+                           f"{out_dir}/recomputed/batch_id={batch_id}")
+        write_batch_output(wallet_state.recipient_pairs(new),
+                           f"{out_dir}/pairs/batch_id={batch_id}")
         if publish is not None:
             publish(wallet_update_json(session.read.parquet(
                 f"{out_dir}/updates/batch_id={batch_id}")), "wallet-updates")

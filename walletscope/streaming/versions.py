@@ -1,9 +1,11 @@
 """Versioned per-key tables written by micro-batches.
 
 A streaming job writes what each micro-batch computed into a folder named by
-its batch id (``<table>/batch_id=<n>``), overwriting it when the batch is
-replayed. Later batches read only versions written before them, so a replay
-sees exactly what the first attempt saw.
+its batch id (``<table>/batch_id=<n>``). When a batch is replayed after a
+failure, outputs its first attempt completed are kept as they are (they are
+deterministic) and only missing ones are written, so nothing is deleted or
+written twice. Later batches read only versions written before them, so a
+replay sees exactly what the first attempt saw.
 """
 
 from __future__ import annotations
@@ -14,6 +16,20 @@ from pyspark.sql import functions as F
 from walletscope.sources.tables import read_parquet_or_none
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """True when a finished write left its success marker in ``path``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch_output(df: DataFrame, path: str) -> None:
+    """Write one micro-batch output folder once: skipped when an earlier
+    attempt of the same batch already completed it."""
+    if not _complete(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 def latest_before(spark: SparkSession, path: str, batch_id: int,
                   keys: list[str]) -> DataFrame | None:
     """Rows of the newest version per key among batches before ``batch_id``."""
