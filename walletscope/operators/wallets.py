@@ -103,15 +103,6 @@ def hourly_burst_counts(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFr
             .agg(F.count(F.lit(1)).alias("potential_sandwich_attacks")))
 
 
-def derive_features(stats: DataFrame, bursts: DataFrame) -> DataFrame:
-    """Add burst counts (0 when absent) and the derived ratios to statistics.
-
-    Senders come from ``stats``; a burst row without statistics is dropped.
-    """
-    merged = merge_by_sender([stats.withColumn("_has_stats", F.lit(True)), bursts])
-    return _with_ratios(merged.where(F.col("_has_stats")))
-
-
 def _with_ratios(df: DataFrame) -> DataFrame:
     n = F.col("transaction_count")
     bursts = F.coalesce("potential_sandwich_attacks", F.lit(0))

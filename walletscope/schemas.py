@@ -111,7 +111,3 @@ ALERT_MESSAGE = T.StructType([
     T.StructField("timestamp", T.StringType()),
     T.StructField("characteristics", CHARACTERISTICS),
 ])
-
-
-def ddl(schema: T.StructType) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
