@@ -66,10 +66,10 @@ def fee_eth(gas_used: Column, gas_price: Column) -> Column:
     return gas_used.cast("double") * gas_price.cast("double") / F.lit(1e18)
 
 
-def fee_eth_exact(gas_used: Column, gas_price: Column) -> Column:
-    """gas_used * gas_price / 1e18 as an exact decimal(38,18)."""
-    wei = gas_used.cast("decimal(20,0)") * gas_price.cast("decimal(20,0)")
-    return wei_to_eth_exact(wei.cast("string"))
+def fee_wei(gas_used: Column, gas_price: Column) -> Column:
+    """gas_used * gas_price in wei as an exact decimal(38,0) (no long overflow).
+    Sums of it stay exact; convert a sum to ETH once with ``wei_to_eth_exact``."""
+    return (gas_used.cast("decimal(20,0)") * gas_price.cast("decimal(20,0)")).cast("decimal(38,0)")
 
 
 def enrich_transactions(txs: DataFrame, scores: DataFrame, balances: DataFrame,
@@ -104,13 +104,14 @@ def enrich_transactions(txs: DataFrame, scores: DataFrame, balances: DataFrame,
 
 def daily_wallet_performance(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per sender and UTC day: volume, count, success share, exact gas spent
-    in ETH, and burst groups whose clock hour falls on that day."""
+    in ETH, and burst groups whose clock hour falls on that day. Gas is
+    summed in wei as an exact decimal and turned into ETH once per group."""
     day = F.to_date("block_timestamp")
     daily = txs.groupBy("from_address", day.alias("date_recorded")).agg(
         F.sum("value").alias("daily_volume"),
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("status") == 1).alias("_ok"),
-        F.sum(fee_eth_exact(F.col("gas_used"), F.col("gas_price"))).alias("_gas"))
+        F.sum(fee_wei(F.col("gas_used"), F.col("gas_price"))).alias("_gas_wei"))
     bursts = (txs.groupBy("from_address", F.date_trunc("hour", "block_timestamp").alias("_hour"),
                           "to_address")
               .agg(F.count(F.lit(1)).alias("_k"))
@@ -120,14 +121,14 @@ def daily_wallet_performance(txs: DataFrame, settings: Settings = DEFAULTS) -> D
     merged = (daily.withColumn("_has_day", F.lit(True))
               .unionByName(bursts, allowMissingColumns=True)
               .groupBy("from_address", "date_recorded")
-              .agg(*[F.max(c).alias(c) for c in ["_has_day", "daily_volume", "_n", "_ok", "_gas",
-                                                  "_bursts"]])
+              .agg(*[F.max(c).alias(c) for c in ["_has_day", "daily_volume", "_n", "_ok",
+                                                  "_gas_wei", "_bursts"]])
               .where(F.col("_has_day")))
     return merged.select(
         F.col("from_address").alias("wallet_address"), "date_recorded", "daily_volume",
         F.col("_n").cast("int").alias("daily_transactions"),
         (F.col("_ok") / F.col("_n")).alias("daily_success_rate"),
-        F.col("_gas").cast("decimal(38,18)").alias("daily_gas_spent"),
+        wei_to_eth_exact(F.col("_gas_wei").cast("string")).alias("daily_gas_spent"),
         F.coalesce("_bursts", F.lit(0)).cast("int").alias("daily_mev_opportunities"))
 
 
