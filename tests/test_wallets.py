@@ -176,12 +176,14 @@ def test_approx_gas_percentile_rank_error(spark):
         assert abs(rank - math.ceil(0.9 * n)) <= 0.001 * n + 1
 
 
-def test_global_row_number_on_many_partitions(spark):
+@pytest.mark.parametrize("partitions", [16, None])
+def test_global_row_number_on_many_partitions(spark, partitions):
     from walletscope.operators.ranking import global_row_number
     df = spark.range(0, 200_000).select(
         (F.col("id") % 997).cast("double").alias("score"),
         F.format_string("w%06d", "id").alias("addr"))
-    ranked = global_row_number(df, [F.col("score").desc(), F.col("addr")], "rank", partitions=16)
+    ranked = global_row_number(df, [F.col("score").desc(), F.col("addr")], "rank",
+                               partitions=partitions)
     stats = ranked.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()
     assert tuple(stats) == (1, 200_000, 200_000)
     top = ranked.where(F.col("rank") <= 3).orderBy("rank").collect()

@@ -19,11 +19,15 @@ from walletscope.session import materialize
 
 def global_row_number(df: DataFrame, order: list[Column], out: str = "rank",
                       partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1..N in the order of ``order`` (which must break all ties)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *order)
-                         .withColumn("_range", F.spark_partition_id()))
+    """Add ``out`` = 1..N in the order of ``order`` (which must break all ties).
+
+    Without ``partitions`` the range count follows the shuffle setting and
+    adaptive execution merges small neighbouring ranges, which keeps range
+    order, so a small input does not become thousands of empty ranges.
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else \
+        df.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     in_range = ranged.withColumn(
         "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
