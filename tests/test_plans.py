@@ -48,3 +48,17 @@ def test_block_summary_runs_without_python(spark):
     from walletscope.plans import ingest_jobs
     plan = _plan(ingest_jobs.block_summary(spark, folder("sf0.001")))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_time_range_scan_prunes_lake_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from walletscope.plans import ingest_jobs
+    from walletscope.sources import lake
+    path = str(tmp_path / "lake")
+    ingest_jobs.ingest_into_lake(spark, folder("sf0.001"), path)
+    scanned = lake.time_range_scan(spark.read.parquet(path), start=dt.datetime(2025, 3, 10),
+                                   end=dt.date(2025, 3, 12))
+    plan = _plan(scanned)
+    assert "PartitionFilters: [isnotnull(block_date" in plan
+    assert "block_date#" in plan and ">= 2025-03-10" in plan
