@@ -197,3 +197,27 @@ def test_batch_outputs_are_written_once(spark, tmp_path):
     write_batch_output(df, path)
     write_batch_output(df, path)  # a replayed batch keeps the completed output
     assert spark.read.parquet(path).count() == 5
+
+
+def test_topic_messages_keep_nulls_and_shape(spark):
+    import json as _json
+
+    from walletscope.streaming.transaction_stream import wallet_update_json
+    # A made-up message without a recipient or block number.
+    raw = _messages(spark, ['{"hash": "h1", "from_address": "0xa", "value": 11, '
+                            '"gas_price": 101000000000, "input_data": "0x"}'])
+    alerts = messages.transaction_alerts(messages.with_flags_and_score(
+        messages.parse_transaction_messages(raw)))
+    body = _json.loads(messages.alert_json(alerts).first().value)
+    assert body["to_address"] is None and body["block_number"] is None
+    assert body["smart_money_score"] == pytest.approx(0.8)
+    updates = spark.createDataFrame(
+        [("smart_money_wallet_update", "0xw", 0.9, 31, 1000.0, 1.0, "h9",
+          dt.datetime(2025, 1, 1, 0, 0, 0, 123456))],
+        "alert_type string, wallet_address string, smart_money_score double, "
+        "transaction_count long, total_volume double, success_rate double, "
+        "trigger_transaction string, alert_time timestamp")
+    msg = wallet_update_json(updates).first()
+    body = _json.loads(msg.value)
+    assert msg.key == "0xw" and body["alert_type"] == "smart_money_wallet_update"
+    assert body["timestamp"] == "2025-01-01T00:00:00.123456"
