@@ -31,7 +31,8 @@ from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import alerts
 from walletscope.session import pin_utc
 from walletscope.sources.tables import read_parquet_or_none
-from walletscope.streaming.versions import current_rows, latest_before, write_batch_output
+from walletscope.streaming.versions import (
+    current_rows, key_bucket, landed_history, latest_before, write_batch_output)
 
 ALERT_MESSAGE_SCHEMA = "topic string, partition int, offset long, received_at timestamp, message string"
 
@@ -65,9 +66,10 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
         write_batch_output(alerts.rejected_alerts(decoded),
                            f"{out_dir}/quarantine/batch_id={batch_id}")
         merged = alerts.merged_alerts(decoded)
-        write_batch_output(merged.select("*", *alerts.rate_keys(merged)),
-                           f"{out_dir}/landed/batch_id={batch_id}")
-        new = session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}")
+        keyed = merged.select("*", *alerts.rate_keys(merged))
+        write_batch_output(keyed.withColumn("_bucket", key_bucket(*_KEY)),
+                           f"{out_dir}/landed/batch_id={batch_id}", ["_bucket"])
+        new = session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}").drop("_bucket")
         points = latest_before(session, f"{out_dir}/resume", batch_id, _KEY)
         if points is None:
             # Nothing decided before: every key starts from scratch.
@@ -95,9 +97,7 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
             admissions.append(_decided(fresh, decisions, "delta"))
             resumes.append(alerts.rate_limit_resume(decisions, base))
         if n_late:
-            history = (session.read.parquet(f"{out_dir}/landed")
-                       .where(F.col("batch_id") <= batch_id)
-                       .join(late, _KEY, "left_semi").drop("batch_id"))
+            history = landed_history(session, f"{out_dir}/landed", batch_id, late, _KEY)
             decisions = alerts.rate_limit_decisions(history.drop(*_KEY), settings).persist()
             cached.append(decisions)
             admissions.append(_decided(history, decisions, "full"))

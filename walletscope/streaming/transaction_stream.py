@@ -29,7 +29,8 @@ from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import messages, wallet_state
 from walletscope.session import pin_utc
 from walletscope.sources.tables import read_parquet_or_none
-from walletscope.streaming.versions import current_rows, latest_before, write_batch_output
+from walletscope.streaming.versions import (
+    current_rows, key_bucket, landed_history, latest_before, write_batch_output)
 
 MESSAGE_SCHEMA = "partition int, offset long, received_at timestamp, message string"
 
@@ -108,10 +109,11 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_batch_output(messages.parse_transaction_messages(batch),
-                           f"{out_dir}/landed/batch_id={batch_id}")
+        parsed = messages.parse_transaction_messages(batch)
+        write_batch_output(parsed.withColumn("_bucket", key_bucket("from_address")),
+                           f"{out_dir}/landed/batch_id={batch_id}", ["_bucket"])
         new = wallet_state.with_sender(
-            session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}"))
+            session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}").drop("_bucket"))
         points = latest_before(session, f"{out_dir}/resume", batch_id, ["wallet_address"])
         if points is None:
             # Nothing processed before: every wallet starts from scratch.
@@ -147,9 +149,8 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
             parts.append((wallet_state.running_wallet_state(
                 fresh, settings, base=base, known_pairs=known, keep_totals=True), "delta"))
         if n_late:
-            history = (session.read.parquet(f"{out_dir}/landed")
-                       .where(F.col("batch_id") <= batch_id)
-                       .join(late, "from_address", "left_semi").drop("batch_id"))
+            history = landed_history(session, f"{out_dir}/landed", batch_id, late,
+                                     ["from_address"])
             parts.append((wallet_state.running_wallet_state(history, settings, keep_totals=True),
                           "full"))
         if not parts:

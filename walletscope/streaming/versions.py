@@ -23,11 +23,34 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def write_batch_output(df: DataFrame, path: str) -> None:
+LANDED_BUCKETS = 64
+
+
+def key_bucket(*keys: str):
+    """Bucket of a key (0..LANDED_BUCKETS-1). Landed history is partitioned
+    by it, so re-reading the history of a few keys reads only their buckets."""
+    return F.pmod(F.xxhash64(*keys), F.lit(LANDED_BUCKETS)).cast("int").alias("_bucket")
+
+
+def landed_history(spark: SparkSession, path: str, batch_id: int, keys: DataFrame,
+                   key_columns: list[str]) -> DataFrame:
+    """Rows landed by batches up to ``batch_id`` for the given keys. Only the
+    partitions of the keys' buckets are read: the bucket list (at most
+    LANDED_BUCKETS values) becomes a partition filter on the scan."""
+    buckets = [r[0] for r in keys.select(key_bucket(*key_columns)).distinct().collect()]
+    landed = spark.read.parquet(path).where(
+        (F.col("batch_id") <= batch_id) & F.col("_bucket").isin(buckets))
+    return landed.join(keys, key_columns, "left_semi").drop("batch_id", "_bucket")
+
+
+def write_batch_output(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch output folder once: skipped when an earlier
     attempt of the same batch already completed it."""
     if not _complete(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+        writer = df.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
 
 
 def latest_before(spark: SparkSession, path: str, batch_id: int,
