@@ -6,9 +6,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscope.llm import decontamination, mixing, repeated_passages, simhash
+from walletscope.llm import (
+    decontamination, mixing, pseudonyms, quality_rules, quality_votes, repeated_passages, simhash,
+    toxicity)
 from walletscope.sources.tables import read_table
 
+# The session setting that holds the secret key of the pseudonyms, and the key
+# for data that needs none, such as invented test tables.
+KEY_SETTING = "spark.walletscope.pseudonymKey"
+OPEN_KEY = "not secret"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get(KEY_SETTING, OPEN_KEY)
+
+
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The text statistics of each document and whether the learned rules keep it."""
+    judged = quality_rules.judged(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "rule")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each toxicity category for each document, and the verdict."""
+    return toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items each document contains, and how many of its words."""
@@ -18,6 +41,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with pseudonyms for personal data."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    new = pseudonyms.pseudonymised(F.col("text"), pseudonym_key(spark))
+    return documents.select("doc_id", new.alias("new")).select("doc_id", "new.text", "new.n_replaced")
+
+
+def quality_votes_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document by its nearest labelled neighbours."""
+    return quality_votes.quality_scores(read_table(spark, folder, "documents"),
+                                        read_table(spark, folder, "labels"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of each document and the group it belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
