@@ -79,13 +79,13 @@ def test_routing_and_renderings(spark):
     chats = alerts.chat_payload(admission).collect()
     assert len(chats) == sum(s != "LOW" for s in admitted.values())
     for c in chats:
-        attachment = json.loads(c.payload)["attachments"][0]
-        assert attachment["color"] == alerts.SEVERITY_COLOURS[c.severity]
-        assert len(attachment["fields"]) == 5
+        card = json.loads(c.payload)
+        assert card["colour"] == alerts.SEVERITY_COLOURS[c.severity]
+        assert card["title"] and len(card["facts"]) == 5 and all(f["value"] for f in card["facts"])
     mails = alerts.email_text(admission).collect()
     assert len(mails) == sum(s in ("CRITICAL", "HIGH") for s in admitted.values())
-    assert all(m.subject.startswith(f"[{m.severity}] Smart Money Alert - ") for m in mails)
-    assert all("View on explorer: https://" in m.body for m in mails)
+    assert all(m.subject.endswith(f" ({m.severity.lower()})") for m in mails)
+    assert all("Details: https://" in m.body for m in mails)
 
 
 def test_consumer_stream_equals_batch_across_restarts(spark, tmp_path):

@@ -119,3 +119,20 @@ def test_stream_ingest_respects_start_after(spark, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     from walletscope.streaming.block_ingest import high_water_mark
     assert high_water_mark(spark, lake + "_progress") == numbers[-1]
+
+
+def test_wallets_are_scored_from_an_ingested_lake(spark, tmp_path):
+    from walletscope.operators.dedup import distinct_transactions
+    from walletscope.operators.wallets import wallet_scores
+    from walletscope.plans import ingest_jobs
+    from walletscope.sources.lake import load_transactions_or_empty
+    lake_path = str(tmp_path / "lake")
+    for _ in range(2):  # the second run adds nothing
+        ingest_jobs.ingest_into_lake(spark, folder("sf0.001"), lake_path)
+    lake = load_transactions_or_empty(spark, lake_path)
+    landed = ingest_jobs.ingest_landed_blocks(spark, folder("sf0.001"))
+    assert lake.count() == landed.count() > 0
+    assert wallet_scores(distinct_transactions(lake)).count() == landed.select("from_address").distinct().count()
+    first_day = landed.selectExpr("min(to_date(block_timestamp))").first()[0]
+    plan = load_transactions_or_empty(spark, lake_path, end=first_day)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(block_date" in plan

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, folder
-from walletscope.config import Settings
 from walletscope.learning import training
 from walletscope.plans import learning_jobs
 
@@ -79,9 +78,23 @@ def test_classification_report_by_hand(spark):
 
 def test_single_class_training_refuses_to_fit(spark):
     scan = learning_jobs.training_scan(spark, folder("sf0.01"))
-    if training.label_balance(training.rule_labels(scan)).first().positives == 0:
-        with pytest.raises(training.SingleClassError):
-            training.train(scan)
+    negative = training.rule_labels(scan).where("is_smart_money = 0").select("from_address")
+    scan = scan.join(negative, "from_address")
+    balance = training.label_balance(training.rule_labels(scan)).first()
+    assert balance.wallets > 10 and balance.positives == 0
+    with pytest.raises(training.SingleClassError):
+        training.train(scan)
+
+
+def test_clusters_are_numbered_by_their_centres(spark):
+    """The same wallets in other partitions, so k-means starts elsewhere, keep their numbers."""
+    from walletscope.learning.clustering import wallet_clustering
+    rows = [(f"w{i}", [float(i % 5), *(100.0 * (i % 5 == k) for k in range(5))]) for i in range(100)]
+    table = spark.createDataFrame(rows, "from_address string, features array<double>")
+    for parts in (1, 7):
+        got = {r.from_address: r.cluster for r in wallet_clustering(table.repartition(parts)).collect()}
+        assert len(set(got.values())) == 5
+        assert all(got[f"w{i}"] == 4 - i % 5 for i in range(100))
 
 
 @pytest.fixture(scope="module")
@@ -126,10 +139,6 @@ def test_standardized_training_rows(spark, trained):
     assert all(abs(s - 1.0) < 1e-9 or s == 0.0 for s in stds)
 
 
-def test_settings_are_hashable_for_sharing_runs():
-    assert hash(Settings()) == hash(Settings())
-
-
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_engineered_features_match_sql(spark, data):
     got = learning_jobs.engineered_features(spark, folder(data))

@@ -221,3 +221,26 @@ def test_topic_messages_keep_nulls_and_shape(spark):
     body = _json.loads(msg.value)
     assert msg.key == "0xw" and body["alert_type"] == "smart_money_wallet_update"
     assert body["timestamp"] == "2025-01-01T00:00:00.123456"
+
+
+# Corrupted and extreme messages, made up for the test.
+BAD_TEXTS = ['{"value": 1} garbage', '{"value":1}{"value":2}', "{'value': 11}", '{"value": "NaN"}', '{"value": NaN}',
+             '{"value":1}]', '{"value":1}]} x', '{"value":1}} x', '{"value":1},{"value":2}', '{"gas_price": 1e30}', "[1]",
+             '{"value": null}', None]
+
+
+def test_bad_messages_are_quarantined_and_large_amounts_survive(spark):
+    from walletscope.operators import alerts, flagged, wallet_state
+    good = ['{"from_address": "0xa", "value": 5e21, "hash": "h1", "gas_price": 200000000000, "token_transfers": [{}]}',
+            ' {"from_address": "0xa", "value": 2.5, "hash": "h2"} ']
+    rows = [(0, i, t) for i, t in enumerate(BAD_TEXTS + good)]
+    decoded = messages.decode_messages(spark.createDataFrame(rows, "partition int, offset long, message string"))
+    assert {r.offset for r in messages.rejected_messages(decoded).collect()} == set(range(len(BAD_TEXTS)))
+    parsed = messages.accepted_messages(decoded)
+    state = wallet_state.final_wallet_state(parsed).collect()
+    assert [(r.wallet_address, r.transaction_count, r.total_volume) for r in state] == [("0xa", 2, 5e21)]
+    alerted = messages.transaction_alerts(messages.with_flags_and_score(parsed))
+    assert [r.alert_severity for r in flagged.publish_flagged_transactions(alerted).collect()] == ["CRITICAL"]
+    texts = spark.createDataFrame([("t", 0, i, t) for i, t in enumerate(BAD_TEXTS[:3] + good)],
+                                  "topic string, partition int, offset long, message string")
+    assert alerts.rejected_alerts(alerts.decode_alerts(texts)).count() == 3

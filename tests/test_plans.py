@@ -79,3 +79,11 @@ def test_landed_history_reads_only_the_keys_buckets(spark, tmp_path):
     assert history.count() == rows.where(F.col("from_address").isin("w7", "w42")).count()
     filters = re.findall(r"PartitionFilters: \[[^\]]*\]", _plan(history))
     assert filters and "_bucket" in filters[0] and " IN (" in filters[0]
+
+
+def test_calldata_is_never_shuffled(spark):
+    from walletscope.plans import transaction_jobs
+    for job in (transaction_jobs.smart_money_candidates, transaction_jobs.watchlist_match):
+        plan = job(spark, folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+        assert exchanges and not any("input_data" in line for line in exchanges)

@@ -124,8 +124,8 @@ def test_whole_lake_matches_sql(spark, job):
     assert_same_rows(job(spark, folder("odd")), duck(folder("odd")), WHOLE_LAKE_SQL)
 
 
-@pytest.mark.parametrize("limit", [1, 3, 1 << 16])
-def test_exact_percentile_small_and_radix_paths_agree(spark, limit):
+@pytest.mark.parametrize("accuracy", [20, 100, 2000])
+def test_exact_percentile_of_any_bracket_width(spark, accuracy):
     import random
 
     from walletscope.operators.percentiles import exact_percentile
@@ -137,7 +137,7 @@ def test_exact_percentile_small_and_radix_paths_agree(spark, limit):
     rows += [("edge", v) for v in [0, -5, (1 << 63) - 1, -(1 << 63), 42]]
     rows += [("one", 17), ("nulls", None), ("nulls", 3)]
     df = spark.createDataFrame(rows, "k string, v long")
-    got = {r.k: r.p for r in exact_percentile(df, "k", "v", 9, 10, "p", limit).collect()}
+    got = {r.k: r.p for r in exact_percentile(df, "k", "v", 9, 10, "p", accuracy).collect()}
     for key in {r[0] for r in rows}:
         vals = sorted(v for k, v in rows if k == key and v is not None)
         need = -(-len(vals) * 9 // 10)

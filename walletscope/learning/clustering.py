@@ -43,10 +43,23 @@ def cluster_features(features: DataFrame, columns: list[str] = CLUSTER_FEATURES)
 
 
 def fit_kmeans(scaled: DataFrame, settings: Settings = DEFAULTS, max_iter: int = 300):
+    """A converged model and its input; a run that hits ``max_iter`` is repeated
+    with ten times as many iterations, and fails if those don't suffice."""
     data = scaled.select("from_address", array_to_vector("features").alias("v"))
-    model = KMeans(k=settings.cluster_count, seed=settings.cluster_seed, featuresCol="v",
-                   predictionCol="cluster", maxIter=max_iter, tol=0.0).fit(data)
-    return model, data
+    for limit in (max_iter, 10 * max_iter):
+        model = KMeans(k=settings.cluster_count, seed=settings.cluster_seed, featuresCol="v",
+                       predictionCol="cluster", maxIter=limit, tol=0.0).fit(data)
+        if model.summary.numIter < limit:
+            return model, data
+    raise RuntimeError(f"k-means did not converge within {10 * max_iter} iterations")
+
+
+def numbered_by_centre(model) -> Column:
+    """Cluster numbers by descending centre, the total volume first: k-means
+    numbers its clusters by chance, and their categories hang on the number."""
+    centres = [tuple(c) for c in model.clusterCenters()]
+    order = sorted(range(len(centres)), key=lambda i: centres[i], reverse=True)
+    return F.array(*(F.lit(order.index(i)) for i in range(len(centres))))[F.col("cluster")]
 
 
 def wallet_clustering(scaled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +68,7 @@ def wallet_clustering(scaled: DataFrame, settings: Settings = DEFAULTS) -> DataF
     if scaled.isEmpty():
         return scaled.select("from_address", F.lit(None).cast("int").alias("cluster"))
     model, data = fit_kmeans(scaled, settings)
-    return model.transform(data).select("from_address", F.col("cluster").cast("int"))
+    return model.transform(data).select("from_address", numbered_by_centre(model).cast("int").alias("cluster"))
 
 
 def category_of(cluster: Column) -> Column:

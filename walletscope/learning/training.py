@@ -318,9 +318,11 @@ def training_classes(rows: DataFrame) -> set[int]:
 
 
 def train(scan: DataFrame, settings: Settings = DEFAULTS, parallelism: int = 6,
-          require_both_classes: bool = True) -> TrainingResult:
-    """Label, engineer, split, select, fit the three models with five-fold
-    cross-validation, and choose the best by mean CV AUC.
+          require_both_classes: bool = True, names: list[str] = MODEL_NAMES,
+          folds: bool = True) -> TrainingResult:
+    """Label, engineer, split, select, fit the models ``names`` with five-fold
+    cross-validation, and choose the best by mean CV AUC. Without ``folds``
+    the models are only fitted, and none is compared.
 
     With ``require_both_classes`` (the training job), training rows of a
     single class raise ``SingleClassError`` before anything is fitted.
@@ -346,8 +348,8 @@ def train(scan: DataFrame, settings: Settings = DEFAULTS, parallelism: int = 6,
 
     train_f = featurized.where(F.col("split") == "train")
     test_f = featurized.where(F.col("split") == "test")
-    tasks = [(name, None) for name in MODEL_NAMES] + \
-        [(name, k) for name in MODEL_NAMES for k in range(settings.cv_folds)]
+    tasks = [(name, None) for name in names] + \
+        [(name, k) for name in names for k in range(settings.cv_folds if folds else 0)]
 
     def run(task):
         name, k = task
@@ -364,7 +366,7 @@ def train(scan: DataFrame, settings: Settings = DEFAULTS, parallelism: int = 6,
     # their small stages share the cluster instead of queueing.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, tasks))
-    fitted, holdout, cv = {}, {}, {name: [] for name in MODEL_NAMES}
+    fitted, holdout, cv = {}, {}, {name: [] for name in names}
     for (name, k), model, score in results:
         if k is None:
             fitted[name] = PipelineModel(stages=[featurizer(p90)] + model.stages)
@@ -373,9 +375,9 @@ def train(scan: DataFrame, settings: Settings = DEFAULTS, parallelism: int = 6,
             cv[name].append(score)
     result = TrainingResult(selected, p90, fitted, holdout, cv, "", rows, f_scores,
                             asdict(settings), dt.datetime.now(dt.timezone.utc).isoformat())
-    best = max(MODEL_NAMES, key=lambda n: (result.cv_mean(n) if result.cv_mean(n) is not None
-                                           else float("-inf"), -MODEL_NAMES.index(n)))
-    result.chosen = best
+    if folds:
+        result.chosen = max(names, key=lambda n: (result.cv_mean(n) if result.cv_mean(n) is not None
+                                                  else float("-inf"), -names.index(n)))
     return result
 
 
@@ -400,7 +402,8 @@ def holdout_table(result: TrainingResult) -> DataFrame:
 def cv_table(result: TrainingResult) -> DataFrame:
     spark = result.rows.sparkSession
     return spark.createDataFrame(
-        [(n, result.cv_mean(n), result.cv_std(n), len(result.cv[n])) for n in MODEL_NAMES],
+        [(n, result.cv_mean(n), result.cv_std(n), sum(v is not None for v in result.cv[n]))
+         for n in MODEL_NAMES],
         "model string, cv_mean double, cv_std double, folds int")
 
 

@@ -20,7 +20,8 @@ FLAGGED_COLUMNS = ["transaction_hash", "from_address", "to_address", "block_numb
 
 
 def publish_flagged_transactions(alerts: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """One row per alerted hash (null hashes excluded)."""
+    """One row per alerted hash (null hashes excluded). An amount beyond the
+    table's 18 whole digits has no value there; its severity is still right."""
     first = (alerts.where(F.col("transaction_hash").isNotNull())
              .groupBy("transaction_hash")
              .agg(F.min(F.struct("partition", "offset", "from_address", "to_address",
@@ -29,7 +30,7 @@ def publish_flagged_transactions(alerts: DataFrame, processed_at: Column | None
     stamp = F.current_timestamp() if processed_at is None else processed_at
     return first.select(
         "transaction_hash", "a.from_address", "a.to_address", "a.block_number", "a.gas_price",
-        F.col("a.value").cast("decimal(36,18)").alias("value"),
+        F.col("a.value").try_cast("decimal(36,18)").alias("value"),
         F.col("a.smart_money_score").cast("decimal(5,4)").alias("smart_money_score"),
         transaction_severity(F.col("a.value"), F.col("a.smart_money_score")).alias("alert_severity"),
         "a.characteristics",
@@ -38,7 +39,7 @@ def publish_flagged_transactions(alerts: DataFrame, processed_at: Column | None
 
 
 def daily_smart_money_stats(flagged: DataFrame, approximate: bool = False,
-                            rsd: float = 0.02) -> DataFrame:
+                            rsd: float = 0.01) -> DataFrame:
     """Per UTC day of block_timestamp (a null day included), newest first:
     transactions, distinct senders (exact, or a HyperLogLog++ estimate kept
     within [0, transactions]), volume, mean score, critical and high alerts."""

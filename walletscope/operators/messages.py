@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.functions.scores import transaction_flags, transaction_score
+from walletscope.functions.strict_json import STRICT, object_keys
 from walletscope.schemas import TOKEN_TRANSFERS, TRANSACTION_MESSAGE
 
 PARSED_COLUMNS = ["partition", "offset", "hash", "block_number", "block_timestamp", "from_address",
@@ -39,8 +40,8 @@ def iso_to_timestamp(text: Column) -> Column:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode ``message`` text; adds ``_keys`` (null unless a JSON object),
     ``_body`` (typed fields) and ``reject_reason`` (null when accepted)."""
-    keys = F.json_object_keys("message")
-    amounts = F.from_json("message", _AMOUNTS)
+    keys = object_keys(F.col("message"))
+    amounts = F.from_json("message", _AMOUNTS, STRICT)
 
     def bad(name: str) -> Column:
         return F.array_contains(keys, name) & amounts[name].isNull()
@@ -48,7 +49,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("message").isNull(), F.lit("null message"))
               .when(keys.isNull(), F.lit("not a JSON object"))
               .when(bad("value"), F.lit("value is null or not a number"))
-              .when(bad("gas_price"), F.lit("gas_price is null or not a number")))
+              .when(bad("gas_price"), F.lit("gas_price is null or not a number"))
+              .when(amounts["gas_price"].isNotNull() & amounts["gas_price"].try_cast("long").isNull(),
+                    F.lit("gas_price is out of range")))
     return messages.select(
         "*", keys.alias("_keys"), amounts.alias("_amounts"),
         F.from_json("message", TRANSACTION_MESSAGE).alias("_body"), reason.alias("reject_reason"))
@@ -65,7 +68,7 @@ def accepted_messages(decoded: DataFrame) -> DataFrame:
     """Typed rows of accepted messages with defaults for absent keys:
     value, gas_price and gas_used 0, input_data '0x', token_transfers [],
     everything else null. Explicit nulls stay null."""
-    gas_price = F.coalesce(F.col("_body.gas_price"), F.col("_amounts.gas_price").cast("long"))
+    gas_price = F.coalesce(F.col("_body.gas_price"), F.col("_amounts.gas_price").try_cast("long"))
     return decoded.where(F.col("reject_reason").isNull()).select(
         F.col("partition").cast("int").alias("partition"), "offset",
         _field("hash").alias("hash"),

@@ -5,94 +5,42 @@ The exact form returns, per key, the smallest value ``v`` such that at least
 definition). It is computed in integer arithmetic, so a boundary such as
 9 of 10 rows is never lost to floating-point rounding.
 
-Plan: rows are first counted per (key, value) -- a partial aggregate whose
-shuffle key includes the value, so a hot key spreads over many tasks. Then:
-
-* keys with at most ``window_limit`` distinct values rank them with one
-  running window per key (a bounded partition);
-* keys with more distinct values -- a wallet with a near-unique gas price
-  per transaction, say -- use a radix select: four rounds, each building a
-  histogram of the next 16 bits of the candidate values (at most 65,536
-  rows per key), picking the digit that holds the target rank and keeping
-  only the values under that digit. No round ever gathers a key's values in
-  one task; each is a partial aggregate plus a bounded window.
-
-Nulls are counted with weight 0 rather than filtered before the first
-aggregate, so the input subtree stays identical to the other aggregates'
-and its scan and shuffle can be shared.
+A sketch first brackets the wanted value: its rank error is known, so two
+percentiles a little below and above always enclose it. Then only the values
+inside the bracket are ordered. All smaller ones are one row with their count,
+and larger ones aren't needed. So a key with a billion distinct values orders a
+few thousandths of them, and every key takes the same path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WINDOW_LIMIT = 1 << 16
-_DIGIT_BITS = 16
-_MASK = (1 << _DIGIT_BITS) - 1
-
-
-def _sign() -> Column:
-    """The sign bit; XOR with it maps signed longs to unsigned order."""
-    return F.lit(-(1 << 63)).cast("long")
-
-
-def _rank_target(n: str, num: int, den: int) -> Column:
-    """ceil(n * num / den) in integer arithmetic."""
-    return F.expr(f"({n} * {num} + {den - 1}) div {den}").cast("long")
+# The sketch's rank error is a group's rows divided by this.
+SKETCH_ACCURACY = 2000
 
 
 def exact_percentile(df: DataFrame, key: str, value: str, num: int, den: int, out: str,
-                     window_limit: int = WINDOW_LIMIT, row_bound: int | None = None) -> DataFrame:
+                     accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """One row per key: ``key``, ``out`` = smallest v with count(value <= v)*den >= n*num.
 
     Null values are ignored; a key whose values are all null gets a null.
-    ``row_bound``, an upper bound on the input's rows when known (e.g. from
-    Parquet footers), leaves out the many-values branch when no key can
-    reach ``window_limit`` distinct values.
     """
-    weight = F.when(F.col(value).isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    counts = df.groupBy(key, value).agg(F.sum(weight).cast("long").alias("_cnt"))
-    per_key = counts.groupBy(key).agg(F.sum("_cnt").alias("_n"),
-                                      F.count(F.lit(1)).alias("_d"))
-
-    # Keys with few distinct values: one running window per key.
-    small_keys = per_key.where(F.col("_d") <= window_limit).select(key, "_n")
-    small = counts.join(small_keys, key)
-    running = Window.partitionBy(key).orderBy(value).rowsBetween(
+    margin = 2 / accuracy
+    bounds = [max(0.0, num / den - margin), min(1.0, num / den + margin)]
+    bracket = df.groupBy(key).agg(F.percentile_approx(value, bounds, accuracy).alias("_bracket"),
+                                  F.count(value).alias("_n"))
+    low, high = F.col("_bracket")[0], F.col("_bracket")[1]
+    counts = (df.select(key, value).join(bracket, key)
+              .where(F.coalesce(F.col(value) <= high, F.lit(True)))
+              .groupBy(key, "_n", F.when(F.col(value) >= low, F.col(value)).alias("_v"))
+              .agg(F.count(value).alias("_cnt")))
+    running = Window.partitionBy(key).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = small.select(key, value, "_n", F.sum("_cnt").over(running).alias("_cum"))
-    hit = F.col(value).isNotNull() & (F.col("_cum") * F.lit(den) >= F.col("_n") * F.lit(num))
-    small_result = ranked.groupBy(key).agg(F.min(F.when(hit, F.col(value))).alias(out))
-    if row_bound is not None and row_bound <= window_limit:
-        return small_result
-
-    # Keys with many distinct values: radix select on 16-bit digits.
-    state = per_key.where(F.col("_d") > window_limit).select(
-        key, F.lit(0).cast("long").alias("_prefix"), _rank_target("_n", num, den)
-        .alias("_need"))
-    unsigned = F.col(value).cast("long").bitwiseXOR(_sign())
-    for shift in (48, 32, 16, 0):
-        cand = counts.join(state, key)
-        if shift != 48:
-            cand = cand.where(F.shiftrightunsigned(unsigned, shift + _DIGIT_BITS)
-                              == F.col("_prefix"))
-        digit = F.shiftrightunsigned(unsigned, shift).bitwiseAND(F.lit(_MASK))
-        hist = cand.groupBy(key, digit.alias("_digit")).agg(
-            F.sum("_cnt").alias("_c"), F.max("_need").alias("_need"),
-            F.max("_prefix").alias("_prefix"))
-        by_digit = Window.partitionBy(key).orderBy("_digit").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        cum = hist.withColumn("_cum", F.sum("_c").over(by_digit))
-        pick = cum.where(F.col("_digit").isNotNull() & (F.col("_cum") >= F.col("_need"))) \
-            .groupBy(key).agg(F.min_by(F.struct("_digit", (F.col("_cum") - F.col("_c"))
-                                                .alias("_before"), "_need", "_prefix"),
-                                       F.col("_digit")).alias("p"))
-        state = pick.select(
-            key, F.shiftleft(F.col("p._prefix"), _DIGIT_BITS).bitwiseOR(F.col("p._digit"))
-            .alias("_prefix"), (F.col("p._need") - F.col("p._before")).alias("_need"))
-    large_result = state.select(key, F.col("_prefix").bitwiseXOR(_sign()).alias(out))
-    return small_result.unionByName(large_result)
+    ranked = counts.withColumn("_cum", F.sum("_cnt").over(running))
+    hit = F.col("_v").isNotNull() & (F.col("_cum") * F.lit(den) >= F.col("_n") * F.lit(num))
+    return ranked.groupBy(key).agg(F.min(F.when(hit, F.col("_v"))).alias(out))
 
 
 def approx_percentile(df: DataFrame, key: str, value: str, fraction: float, out: str,

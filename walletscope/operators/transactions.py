@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.functions.hexcodec import wei_to_eth_exact
-from walletscope.operators.joins import broadcast_if_small
 from walletscope.operators.watchlist import normalized_watchlist
 
 CANDIDATE_FLAGS = ["is_large", "is_high_gas", "is_contract_call", "has_token_transfers"]
@@ -48,16 +47,15 @@ def smart_money_candidates(txs: DataFrame, settings: Settings = DEFAULTS) -> Dat
 def watchlist_match(txs: DataFrame, watch: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Transactions whose sender is watched or that are candidates, each once.
 
-    The watch list is configuration of bounded size; it is broadcast after a
-    row-count check, so the lake side is never shuffled for this join.
+    No join hint: Spark broadcasts the watch list while it is below the
+    session's broadcast threshold, and shuffles both sides beyond it.
     """
-    watched = broadcast_if_small(
-        normalized_watchlist(watch).select(F.col("address").alias("_watched"))
-        .withColumn("is_watched", F.lit(True)))
-    joined = txs.join(watched, F.lower(txs["from_address"]) == watched["_watched"], "left")
+    watched = (normalized_watchlist(watch).select(F.col("address").alias("_watched"))
+               .withColumn("is_watched", F.lit(True)))
+    rated = txs.select("hash", "from_address", is_candidate(settings).alias("is_candidate"))
+    joined = rated.join(watched, F.lower("from_address") == F.col("_watched"), "left")
     return (joined.select("hash", "from_address",
-                          F.coalesce("is_watched", F.lit(False)).alias("is_watched"),
-                          is_candidate(settings).alias("is_candidate"))
+                          F.coalesce("is_watched", F.lit(False)).alias("is_watched"), "is_candidate")
             .where(F.col("is_watched") | F.col("is_candidate")))
 
 

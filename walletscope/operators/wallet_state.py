@@ -43,7 +43,11 @@ UPDATE_COLUMNS = ["alert_type", "wallet_address", "smart_money_score", "transact
 
 WALLET_UPDATE = "smart_money_wallet_update"
 
-_SUMS = ["_n", "_vol", "_ok", "_gas", "_new", "_high", "_large"]
+# Amounts below this many ETH, several times all that exists, are summed exactly;
+# larger ones, such as amounts sent in wei, are summed apart as doubles.
+EXACT_BELOW = 1e9
+
+_SUMS = ["_n", "_vol", "_huge", "_ok", "_gas", "_new", "_high", "_large"]
 
 
 def with_sender(parsed: DataFrame) -> DataFrame:
@@ -75,7 +79,9 @@ def _deltas(parsed: DataFrame, settings: Settings,
     return marked.select(
         F.col("from_address").alias("wallet_address"), *ORDER, "hash", "block_timestamp",
         F.lit(1).alias("_n"),
-        F.col("value").cast("decimal(38,18)").alias("_vol"),
+        F.when(F.abs("value") < EXACT_BELOW, F.col("value")).otherwise(F.when(F.col("value").isNotNull(), 0.0))
+        .cast("decimal(38,18)").alias("_vol"),
+        F.when(F.abs("value") >= EXACT_BELOW, F.col("value")).otherwise(0.0).alias("_huge"),
         F.when(F.col("status") == 1, 1).otherwise(0).alias("_ok"),
         F.coalesce("gas_used", F.lit(0)).cast("long").alias("_gas"),
         F.coalesce("_new", F.lit(0)).alias("_new"),
@@ -98,7 +104,7 @@ def _finish(df: DataFrame, totals: dict[str, F.Column]) -> DataFrame:
     out = df.select(
         "*", *[totals[c].alias(f"t{c}") for c in _SUMS],
         totals["_n"].cast("long").alias("transaction_count"),
-        totals["_vol"].cast("double").alias("total_volume"),
+        (totals["_vol"].cast("double") + totals["_huge"]).alias("total_volume"),
         totals["_ok"].cast("long").alias("successful_transactions"),
         totals["_gas"].cast("long").alias("total_gas_used"),
         totals["_new"].cast("long").alias("unique_recipients"),

@@ -21,7 +21,7 @@ from walletscope.config import DEFAULTS, Settings
 from walletscope.learning.clustering import categorize_wallets
 from walletscope.operators import serving, wallets
 from walletscope.operators.dedup import distinct_transactions
-from walletscope.session import materialize, run_dir
+from walletscope.session import materialize, table_dir
 from walletscope.sources import lake, tables
 
 RANKED_COLUMNS = ["from_address", "smart_money_category", "smart_money_score", "total_volume",
@@ -39,25 +39,22 @@ class ScoringRun:
     ranked_path: str | None
 
 
-def score_window(txs: DataFrame, settings: Settings = DEFAULTS,
-                 row_bound: int | None = None) -> DataFrame:
+def score_window(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Scored wallet features (all feature and score columns) of a window,
     with cluster categories. The features are checkpointed once: k-means
     iterates over them and every later step reads them."""
     features = materialize(wallets.score_wallets(wallets.wallet_features(
-        distinct_transactions(txs), settings, row_bound), settings))
+        distinct_transactions(txs), settings), settings))
     categories = categorize_wallets(features, settings)
     return features.join(categories.select("from_address", "smart_money_category"),
                          "from_address", "left")
 
 
 def run_batch_scoring(txs: DataFrame, as_of: dt.datetime, output_dir: str | None,
-                      settings: Settings = DEFAULTS, start=None, end=None,
-                      row_bound: int | None = None) -> ScoringRun:
+                      settings: Settings = DEFAULTS, start=None, end=None) -> ScoringRun:
     """Score the window [start, end] (defaults: the ``lookback_days`` days
     before ``as_of``'s date) and publish the features and ranked tables
-    under ``output_dir``. An empty window stops early and writes nothing.
-    ``row_bound`` is an optional upper bound on the lake's rows."""
+    under ``output_dir``. An empty window stops early and writes nothing."""
     default_start, default_end = lake.default_window(as_of, settings.lookback_days)
     window = lake.time_range_scan(txs, start if start is not None else default_start,
                                   end if end is not None else default_end)
@@ -73,7 +70,7 @@ def run_batch_scoring(txs: DataFrame, as_of: dt.datetime, output_dir: str | None
             spark.createDataFrame([], "smart_money_score double, total_volume double, "
                                       "success_rate double, transaction_count bigint"), settings),
             None, None)
-    scored = materialize(score_window(window, settings, row_bound))
+    scored = materialize(score_window(window, settings))
     selected = wallets.select_smart_wallets(scored, settings)
     ranked = wallets.rank_wallets(selected).select(*RANKED_COLUMNS)
     features_path = ranked_path = None
@@ -96,12 +93,12 @@ def batch_smart_money_scoring(spark: SparkSession, folder: str,
                               settings: Settings = DEFAULTS, as_of: dt.datetime | None = None
                               ) -> DataFrame:
     """Run the batch job over the lake (as of the lake's last day unless
-    given) into a fresh folder under the shared folder; return the ranked
+    given), replacing the last run's published tables; return the ranked
     smart-money wallets."""
     txs = tables.chain_txs(spark, folder)
     as_of = as_of or lake_as_of(txs)
-    return run_batch_scoring(txs, as_of, run_dir(spark, "batch_smart_money_scoring"),
-                             settings, row_bound=txs.count()).ranked
+    return run_batch_scoring(txs, as_of, table_dir(spark, "batch_smart_money_scoring"),
+                             settings).ranked
 
 
 def serving_snapshot(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
@@ -110,7 +107,7 @@ def serving_snapshot(spark: SparkSession, folder: str, settings: Settings = DEFA
     txs = tables.chain_txs(spark, folder)
     as_of = as_of or lake_as_of(txs)
     start, end = lake.default_window(as_of, settings.lookback_days)
-    run = score_window(lake.time_range_scan(txs, start, end), settings, txs.count())
+    run = score_window(lake.time_range_scan(txs, start, end), settings)
     return serving.merge_serving_wallets(tables.wallet_registry(spark, folder), run, as_of)
 
 
@@ -119,7 +116,7 @@ def merge_serving_wallets(spark: SparkSession, folder: str, settings: Settings =
     """Upsert the run into the serving table and publish the merged snapshot
     atomically under the shared folder; return the published table."""
     merged = serving_snapshot(spark, folder, settings, as_of)
-    path = serving.publish_snapshot(merged, run_dir(spark, "serving_wallets"))
+    path = serving.publish_snapshot(merged, table_dir(spark, "serving_wallets"))
     return spark.read.parquet(path)
 
 

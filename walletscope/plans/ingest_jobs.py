@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import ingest
@@ -48,8 +49,10 @@ def ingest_into_lake(spark: SparkSession, folder: str, lake_path: str) -> DataFr
 
 def block_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per landed block: transactions, candidates and the first three candidates."""
-    blocks = _blocks(spark, folder)
-    # Candidates only need to know whether a transaction moved tokens.
+    # Candidates only need to know whether a transaction moved tokens and has
+    # more than a selector of calldata, so the rest of it isn't shuffled.
+    blocks = _blocks(spark, folder).withColumn("transactions", F.transform(
+        "transactions", lambda tx: tx.withField("input", F.substring(tx["input"], 1, 12))))
     rows = ingest.ingest_landed_blocks(blocks, _receipts(spark, folder), decode_amounts=False)
     return ingest.block_summary(blocks, rows, settings)
 
@@ -73,4 +76,4 @@ def incremental_block_ingest(spark: SparkSession, folder: str,
     if lake is None:
         return ingest.ingest_landed_blocks(_blocks(spark, folder).limit(0),
                                            _receipts(spark, folder))
-    return lake.select(*ingest.INGESTED_COLUMNS)
+    return lake.withColumn("value", F.col("exact_value")).select(*ingest.INGESTED_COLUMNS)

@@ -1,9 +1,9 @@
 """Clustering and classifier jobs over a folder of tables.
 
-The training run is the expensive part (three model families, each fitted
-six times). Within one session, every report of the same folder and
-settings shares one run: the first report trains, later ones reuse the
-fitted models and persisted rows.
+Every report reads the tables anew and fits only what it shows: one model for a
+model's predictions, cross-validation only where models are compared. To share
+the work of a whole run, call ``training_run`` and the functions of
+``learning.training`` on its result, or save a bundle and score with it.
 """
 
 from __future__ import annotations
@@ -19,13 +19,6 @@ from walletscope.plans import wallet_jobs
 from walletscope.operators import wallets
 from walletscope.session import materialize, run_dir, shared_dir
 
-_RUNS: dict[tuple, training.TrainingResult] = {}
-_SCANS: dict[tuple, DataFrame] = {}
-
-
-def _key(spark: SparkSession, folder: str, settings: Settings) -> tuple:
-    return (spark.sparkContext.applicationId, folder, settings)
-
 
 def _scored(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
     return wallets.score_wallets(wallet_jobs.wallet_features(spark, folder, settings), settings)
@@ -48,12 +41,9 @@ def cluster_category(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 def training_scan(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sixteen wallet columns of every wallet with enough transactions."""
-    key = _key(spark, folder, settings)
-    if key not in _SCANS:
-        scored = materialize(_scored(spark, folder, settings))
-        categories = clustering.categorize_wallets(scored, settings)
-        _SCANS[key] = materialize(training.training_scan(scored, categories, settings))
-    return _SCANS[key]
+    scored = materialize(_scored(spark, folder, settings))
+    categories = clustering.categorize_wallets(scored, settings)
+    return materialize(training.training_scan(scored, categories, settings))
 
 
 def rule_labels(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,14 +62,12 @@ def stratified_split(spark: SparkSession, folder: str, settings: Settings = DEFA
     return training.stratified_split(rule_labels(spark, folder, settings), settings)
 
 
-def training_run(spark: SparkSession, folder: str,
-                 settings: Settings = DEFAULTS) -> training.TrainingResult:
-    """The session's training run for this folder and settings."""
-    key = _key(spark, folder, settings)
-    if key not in _RUNS:
-        _RUNS[key] = training.train(training_scan(spark, folder, settings), settings,
-                                    require_both_classes=False)
-    return _RUNS[key]
+def training_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
+                 names: list[str] = training.MODEL_NAMES, folds: bool = True,
+                 require_both_classes: bool = False) -> training.TrainingResult:
+    """Fit the models ``names`` on this folder's wallets, with cross-validation if ``folds``."""
+    return training.train(training_scan(spark, folder, settings), settings, names=names, folds=folds,
+                          require_both_classes=require_both_classes)
 
 
 def feature_selection(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,7 +85,7 @@ def standardize_features(spark: SparkSession, folder: str,
                          settings: Settings = DEFAULTS) -> DataFrame:
     """The selected features of every wallet, centred and scaled with the
     training rows' mean and population deviation."""
-    result = training_run(spark, folder, settings)
+    result = training_run(spark, folder, settings, names=[], folds=False)
     featurized = training.featurizer(result.p90).transform(result.rows).join(
         result.rows.select("from_address", "split"), "from_address")
     stage = training.standardizer(featurized.where(F.col("split") == "train"), result.selected)
@@ -107,7 +95,8 @@ def standardize_features(spark: SparkSession, folder: str,
 
 
 def _model_predictions(spark, folder, settings, name) -> DataFrame:
-    return training.test_predictions(training_run(spark, folder, settings), name).select(
+    return training.test_predictions(
+        training_run(spark, folder, settings, names=[name], folds=False), name).select(
         "from_address", training.LABEL, "probability")
 
 
@@ -124,7 +113,7 @@ def logistic_model(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 
 
 def holdout_auc(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return training.holdout_table(training_run(spark, folder, settings))
+    return training.holdout_table(training_run(spark, folder, settings, folds=False))
 
 
 def cross_validated_auc(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -144,30 +133,12 @@ def train_wallet_classifier(spark: SparkSession, folder: str, settings: Settings
     """The training job: fit, choose, save the bundle (under the shared
     folder unless a path is given), log run metrics, and return the chosen
     model's test-wallet predictions."""
-    result = _both_classes(spark, folder, settings)
+    result = training_run(spark, folder, settings, require_both_classes=True)
     training.save_bundle(result, bundle_path or run_dir(spark, "wallet_classifier"))
     append_run_metrics(spark, result)
     return training.test_predictions(result)
 
 
-def _both_classes(spark: SparkSession, folder: str,
-                  settings: Settings) -> training.TrainingResult:
-    """The training job, persistence and prediction need a real classifier:
-    check the training wallets' labels before anything is fitted."""
-    key = _key(spark, folder, settings)
-    if key in _RUNS:
-        classes = training.training_classes(_RUNS[key].rows)
-    else:
-        split = stratified_split(spark, folder, settings)
-        classes = {r[0] for r in split.where(F.col("split") == "train")
-                   .select(training.LABEL).distinct().collect()}
-    if classes != {0, 1}:
-        raise training.SingleClassError(
-            "training wallets must hold both label classes; found "
-            f"{sorted(classes)} -- no classifier was trained or saved")
-    return training_run(spark, folder, settings)
-
-
 def classification_report(spark: SparkSession, folder: str,
                           settings: Settings = DEFAULTS) -> DataFrame:
     return training.classification_report(
@@ -196,11 +167,11 @@ def model_persistence(spark: SparkSession, folder: str, settings: Settings = DEF
     """Save the bundle, load it back and score the training wallets with
     both; one row with the bundle's metadata and the largest difference
     between the two scorings (0 for a faithful round trip)."""
-    result = _both_classes(spark, folder, settings)
+    scan = training_scan(spark, folder, settings)
+    result = training.train(scan, settings)
     path = run_dir(spark, "wallet_classifier")
     training.save_bundle(result, path)
     model, meta = training.load_bundle(spark, path)
-    scan = training_scan(spark, folder, settings)
     before = training.predict(result.models[result.chosen], scan).select(
         "from_address", F.col("probability").alias("p0"))
     after = training.predict(model, scan).select("from_address", F.col("probability").alias("p1"))
@@ -214,13 +185,10 @@ def model_persistence(spark: SparkSession, folder: str, settings: Settings = DEF
                        "wallets_scored", "max_abs_difference")
 
 
-def predict_smart_wallets(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
-                          bundle_path: str | None = None) -> DataFrame:
-    """Score the training-scan wallets with a saved bundle. Without a path,
-    the session's training run is saved first and that bundle is used."""
-    if bundle_path is None:
-        bundle_path = run_dir(spark, "wallet_classifier")
-        training.save_bundle(_both_classes(spark, folder, settings), bundle_path)
+def predict_smart_wallets(spark: SparkSession, folder: str, bundle_path: str,
+                          settings: Settings = DEFAULTS) -> DataFrame:
+    """Score the training-scan wallets with the classifier saved at ``bundle_path``;
+    fails when there is none."""
     model, _ = training.load_bundle(spark, bundle_path)
     return training.predict(model, training_scan(spark, folder, settings),
                             settings.prediction_threshold)

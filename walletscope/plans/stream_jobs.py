@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import flagged, messages, wallet_state
 from walletscope.operators.serving import publish_snapshot
-from walletscope.session import run_dir
+from walletscope.session import run_dir, table_dir
 from walletscope.sources import tables
 from walletscope.streaming import transaction_stream as stream
 
@@ -132,7 +132,7 @@ def publish_flagged_transactions(spark: SparkSession, folder: str, settings: Set
     new snapshot under ``table_root`` (a fresh folder under the shared folder
     by default) and return the published table."""
     rows = flagged_transactions(spark, folder, settings, processed_at)
-    path = publish_snapshot(rows, table_root or run_dir(spark, "flagged_transactions"))
+    path = publish_snapshot(rows, table_root or table_dir(spark, "flagged_transactions"))
     return spark.read.parquet(path)
 
 

@@ -7,24 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import profiles, transactions, wallets
 from walletscope.operators.dedup import WALLET_COLUMNS, distinct_transactions
-from walletscope.plans import wallet_jobs
 from walletscope.sources import tables
 
-CANDIDATE_COLUMNS = ("hash", "from_address", "block_number", "to_address", "value", "gas_price",
-                     "input_data", "token_transfers")
-
-
 def smart_money_candidates(spark: SparkSession, folder: str,
                            settings: Settings = DEFAULTS) -> DataFrame:
-    """Lake transactions meeting the candidate rule, with its four conditions."""
-    txs = distinct_transactions(tables.chain_txs(spark, folder), CANDIDATE_COLUMNS)
-    return transactions.smart_money_candidates(txs, settings)
+    """Lake transactions meeting the candidate rule, with its four conditions.
+    Copies are removed after the rule, so calldata is never shuffled."""
+    return transactions.smart_money_candidates(tables.chain_txs(spark, folder), settings).distinct()
 
 
 def watchlist_match(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Lake transactions from watched senders or meeting the candidate rule."""
-    txs = distinct_transactions(tables.chain_txs(spark, folder), CANDIDATE_COLUMNS)
-    return transactions.watchlist_match(txs, tables.watch_wallets(spark, folder), settings)
+    """Lake transactions from watched senders or meeting the candidate rule.
+    Copies are removed after the rule, so calldata is never shuffled."""
+    return transactions.watchlist_match(
+        tables.chain_txs(spark, folder), tables.watch_wallets(spark, folder), settings).distinct()
 
 
 def latest_wallet_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +45,7 @@ def watchlist_wallet_profiles(spark: SparkSession, folder: str,
 def enrich_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each lake transaction with fee, sender score and selection and risk flags."""
     txs = wallets.with_sender(distinct_transactions(tables.chain_txs(spark, folder), WALLET_COLUMNS))
-    scores = wallets.score_wallets(wallets.wallet_features(
-        txs, settings, wallet_jobs.lake_rows(spark, folder)), settings)
+    scores = wallets.score_wallets(wallets.wallet_features(txs, settings), settings)
     return transactions.enrich_transactions(
         txs, scores, latest_wallet_balances(spark, folder), settings)
 

@@ -19,17 +19,9 @@ def distinct_lake(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_transactions(tables.chain_txs(spark, folder))
 
 
-def lake_rows(spark: SparkSession, folder: str) -> int:
-    """Row count of the lake from its Parquet footers (no column is read):
-    an upper bound that lets per-wallet plans leave out branches no wallet
-    can need."""
-    return tables.chain_txs(spark, folder).count()
-
-
 def wallet_statistics(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per-sender statistics of the whole lake."""
-    return wallets.wallet_statistics(distinct_lake(spark, folder), settings,
-                                     lake_rows(spark, folder))
+    return wallets.wallet_statistics(distinct_lake(spark, folder), settings)
 
 
 def hourly_burst_counts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -39,13 +31,12 @@ def hourly_burst_counts(spark: SparkSession, folder: str, settings: Settings = D
 
 def wallet_features(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per-wallet feature table of the whole lake."""
-    return wallets.wallet_features(distinct_lake(spark, folder), settings,
-                                   lake_rows(spark, folder))
+    return wallets.wallet_features(distinct_lake(spark, folder), settings)
 
 
 def wallet_scores(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Batch smart-money score and its six components per sender."""
-    return wallets.wallet_scores(distinct_lake(spark, folder), settings, lake_rows(spark, folder))
+    return wallets.wallet_scores(distinct_lake(spark, folder), settings)
 
 
 def smart_wallet_selection(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
@@ -82,8 +73,7 @@ def approx_unique_recipients(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_range_scan(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Lake rows between two optional inclusive bounds (whole lake without bounds)."""
-    return lake.time_range_scan(
-        lake.load_transactions_or_empty(spark, tables.table_path(folder, "chain_txs")), start, end)
+    return lake.load_transactions_or_empty(spark, tables.table_path(folder, "chain_txs"), start, end)
 
 
 def load_transactions_or_empty(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The lasting place of a published table: each run replaces its snapshot."""
+    return f"{shared_dir(spark)}/tables/{name}"
+
+
 def set_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder, when not already set."""
     sc = spark.sparkContext

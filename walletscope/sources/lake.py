@@ -35,8 +35,9 @@ def _schema_mismatch(actual, expected) -> list[str]:
     return problems
 
 
-def load_transactions_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    """Open the lake at ``path`` with the fixed transaction schema.
+def load_transactions_or_empty(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """Open the lake at ``path`` with the fixed transaction schema, restricted to
+    the block times from ``start`` to ``end`` where they are given.
 
     A location that does not exist gives an empty DataFrame with the schema,
     so a scheduled job can stop early. Every other failure (unreadable files,
@@ -52,7 +53,8 @@ def load_transactions_or_empty(spark: SparkSession, path: str) -> DataFrame:
     problems = _schema_mismatch(df.schema, LAKE_TRANSACTION)
     if problems:
         raise LakeSchemaError(f"transaction lake at {path}: " + "; ".join(problems))
-    return df.select(*[F.col(f.name) for f in LAKE_TRANSACTION.fields])
+    # The range comes before the projection: it also filters the partition column.
+    return time_range_scan(df, start, end).select(*[F.col(f.name) for f in LAKE_TRANSACTION.fields])
 
 
 def _as_bound(value) -> F.Column | None:
@@ -99,15 +101,25 @@ def append_to_lake(rows: DataFrame, path: str) -> None:
 
     Hashes the lake already holds are skipped (left anti join on ``hash``),
     and copies within ``rows`` count once, so re-running over the same blocks
-    -- or replaying a micro-batch -- adds nothing twice.
+    -- or replaying a micro-batch -- adds nothing twice. Only the lake's
+    partitions from the first to the last date of ``rows`` are read for that.
+
+    The lake keeps its fixed schema: ``value`` is a double. The exact amount of
+    ingested rows stays beside it in ``exact_value``.
     """
     spark = rows.sparkSession
     pin_utc(spark)
-    new = rows.dropDuplicates(["hash"])
+    new = (rows.dropDuplicates(["hash"])
+           .withColumns({"exact_value": F.col("value").cast("decimal(38,18)"),
+                         "value": F.col("value").cast("double"),
+                         "ingested_at": F.current_timestamp(),
+                         "block_date": F.to_date("block_timestamp")}))
     existing = read_parquet_or_none(spark, path)
     if existing is not None:
-        new = new.join(existing.select("hash"), "hash", "left_anti")
-    (new.withColumn("block_date", F.to_date("block_timestamp"))
+        dates = rows.agg(F.min(F.to_date("block_timestamp")), F.max(F.to_date("block_timestamp"))).first()
+        landed = existing.where(F.col("block_date").between(*map(F.lit, dates)) | F.col("block_date").isNull())
+        new = new.join(landed.select("hash"), "hash", "left_anti")
+    (new
      .write.mode("append").partitionBy("block_date").parquet(path))
 
 
