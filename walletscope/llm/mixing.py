@@ -163,6 +163,12 @@ def drawn_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORD
                  F.coalesce("source", F.lit("")), F.col("lap")).alias("block"))
 
 
+def shuffled(slots: DataFrame) -> DataFrame:
+    """``slots`` marked for a merge join. They are made from one row per source, so
+    Spark takes them for a small table and would send all of them to every task."""
+    return slots.hint("merge")
+
+
 def same_block() -> Column:
     return F.col("source").eqNullSafe(F.col("slot_source")) & (F.col("block") == F.col("slot_block"))
 
@@ -174,7 +180,7 @@ def mixture(documents: DataFrame, seed: int = 0) -> DataFrame:
     targets = source_targets(sizes)
     placed = packed(sizes)
     times = drawn_slots(targets, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
-    times = times.withColumnsRenamed({"source": "slot_source", "block": "slot_block"})
+    times = shuffled(times.withColumnsRenamed({"source": "slot_source", "block": "slot_block"}))
     taken = (pieces(placed).join(times, same_block())
              .groupBy("source", "bucket", "place")
              .agg(F.sum(F.col("n_words") * F.col("times")).alias("taken"))
@@ -195,8 +201,8 @@ def mixed_texts(documents: DataFrame, seed: int = 0) -> DataFrame:
     document gives is worked out from the sizes and then joined to its text.
     """
     sizes = measured(documents)
-    slots = drawn_slots(source_targets(sizes), seed).withColumnsRenamed(
-        {"source": "slot_source", "block": "slot_block"})
+    slots = shuffled(drawn_slots(source_targets(sizes), seed).withColumnsRenamed(
+        {"source": "slot_source", "block": "slot_block"}))
     given = (pieces(packed(sizes)).join(slots, same_block()).groupBy(*IDENTITY)
              .agg(F.collect_list(F.struct(
                  "shard", "turn",
