@@ -33,7 +33,7 @@ from walletscope.session import materialize
 SOURCE_WEIGHTS = (5, 2, 1)  # dealt to the sources in order, repeating
 MAX_REPEATS = 3
 BLOCK_WORDS = 128
-BUCKET_WORDS = 4_000_000
+BUCKET_WORDS = 1_000_000
 SHARD_SLOTS = 1024
 PERMUTATION_ROUNDS = 16
 IDENTITY = ["doc_id", "source", "text_key"]
@@ -128,6 +128,9 @@ def drawn_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORD
                 max_repeats: int = MAX_REPEATS) -> DataFrame:
     """shard, source, turn and block of every slot of the mix; ``turn`` numbers
     the slots of one source in one shard."""
+    # The counts are a small table, the slots made from them are not: a fixed number
+    # of tasks makes them, where Spark would join small partitions into one.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     everything = Window.partitionBy()
     running = Window.orderBy(F.col("source").asc_nulls_last())
     wanted = targets.where("source_size > 0").withColumn(
@@ -152,7 +155,7 @@ def drawn_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORD
     counted = by_shard.withColumn("n", F.col("whole") + F.size(draws))
     earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     numbered = (counted.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-                .where("n > 0")
+                .where("n > 0").repartition(tasks, "shard")
                 .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
                 .withColumn("index", F.col("before") + F.col("turn") - 1)
                 .withColumn("lap", F.floor(F.col("index") / F.col("n_blocks"))))
