@@ -89,7 +89,8 @@ def test_routing_and_renderings(spark):
 
 
 def test_consumer_stream_equals_batch_across_restarts(spark, tmp_path):
-    from walletscope.streaming.alert_stream import current_admission, start_alert_consumer
+    from walletscope.streaming.alert_stream import (
+        consumer_counts, consumer_history, current_admission, start_alert_consumer)
     src = spark.read.parquet(folder("odd") + "/alert_messages.parquet")
     landing = tmp_path / "landing"
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
@@ -98,9 +99,11 @@ def test_consumer_stream_equals_batch_across_restarts(spark, tmp_path):
         start_alert_consumer(spark, str(landing / "*"), out, cp,
                              max_files_per_trigger=1).awaitTermination()
     got = alerts.notifications(current_admission(spark, out))
-    want = alerts.notifications(alerts.admitted_alerts(alerts.merged_alerts(
-        alerts.decode_alerts(src))))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    whole = alerts.admitted_alerts(alerts.merged_alerts(alerts.decode_alerts(src)))
+    for got, want in ((got, alerts.notifications(whole)),
+                      (consumer_counts(spark, out), alerts.alert_counts(whole)),
+                      (consumer_history(spark, out), alerts.alert_history(whole))):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def _brute_force_admission(rows):
@@ -142,7 +145,8 @@ def test_history_merge_is_idempotent(spark, tmp_path):
 def test_consumer_resumes_or_recomputes(spark, tmp_path, descending):
     from pyspark.sql import functions as F
 
-    from walletscope.streaming.alert_stream import current_admission, start_alert_consumer
+    from walletscope.streaming.alert_stream import (
+        consumer_counts, consumer_history, current_admission, start_alert_consumer)
     src = spark.read.parquet(folder("sf0.01") + "/alert_messages.parquet")
     when = F.coalesce(F.try_to_timestamp(F.get_json_object("message", "$.timestamp")),
                       F.col("received_at"))
@@ -157,9 +161,11 @@ def test_consumer_resumes_or_recomputes(spark, tmp_path, descending):
         part.write.parquet(str(landing / f"p{i}"))
         start_alert_consumer(spark, str(landing / "*"), out, cp, settings).awaitTermination()
     got = alerts.notifications(current_admission(spark, out))
-    want = alerts.notifications(alerts.admitted_alerts(alerts.merged_alerts(
-        alerts.decode_alerts(src))))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    whole = alerts.admitted_alerts(alerts.merged_alerts(alerts.decode_alerts(src)))
+    for got, want in ((got, alerts.notifications(whole)),
+                      (consumer_counts(spark, out), alerts.alert_counts(whole)),
+                      (consumer_history(spark, out), alerts.alert_history(whole))):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert (spark.read.parquet(out + "/recomputed").count() > 0) == descending
     outbox = spark.read.parquet(out + "/outbox")
     keys = ["topic", "partition", "offset", "channel", "recipient"]

@@ -124,6 +124,7 @@ def test_approx_daily_within_bounds(spark):
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_wallet_stream_resumes_or_recomputes(spark, tmp_path, descending):
+    from walletscope.streaming.versions import read_batches
     from walletscope.streaming import transaction_stream as ts
     src = spark.read.parquet(folder("sf0.01") + "/tx_messages.parquet")
     block = F.get_json_object("message", "$.block_number").cast("long")
@@ -143,6 +144,9 @@ def test_wallet_stream_resumes_or_recomputes(spark, tmp_path, descending):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     recomputed = spark.read.parquet(out + "/recomputed").count()
     assert (recomputed > 0) == descending
+    sent = read_batches(spark, out + "/update_messages").select("key", "value")
+    assert sent.count() == sent.distinct().count() > 0
+    assert ts.wallet_update_json(want).exceptAll(sent).count() == 0
 
 
 def test_alert_messages_are_published_as_json(spark, tmp_path):
@@ -191,12 +195,29 @@ def test_wallet_stream_remembers_recipients_across_batches(spark, tmp_path):
 
 
 def test_batch_outputs_are_written_once(spark, tmp_path):
-    from walletscope.streaming.versions import write_batch_output
-    path = str(tmp_path / "t" / "batch_id=0")
-    df = spark.range(5)
-    write_batch_output(df, path)
-    write_batch_output(df, path)  # a replayed batch keeps the completed output
-    assert spark.read.parquet(path).count() == 5
+    from walletscope.streaming.versions import read_batches, write_batch_output
+    table, df = str(tmp_path / "t"), spark.range(5)
+    # An attempt that stopped halfway: rows, but no success marker.
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table}/batch_id=0/attempt=broken")
+    assert read_batches(spark, table) is None
+    write_batch_output(df, table, 0)
+    write_batch_output(df, table, 0)  # a replayed batch keeps the finished output
+    write_batch_output(df.limit(0), table, 1)
+    assert read_batches(spark, table).count() == 5
+
+
+def test_snapshots_replace_earlier_versions(spark, tmp_path, monkeypatch):
+    from walletscope.streaming import versions
+    monkeypatch.setattr(versions, "SNAPSHOT_EVERY", 2)
+    table = str(tmp_path / "t")
+    for batch in range(5):
+        rows = spark.createDataFrame([(None if batch == 1 else f"k{batch % 2}", batch)], "k string, v int")
+        versions.write_version(rows, table, batch, ["k"])
+    assert sorted(versions.finished_outputs(spark, table + "_snapshots")) == [1, 3]
+    newest = {before: {r.k: r.v for r in versions.latest_before(spark, table, before, ["k"]).collect()}
+              for before in (1, 4, 5)}
+    assert newest == {1: {"k0": 0}, 4: {"k0": 2, None: 1, "k1": 3}, 5: {"k0": 4, None: 1, "k1": 3}}
 
 
 def test_topic_messages_keep_nulls_and_shape(spark):

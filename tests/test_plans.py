@@ -69,11 +69,11 @@ def test_landed_history_reads_only_the_keys_buckets(spark, tmp_path):
 
     from pyspark.sql import functions as F
 
-    from walletscope.streaming.versions import key_bucket, landed_history
+    from walletscope.streaming.versions import key_bucket, landed_history, write_batch_output
     rows = spark.range(0, 3000).select(
         F.format_string("w%d", F.col("id") % 200).alias("from_address"), "id")
-    rows.withColumn("_bucket", key_bucket("from_address")).write.partitionBy("_bucket") \
-        .parquet(str(tmp_path / "landed" / "batch_id=0"))
+    write_batch_output(rows.withColumn("_bucket", key_bucket("from_address")), str(tmp_path / "landed"), 0,
+                       "_bucket")
     keys = spark.createDataFrame([("w7",), ("w42",)], "from_address string")
     history = landed_history(spark, str(tmp_path / "landed"), 0, keys, ["from_address"])
     assert history.count() == rows.where(F.col("from_address").isin("w7", "w42")).count()

@@ -17,6 +17,7 @@ from walletscope.operators.serving import publish_snapshot
 from walletscope.session import run_dir, table_dir
 from walletscope.sources import tables
 from walletscope.streaming import transaction_stream as stream
+from walletscope.streaming.versions import read_batches
 
 MESSAGES_GLOB = "tx_message[s]"
 
@@ -101,21 +102,12 @@ def stream_smart_money_processing(spark: SparkSession, folder: str,
         spark, source, f"{base}/wallet", f"{base}/wallet-checkpoint", settings)
     tx_query.awaitTermination()
     wallet_query.awaitTermination()
-    parts = []
-    alerts = stream.read_transaction_alerts(spark, f"{base}/tx")
-    if alerts is not None:
-        parts.append(messages.alert_json(alerts).select(
-            F.lit("tx-alerts").alias("topic"), "key", "value"))
-    updates = stream.read_wallet_updates(spark, f"{base}/wallet")
-    if updates is not None:
-        parts.append(stream.wallet_update_json(updates).select(
-            F.lit("wallet-updates").alias("topic"), "key", "value"))
-    if not parts:
-        return spark.createDataFrame([], "topic string, key string, value string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    topics = spark.createDataFrame([], "topic string, key string, value string")
+    for topic, written in (("tx-alerts", "tx/alert_messages"), ("wallet-updates", "wallet/update_messages")):
+        sent = read_batches(spark, f"{base}/{written}")
+        if sent is not None:
+            topics = topics.unionByName(sent.select(F.lit(topic).alias("topic"), "key", "value"))
+    return topics
 
 
 def flagged_transactions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,

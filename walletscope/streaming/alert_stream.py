@@ -13,12 +13,13 @@ folder) and lands the decoded alerts. Admission is then decided per rate key
   earlier ones in full.
 
 Either way admission follows alert time, not arrival order, so late or
-redelivered messages and restarts leave the result unchanged. Everything a
-batch writes goes into folders named by its batch id, once, and is read
-back only by later batches, so a replayed batch produces the same output. Each batch
-also writes outbox rows for the alerts that became admitted, for channels
-that are configured. Counts, renderings, gauges and the history table are
-derived from the current view with the batch operators.
+redelivered messages and restarts leave the result unchanged.
+
+Each batch also appends to the history the alerts it admitted, and those that a
+late alert displaced as withdrawn; adds both to the counts by kind and severity;
+and writes outbox rows, for configured channels, for alerts admitted for the
+first time. Renderings and gauges come from the current view with the batch
+operators.
 """
 
 from __future__ import annotations
@@ -30,9 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import alerts
 from walletscope.session import pin_utc
-from walletscope.sources.tables import read_parquet_or_none
 from walletscope.streaming.versions import (
-    current_rows, key_bucket, landed_history, latest_before, write_batch_output)
+    current_rows, key_bucket, landed_history, latest_before, read_batches, write_batch_output,
+    write_version)
 
 ALERT_MESSAGE_SCHEMA = "topic string, partition int, offset long, received_at timestamp, message string"
 
@@ -46,6 +47,12 @@ def _decided(rows: DataFrame, decisions: DataFrame, mode: str) -> DataFrame:
             .withColumn("mode", F.lit(mode)))
 
 
+def _standing(history: DataFrame) -> DataFrame:
+    """The alerts of the history that were admitted and not withdrawn since."""
+    last = history.groupBy(*_ID).agg(F.sum("change").alias("net"), F.any_value(F.struct("*")).alias("alert"))
+    return last.where("net > 0").select("alert.*").drop("change", "batch_id")
+
+
 def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
                          settings: Settings = DEFAULTS, available_now: bool = True,
                          max_files_per_trigger: int | None = None,
@@ -63,13 +70,11 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         decoded = alerts.decode_alerts(batch)
-        write_batch_output(alerts.rejected_alerts(decoded),
-                           f"{out_dir}/quarantine/batch_id={batch_id}")
+        write_batch_output(alerts.rejected_alerts(decoded), f"{out_dir}/quarantine", batch_id)
         merged = alerts.merged_alerts(decoded)
         keyed = merged.select("*", *alerts.rate_keys(merged))
-        write_batch_output(keyed.withColumn("_bucket", key_bucket(*_KEY)),
-                           f"{out_dir}/landed/batch_id={batch_id}", ["_bucket"])
-        new = session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}").drop("_bucket")
+        new = write_batch_output(keyed.withColumn("_bucket", key_bucket(*_KEY)),
+                                 f"{out_dir}/landed", batch_id, "_bucket").drop("_bucket")
         points = latest_before(session, f"{out_dir}/resume", batch_id, _KEY)
         if points is None:
             # Nothing decided before: every key starts from scratch.
@@ -104,21 +109,23 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
             resumes.append(alerts.rate_limit_resume(decisions))
         admission = admissions[0] if len(admissions) == 1 else \
             admissions[0].unionByName(admissions[1])
-        write_batch_output(admission, f"{out_dir}/admission/batch_id={batch_id}")
+        admitted = write_batch_output(admission, f"{out_dir}/admission", batch_id).where(
+            "admitted").drop("mode")
+        changes, unannounced = admitted.withColumn("change", F.lit(1)), admitted
+        if n_late:
+            past = read_batches(session, f"{out_dir}/history", before=batch_id).join(late, _KEY, "left_semi")
+            standing = _standing(past)
+            withdrawn = standing.join(admitted, _ID, "left_anti").withColumn("change", F.lit(-1))
+            changes = changes.join(standing, _ID, "left_anti").unionByName(withdrawn)
+            unannounced = admitted.join(past, _ID, "left_anti")
+        changes = write_batch_output(changes, f"{out_dir}/history", batch_id)
+        write_batch_output(changes.groupBy(
+            F.coalesce("alert_type", F.lit("unknown")).alias("alert_type"), "severity").agg(
+            F.sum("change").alias("alerts")), f"{out_dir}/counts", batch_id)
+        write_batch_output(alerts.routing_outbox(unannounced, settings), f"{out_dir}/outbox", batch_id)
+        write_batch_output(late, f"{out_dir}/recomputed", batch_id)
         resume = resumes[0] if len(resumes) == 1 else resumes[0].unionByName(resumes[1])
-        write_batch_output(resume, f"{out_dir}/resume/batch_id={batch_id}")
-        write_batch_output(late, f"{out_dir}/recomputed/batch_id={batch_id}")
-
-        # Outbox: alerts admitted now that were not admitted before.
-        written = session.read.parquet(f"{out_dir}/admission/batch_id={batch_id}").where(
-            "admitted")
-        before = read_parquet_or_none(session, f"{out_dir}/admission")
-        if before is not None:
-            before = before.where((F.col("batch_id") < batch_id) & F.col("admitted"))
-            written = written.join(before.select(*_ID), _ID, "left_anti")
-        write_batch_output(
-            alerts.routing_outbox(written.withColumn("admitted", F.lit(True)), settings),
-            f"{out_dir}/outbox/batch_id={batch_id}")
+        write_version(resume, f"{out_dir}/resume", batch_id, _KEY)
         if status is not None:
             status.unpersist()
         for df in cached:
@@ -134,3 +141,16 @@ def current_admission(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """Every decoded alert with severity, channels and its current decision."""
     rows = current_rows(spark, f"{out_dir}/admission", f"{out_dir}/recomputed", _KEY)
     return None if rows is None else rows.drop(*_KEY, "mode")
+
+
+def consumer_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Admitted alerts by kind and severity, from the counts that each batch added."""
+    counts = read_batches(spark, f"{out_dir}/counts")
+    return None if counts is None else counts.groupBy("alert_type", "severity").agg(
+        F.sum("alerts").alias("alerts")).where("alerts > 0")
+
+
+def consumer_history(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The history records of the alerts that stand admitted."""
+    history = read_batches(spark, f"{out_dir}/history")
+    return None if history is None else alerts.alert_history(_standing(history))

@@ -1,9 +1,8 @@
 """The streaming job over the transaction topic: one source, two branches.
 
 * Transaction alerts: decode, score and keep messages at or above the
-  threshold; stateless. Each micro-batch writes its alerts and its rejects
-  into folders named by the batch id, once: a batch replayed after a failure
-  keeps the outputs its first attempt completed instead of adding to them.
+  threshold; stateless. Each micro-batch writes its alerts, their topic
+  messages and its rejects once, however often it is replayed.
 * Wallet updates: running per-wallet state with the batch operator (a
   two-level prefix sum, see ``operators.wallet_state``). A wallet whose new
   messages all follow its last processed one resumes from its stored state
@@ -12,9 +11,9 @@
   place by block order. Either way the result does not depend on batch
   boundaries, arrival order or restarts.
 
-Sinks are Parquet folders here; to publish to a broker, pass a
-``publish(df, topic)`` callback that writes the ``key``/``value`` columns
-(e.g. ``df.write.format("kafka")``).
+Sinks are Parquet folders, those of the two alert topics included. To publish
+to a broker as well, pass a ``publish(df, topic)`` callback that writes the
+``key``/``value`` columns (e.g. ``df.write.format("kafka")``).
 """
 
 from __future__ import annotations
@@ -28,10 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import messages, wallet_state
 from walletscope.session import pin_utc
-from walletscope.sources.tables import read_parquet_or_none
 from walletscope.streaming.versions import (
-    current_rows, key_bucket, landed_history, latest_before, write_batch_output)
+    current_rows, key_bucket, landed_history, latest_before, read_batches, write_batch_output,
+    write_version)
 
+PAIR = ["from_address", "to_address"]
 MESSAGE_SCHEMA = "partition int, offset long, received_at timestamp, message string"
 
 
@@ -66,16 +66,13 @@ def start_transaction_alerts(spark: SparkSession, source_path: str, out_dir: str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decode_messages(batch).persist()
         try:
-            write_batch_output(messages.rejected_messages(decoded),
-                               f"{out_dir}/quarantine/batch_id={batch_id}")
+            write_batch_output(messages.rejected_messages(decoded), f"{out_dir}/quarantine", batch_id)
             scored = messages.with_flags_and_score(messages.accepted_messages(decoded), settings)
-            alerts = messages.transaction_alerts(scored, settings, threshold).persist()
-            write_batch_output(alerts, f"{out_dir}/alerts/batch_id={batch_id}")
-            payload = messages.alert_json(alerts)
-            write_batch_output(payload, f"{out_dir}/alert_messages/batch_id={batch_id}")
+            alerts = write_batch_output(messages.transaction_alerts(scored, settings, threshold),
+                                        f"{out_dir}/alerts", batch_id)
+            payload = write_batch_output(messages.alert_json(alerts), f"{out_dir}/alert_messages", batch_id)
             if publish is not None:
                 publish(payload, "tx-alerts")
-            alerts.unpersist()
         finally:
             decoded.unpersist()
 
@@ -85,7 +82,7 @@ def start_transaction_alerts(spark: SparkSession, source_path: str, out_dir: str
 
 
 def read_transaction_alerts(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    alerts = read_parquet_or_none(spark, f"{out_dir}/alerts")
+    alerts = read_batches(spark, f"{out_dir}/alerts")
     return None if alerts is None else alerts.select(*messages.ALERT_COLUMNS)
 
 
@@ -102,18 +99,17 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
     messages are processed; the new updates are appended as a delta. When a
     message arrives late (it sorts before an already processed one), the
     wallet's state is recomputed from its landed history (``landed/``) and
-    its update list is replaced in full. Everything a batch writes goes into
-    folders named by the batch id and is read back only by later batches, so
-    a replayed batch recomputes the same output.
+    its update list is replaced in full. Each batch writes the messages of its
+    updates to ``update_messages/``, the wallet-update topic; of a recomputed
+    wallet, only those that were not sent before.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         parsed = messages.parse_transaction_messages(batch)
-        write_batch_output(parsed.withColumn("_bucket", key_bucket("from_address")),
-                           f"{out_dir}/landed/batch_id={batch_id}", ["_bucket"])
-        new = wallet_state.with_sender(
-            session.read.parquet(f"{out_dir}/landed/batch_id={batch_id}").drop("_bucket"))
+        landed = write_batch_output(parsed.withColumn("_bucket", key_bucket("from_address")),
+                                    f"{out_dir}/landed", batch_id, "_bucket")
+        new = wallet_state.with_sender(landed.drop("_bucket"))
         points = latest_before(session, f"{out_dir}/resume", batch_id, ["wallet_address"])
         if points is None:
             # Nothing processed before: every wallet starts from scratch.
@@ -138,11 +134,8 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
         if n_fresh:
             fresh = new if points is None else new.join(in_order, "from_address", "left_semi")
             # Every (wallet, recipient) pair seen by earlier batches.
-            pairs = read_parquet_or_none(session, f"{out_dir}/pairs")
-            known = None if pairs is None else (
-                pairs.where(F.col("batch_id") < batch_id)
-                .join(in_order, "from_address", "left_semi")
-                .select("from_address", "to_address").distinct())
+            pairs = latest_before(session, f"{out_dir}/pairs", batch_id, PAIR)
+            known = None if pairs is None else pairs.join(in_order, "from_address", "left_semi")
             base = None if points is None else points.join(
                 in_order.withColumnRenamed("from_address", "wallet_address"), "wallet_address",
                 "left_semi")
@@ -167,16 +160,19 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
         updates = wallet_state.wallet_updates(states, settings, threshold).join(
             states.select("wallet_address", "transaction_count", "mode"),
             ["wallet_address", "transaction_count"])
-        write_batch_output(updates, f"{out_dir}/updates/batch_id={batch_id}")
-        write_batch_output(wallet_state.resume_points(states),
-                           f"{out_dir}/resume/batch_id={batch_id}")
+        updates = write_batch_output(updates, f"{out_dir}/updates", batch_id)
+        payload = wallet_update_json(updates)
+        if n_late:
+            sent = read_batches(session, f"{out_dir}/update_messages", before=batch_id)
+            payload = payload.join(sent, ["key", "value"], "left_anti")
+        payload = write_batch_output(payload, f"{out_dir}/update_messages", batch_id)
         write_batch_output(late.withColumnRenamed("from_address", "wallet_address"),
-                           f"{out_dir}/recomputed/batch_id={batch_id}")
-        write_batch_output(wallet_state.recipient_pairs(new),
-                           f"{out_dir}/pairs/batch_id={batch_id}")
+                           f"{out_dir}/recomputed", batch_id)
+        write_version(wallet_state.recipient_pairs(new), f"{out_dir}/pairs", batch_id, PAIR)
+        write_version(wallet_state.resume_points(states), f"{out_dir}/resume", batch_id,
+                      ["wallet_address"])
         if publish is not None:
-            publish(wallet_update_json(session.read.parquet(
-                f"{out_dir}/updates/batch_id={batch_id}")), "wallet-updates")
+            publish(payload, "wallet-updates")
         states.unpersist()
         if status is not None:
             status.unpersist()
