@@ -77,8 +77,8 @@ def test_ingest_attaches_receipts(spark):
 
 def test_append_is_idempotent(spark, tmp_path):
     lake = str(tmp_path / "lake")
-    first = jobs.ingest_into_lake(spark, folder("sf0.001"), lake).count()
-    second = jobs.ingest_into_lake(spark, folder("sf0.001"), lake).count()
+    first = jobs.ingest_landed_blocks(spark, folder("sf0.001"), lake).count()
+    second = jobs.ingest_landed_blocks(spark, folder("sf0.001"), lake).count()
     assert first == second == jobs.ingest_landed_blocks(spark, folder("sf0.001")).count()
     assert "block_date" in spark.read.parquet(lake).columns
 
@@ -128,7 +128,7 @@ def test_wallets_are_scored_from_an_ingested_lake(spark, tmp_path):
     from walletscope.sources.lake import load_transactions_or_empty
     lake_path = str(tmp_path / "lake")
     for _ in range(2):  # the second run adds nothing
-        ingest_jobs.ingest_into_lake(spark, folder("sf0.001"), lake_path)
+        ingest_jobs.ingest_landed_blocks(spark, folder("sf0.001"), lake_path)
     lake = load_transactions_or_empty(spark, lake_path)
     landed = ingest_jobs.ingest_landed_blocks(spark, folder("sf0.001"))
     assert lake.count() == landed.count() > 0
@@ -136,3 +136,12 @@ def test_wallets_are_scored_from_an_ingested_lake(spark, tmp_path):
     first_day = landed.selectExpr("min(to_date(block_timestamp))").first()[0]
     plan = load_transactions_or_empty(spark, lake_path, end=first_day)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(block_date" in plan
+
+
+def test_no_landed_blocks_give_an_empty_lake(spark, tmp_path):
+    from walletscope.plans import ingest_jobs
+    for name in ("chain_blocks", "tx_receipts"):
+        spark.read.parquet(f"{folder('sf0.001')}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (ingest_jobs.ingest_landed_blocks, ingest_jobs.incremental_block_ingest):
+        rows = job(spark, str(tmp_path))
+        assert rows.count() == 0 and dict(rows.dtypes)["value"] == "decimal(36,18)"

@@ -56,7 +56,7 @@ def test_time_range_scan_prunes_lake_partitions(spark, tmp_path):
     from walletscope.plans import ingest_jobs
     from walletscope.sources import lake
     path = str(tmp_path / "lake")
-    ingest_jobs.ingest_into_lake(spark, folder("sf0.001"), path)
+    ingest_jobs.ingest_landed_blocks(spark, folder("sf0.001"), path)
     scanned = lake.time_range_scan(spark.read.parquet(path), start=dt.datetime(2025, 3, 10),
                                    end=dt.date(2025, 3, 12))
     plan = _plan(scanned)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import ingest
-from walletscope.schemas import RAW_BLOCK, RECEIPT
+from walletscope.schemas import LAKE_TRANSACTION, RAW_BLOCK, RECEIPT
 from walletscope.session import pin_utc, run_dir
 from walletscope.sources import tables
 from walletscope.sources.lake import append_to_lake
@@ -34,17 +35,23 @@ def token_transfer_events(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.token_transfer_events(_receipts(spark, folder))
 
 
-def ingest_landed_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed transactions of the landed blocks with their receipts attached."""
-    return ingest.ingest_landed_blocks(_blocks(spark, folder), _receipts(spark, folder))
+def _ingested(spark: SparkSession, lake_path: str) -> DataFrame:
+    """The lake's rows as ingest made them, with exact amounts."""
+    schema = T.StructType([*LAKE_TRANSACTION.fields, T.StructField("exact_value", T.DecimalType(38, 18)),
+                           T.StructField("receipt_missing", T.BooleanType())])
+    return (spark.read.schema(schema).parquet(lake_path)
+            .withColumn("value", F.col("exact_value").cast("decimal(36,18)"))
+            .select(*ingest.INGESTED_COLUMNS))
 
 
-def ingest_into_lake(spark: SparkSession, folder: str, lake_path: str) -> DataFrame:
-    """Append the landed blocks' transactions to the lake at ``lake_path``
-    (partitioned by UTC block date; hashes already present are skipped) and
-    return the lake."""
-    append_to_lake(ingest_landed_blocks(spark, folder), lake_path)
-    return spark.read.parquet(lake_path)
+def ingest_landed_blocks(spark: SparkSession, folder: str, lake_path: str | None = None) -> DataFrame:
+    """Append the landed blocks' transactions, with their receipts attached, to
+    the lake at ``lake_path`` (partitioned by UTC block date; hashes already
+    present are skipped; by default a new lake under the shared folder) and
+    return the lake's rows."""
+    lake_path = lake_path or f"{run_dir(spark, 'ingest_landed_blocks')}/lake"
+    append_to_lake(ingest.ingest_landed_blocks(_blocks(spark, folder), _receipts(spark, folder)), lake_path)
+    return _ingested(spark, lake_path)
 
 
 def block_summary(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,8 +79,7 @@ def incremental_block_ingest(spark: SparkSession, folder: str,
         spark, tables.table_path(folder, "chain_block[s]"), _receipts(spark, folder),
         lake_path, f"{base}/checkpoint", start_after=start_after, available_now=True)
     query.awaitTermination()
-    lake = read_parquet_or_none(spark, lake_path)
-    if lake is None:
-        return ingest.ingest_landed_blocks(_blocks(spark, folder).limit(0),
-                                           _receipts(spark, folder))
-    return lake.withColumn("value", F.col("exact_value")).select(*ingest.INGESTED_COLUMNS)
+    if read_parquet_or_none(spark, lake_path + "_progress") is None:  # no block landed
+        append_to_lake(ingest.ingest_landed_blocks(_blocks(spark, folder).limit(0), _receipts(spark, folder)),
+                       lake_path)
+    return _ingested(spark, lake_path)

@@ -114,7 +114,7 @@ def append_to_lake(rows: DataFrame, path: str) -> None:
                          "value": F.col("value").cast("double"),
                          "ingested_at": F.current_timestamp(),
                          "block_date": F.to_date("block_timestamp")}))
-    existing = read_parquet_or_none(spark, path)
+    existing = read_parquet_or_none(spark, path, "hash string, block_date date")
     if existing is not None:
         dates = rows.agg(F.min(F.to_date("block_timestamp")), F.max(F.to_date("block_timestamp"))).first()
         landed = existing.where(F.col("block_date").between(*map(F.lit, dates)) | F.col("block_date").isNull())

@@ -22,11 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a Parquet folder, or None when the location does not exist yet.
-    Any other read failure is raised."""
+    Any other read failure is raised. A folder without files needs a schema."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as exc:
         if (exc.getCondition() or "") == "PATH_NOT_FOUND":
             return None
