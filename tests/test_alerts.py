@@ -17,6 +17,7 @@ CASES = [
     ("alert_stream_merge", jobs.alert_stream_merge, alerts.ALERT_STREAM_MERGE_SQL),
     ("alert_severity", jobs.alert_severity, alerts.ALERT_SEVERITY_SQL),
     ("alert_rate_limit", jobs.alert_rate_limit, alerts.ALERT_RATE_LIMIT_SQL),
+    ("rate_limited_alert_sessions", jobs.rate_limited_alert_sessions, alerts.RATE_LIMITED_ALERT_SESSIONS_SQL),
     ("alert_notification", jobs.alert_notification, alerts.ALERT_NOTIFICATION_SQL),
     ("alert_counts", jobs.alert_counts, alerts.ALERT_COUNTS_SQL),
     ("latest_alert_values", jobs.latest_alert_values, alerts.LATEST_ALERT_VALUES_SQL),

@@ -84,6 +84,23 @@ def cluster_category(clusters: DataFrame) -> DataFrame:
                            category_of(F.col("cluster")).alias("smart_money_category"))
 
 
+def named_segments(clusters: DataFrame, features: DataFrame) -> DataFrame:
+    """Each wallet's cluster, named by what the cluster's wallets do on average.
+
+    The first name whose limit the means reach counts. So a name keeps its
+    meaning however k-means numbers the clusters, and clusters may share one.
+    """
+    wallets = clusters.join(features.select(
+        "from_address", "avg_transaction_value", "mev_score", "transactions_per_day", "total_volume"), "from_address")
+    name = (F.when(F.avg("avg_transaction_value") >= 1000, "whale")
+            .when(F.avg("mev_score") > 0.3, "mev_bot")
+            .when(F.avg("transactions_per_day") >= 10, "active_trader")
+            .when(F.avg("total_volume") >= 10000, "institutional")
+            .otherwise(DEFAULT_CATEGORY))
+    names = wallets.groupBy("cluster").agg(name.alias("smart_money_category"))
+    return clusters.join(names, "cluster").select("from_address", "cluster", "smart_money_category")
+
+
 def categorize_wallets(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """from_address, cluster and smart_money_category for every wallet."""
     return cluster_category(wallet_clustering(cluster_features(features), settings))

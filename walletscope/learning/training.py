@@ -319,10 +319,11 @@ def training_classes(rows: DataFrame) -> set[int]:
 
 def train(scan: DataFrame, settings: Settings = DEFAULTS, parallelism: int = 6,
           require_both_classes: bool = True, names: list[str] = MODEL_NAMES,
-          folds: bool = True) -> TrainingResult:
+          folds: bool = True, candidates: list[str] = CANDIDATES) -> TrainingResult:
     """Label, engineer, split, select, fit the models ``names`` with five-fold
     cross-validation, and choose the best by mean CV AUC. Without ``folds``
-    the models are only fitted, and none is compared.
+    the models are only fitted, and none is compared. Features are selected
+    from ``candidates``.
 
     With ``require_both_classes`` (the training job), training rows of a
     single class raise ``SingleClassError`` before anything is fitted.
@@ -342,7 +343,7 @@ def train(scan: DataFrame, settings: Settings = DEFAULTS, parallelism: int = 6,
     featurized = featurizer(p90).transform(rows).join(
         rows.select("from_address", LABEL, "label", "split", "fold", "weight"), "from_address")
     featurized = materialize(featurized)
-    f_scores = anova_f_scores(featurized.where(F.col("split") == "train")).persist()
+    f_scores = anova_f_scores(featurized.where(F.col("split") == "train"), candidates).persist()
     selected = [r.feature for r in f_scores.where(F.col("rank") <= settings.selected_feature_count)
                 .orderBy("rank").collect()]
 

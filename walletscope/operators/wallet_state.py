@@ -201,6 +201,12 @@ def wallet_updates(state: DataFrame, settings: Settings = DEFAULTS,
         F.col("hash").alias("trigger_transaction"), F.col("block_timestamp").alias("alert_time"))
 
 
+def first_updates(updates: DataFrame) -> DataFrame:
+    """Each wallet's first update, that with the least transaction count."""
+    first = updates.groupBy("wallet_address").agg(F.min_by(F.struct("*"), "transaction_count").alias("first"))
+    return first.select("first.*")
+
+
 # ----------------------------------------------------------------- oracle SQL
 
 def _state_sql() -> str:
@@ -265,3 +271,6 @@ SELECT 'smart_money_wallet_update' AS alert_type, wallet_address, smart_money_sc
        successful_transactions::DOUBLE / transaction_count AS success_rate,
        hash AS trigger_transaction, block_timestamp AS alert_time
 FROM scored_state WHERE smart_money_score > 0.8e0"""
+
+WALLET_UPDATE_CROSSINGS_SQL = f"""SELECT * FROM ({STREAM_WALLET_UPDATES_SQL})
+QUALIFY row_number() OVER (PARTITION BY wallet_address ORDER BY transaction_count) = 1"""

@@ -90,6 +90,11 @@ def daily_alert_summary(spark: SparkSession, folder: str, settings: Settings = D
     return alerts.daily_alert_summary(_admission(spark, folder, settings))
 
 
+def rate_limited_alert_sessions(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sessions of alerts of one kind and wallet that an hour of quiet separates."""
+    return alerts.alert_sessions(_merged(spark, folder), settings)
+
+
 def rejected_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine: alert messages that are not JSON objects, with the reason."""
     return alerts.rejected_alerts(alerts.decode_alerts(tables.alert_messages(spark, folder)))

@@ -39,6 +39,13 @@ def cluster_category(spark: SparkSession, folder: str, settings: Settings = DEFA
     return clustering.cluster_category(wallet_clustering(spark, folder, settings))
 
 
+def named_wallet_segments(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Behaviour cluster of every wallet, named by what the cluster's wallets do."""
+    features = materialize(wallet_jobs.wallet_features(spark, folder, settings))
+    clusters = clustering.wallet_clustering(clustering.cluster_features(features), settings)
+    return clustering.named_segments(clusters, features)
+
+
 def training_scan(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sixteen wallet columns of every wallet with enough transactions."""
     scored = materialize(_scored(spark, folder, settings))
@@ -139,6 +146,20 @@ def train_wallet_classifier(spark: SparkSession, folder: str, settings: Settings
     return training.test_predictions(result)
 
 
+def train_classifier_without_score(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
+                                   bundle_path: str | None = None) -> DataFrame:
+    """The training job without the wallet score among the features: the score also
+    defines the label, so a model that sees it only learns the rule back. Categories
+    are those of ``named_wallet_segments``. Saves and logs as ``train_wallet_classifier``."""
+    scored = materialize(_scored(spark, folder, settings))
+    clusters = clustering.wallet_clustering(clustering.cluster_features(scored), settings)
+    scan = materialize(training.training_scan(scored, clustering.named_segments(clusters, scored), settings))
+    result = training.train(scan, settings, candidates=[c for c in training.CANDIDATES if c != "smart_money_score"])
+    training.save_bundle(result, bundle_path or run_dir(spark, "wallet_classifier"))
+    append_run_metrics(spark, result)
+    return training.test_predictions(result)
+
+
 def classification_report(spark: SparkSession, folder: str,
                           settings: Settings = DEFAULTS) -> DataFrame:
     return training.classification_report(

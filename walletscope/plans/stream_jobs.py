@@ -90,6 +90,19 @@ def stream_wallet_updates(spark: SparkSession, folder: str, settings: Settings =
     return out if out is not None else wallet_updates(spark, folder, settings, threshold).limit(0)
 
 
+def wallet_update_crossings(spark: SparkSession, folder: str, settings: Settings = DEFAULTS,
+                            threshold: float | None = None) -> DataFrame:
+    """Run the wallet-update stream with one message per wallet, and return each
+    wallet's first update, when its running score first exceeded the threshold."""
+    base = run_dir(spark, "wallet_update_crossings")
+    stream.start_wallet_updates(
+        spark, tables.table_path(folder, MESSAGES_GLOB), f"{base}/out", f"{base}/checkpoint",
+        settings, threshold, first_only=True).awaitTermination()
+    out = stream.read_wallet_updates(spark, f"{base}/out")
+    return wallet_state.first_updates(
+        out if out is not None else wallet_updates(spark, folder, settings, threshold).limit(0))
+
+
 def stream_smart_money_processing(spark: SparkSession, folder: str,
                                   settings: Settings = DEFAULTS) -> DataFrame:
     """The whole streaming job: both branches over one topic. Returns the

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from walletscope.config import DEFAULTS, Settings
-from walletscope.operators import profiles, transactions, wallets
+from walletscope.operators import activity, profiles, token_trades, transactions, wallets
 from walletscope.operators.dedup import WALLET_COLUMNS, distinct_transactions
 from walletscope.sources import tables
 
+
 def smart_money_candidates(spark: SparkSession, folder: str,
                            settings: Settings = DEFAULTS) -> DataFrame:
     """Lake transactions meeting the candidate rule, with its four conditions.
@@ -55,3 +56,30 @@ def daily_wallet_performance(spark: SparkSession, folder: str,
     """Per wallet and day: volume, count, success share, gas spent, bursts."""
     txs = distinct_transactions(tables.chain_txs(spark, folder))
     return transactions.daily_wallet_performance(txs, settings)
+
+
+def wallet_behaviour_change(spark: SparkSession, folder: str, factor: float = 5) -> DataFrame:
+    """Wallet days that depart strongly from the wallet's own days before."""
+    return activity.wallet_behaviour_change(daily_wallet_performance(spark, folder), factor)
+
+
+def hourly_volume_spikes(spark: SparkSession, folder: str, factor: float = 3) -> DataFrame:
+    """Clock hours against the trailing day of landed hours."""
+    txs = distinct_transactions(tables.chain_txs(spark, folder), ("hash", "block_timestamp", "value"))
+    return activity.hourly_volume_spikes(txs, factor)
+
+
+def sandwich_attacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Token purchases enclosed in one block by another sender's purchase and sale."""
+    return token_trades.sandwich_attacks(tables.chain_txs(spark, folder))
+
+
+def arbitrage_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Token trades that leave the sender with more of some token and less of none."""
+    return token_trades.arbitrage_trades(tables.chain_txs(spark, folder))
+
+
+def smart_money_token_flows(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Tokens that smart-money wallets take in and give away, per day."""
+    return token_trades.smart_money_token_flows(
+        tables.chain_txs(spark, folder), tables.wallet_registry(spark, folder), threshold)

@@ -90,7 +90,7 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
                          settings: Settings = DEFAULTS, threshold: float | None = None,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
                          publish: Callable[[DataFrame, str], None] | None = None,
-                         source: DataFrame | None = None) -> StreamingQuery:
+                         source: DataFrame | None = None, first_only: bool = False) -> StreamingQuery:
     """Wallet-update branch (``source`` as for the transaction-alert branch).
 
     Per micro-batch and touched wallet: when all of the batch's messages come
@@ -101,7 +101,9 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
     wallet's state is recomputed from its landed history (``landed/``) and
     its update list is replaced in full. Each batch writes the messages of its
     updates to ``update_messages/``, the wallet-update topic; of a recomputed
-    wallet, only those that were not sent before.
+    wallet, only those that were not sent before. With ``first_only`` a wallet
+    has one message, when its score first exceeds the threshold; a late message
+    that moves this moment brings a corrected one.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -161,9 +163,15 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
             states.select("wallet_address", "transaction_count", "mode"),
             ["wallet_address", "transaction_count"])
         updates = write_batch_output(updates, f"{out_dir}/updates", batch_id)
+        sent = read_batches(session, f"{out_dir}/update_messages", before=batch_id) \
+            if n_late or first_only else None
+        if first_only:
+            updates = wallet_state.first_updates(updates)
+            if sent is not None:
+                known = sent.select(F.col("key").alias("wallet_address"), F.lit("delta").alias("mode")).distinct()
+                updates = updates.join(known, ["wallet_address", "mode"], "left_anti")
         payload = wallet_update_json(updates)
-        if n_late:
-            sent = read_batches(session, f"{out_dir}/update_messages", before=batch_id)
+        if n_late and sent is not None:
             payload = payload.join(sent, ["key", "value"], "left_anti")
         payload = write_batch_output(payload, f"{out_dir}/update_messages", batch_id)
         write_batch_output(late.withColumnRenamed("from_address", "wallet_address"),
