@@ -89,3 +89,17 @@ def test_top_wallets_bands(spark):
         .withColumn("transaction_count", F.lit(1))
     got = [(r.wallet_address, r.confidence_band) for r in serving.top_smart_wallets(df).collect()]
     assert got == [("a", "Very High"), ("b", "High"), ("c", "Medium")]
+
+
+def test_segments_are_named_by_what_wallets_do(spark):
+    # Made-up wallets: two per cluster, with means at or just below a limit.
+    rows = [("a", 4, 900.0, 0.9, 50.0, 5.0), ("b", 4, 1100.0, 0.9, 50.0, 5.0),
+            ("c", 0, 1.0, 0.3, 12.0, 5.0), ("d", 0, 1.0, 0.3, 8.0, 5.0),
+            ("e", 1, 1.0, 0.1, 1.0, 10000.0), ("f", 2, 1.0, 0.5, 1.0, 1.0), ("g", 3, 999.0, 0.1, 9.0, 9999.0)]
+    features = spark.createDataFrame(rows, "from_address string, cluster int, avg_transaction_value double, "
+                                           "mev_score double, transactions_per_day double, total_volume double")
+    for renumbered in ("cluster", "4 - cluster"):
+        clusters = features.selectExpr("from_address", f"{renumbered} AS cluster")
+        named = {r[0]: r[2] for r in clustering.named_segments(clusters, features.drop("cluster")).collect()}
+        assert named == {"a": "whale", "b": "whale", "c": "active_trader", "d": "active_trader",
+                         "e": "institutional", "f": "mev_bot", "g": "retail"}

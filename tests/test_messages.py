@@ -265,3 +265,22 @@ def test_bad_messages_are_quarantined_and_large_amounts_survive(spark):
     texts = spark.createDataFrame([("t", 0, i, t) for i, t in enumerate(BAD_TEXTS[:3] + good)],
                                   "topic string, partition int, offset long, message string")
     assert alerts.rejected_alerts(alerts.decode_alerts(texts)).count() == 3
+
+
+def test_wallet_reported_once_across_batches(spark, tmp_path):
+    """One topic message per wallet and moment, whichever way the messages are dealt to batches."""
+    from walletscope.streaming import transaction_stream as ts
+    src = spark.read.parquet(folder("sf0.01") + "/tx_messages.parquet")
+    want = wallet_state.first_updates(wallet_state.wallet_updates(wallet_state.running_wallet_state(
+        messages.parse_transaction_messages(src)), threshold=0.3))
+    landing, out, cp = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
+    for i in range(3):
+        src.where(F.pmod(F.xxhash64("offset"), F.lit(3)) == i).write.parquet(str(landing / f"p{i}"))
+        ts.start_wallet_updates(spark, str(landing / "*"), out, cp, threshold=0.3,
+                                first_only=True).awaitTermination()
+    got = wallet_state.first_updates(ts.read_wallet_updates(spark, out))
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    sent = ts.read_batches(spark, out + "/update_messages")
+    assert ts.wallet_update_json(want).exceptAll(sent.select("key", "value")).count() == 0
+    assert sent.count() == sent.select("key", "value").distinct().count()
