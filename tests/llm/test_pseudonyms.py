@@ -76,6 +76,24 @@ def test_one_value_in_two_forms_stays_linked(spark, a, b):
     assert changed(spark, [a], "another key") != [x]
 
 
+VALUES = ["4111 1111 1111 1111", "4111111111111111", "3782-822463-10005", "123-45-6789", "555-123-4567",
+          "(555) 123-4567", "+1 555 123 4567", "10.20.30.40", "1984-03-12"]
+
+
+@pytest.mark.parametrize("before, after", [
+    ("", " 123"), ("", " 12/27"), ("", " 90210"), ("90210 ", ""), ("12 ", " 34"), ("7 ", " 1234 5678"),
+    ("1234 ", " 1"), ("", " 555-123-4567"), ("123-45-6789 ", " 4111 1111 1111 1111")])
+def test_values_between_other_numbers(spark, before, after):
+    alone = changed(spark, VALUES + [before, after])
+    assert not set(alone[:-2]) & set(VALUES)
+    assert changed(spark, [before + v + after for v in VALUES]) == [alone[-2] + v + alone[-1] for v in alone[:-2]]
+
+
+def test_a_card_number_in_unusual_groups(spark):
+    new, = changed(spark, ["no 41 11 11 11 11 11 11 11, "])
+    assert new != "no 41 11 11 11 11 11 11 11, " and check_digit_right(new)
+
+
 def test_other_text_stays(spark):
     texts = ["Version 2.0.", "4111111111111112", "999.1.1.1", "1984-02-31", "a@b", "12 of 300 (5%)", "1.2.3",
              "0x1234", None, "", "@", "in 1999 and 2001", "3,141,592.65"]

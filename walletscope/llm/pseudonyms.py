@@ -10,6 +10,7 @@ pseudonym in all documents, whatever its punctuation or case.
 Values are validated first, and results stay valid:
 
 * card numbers have 13 to 19 digits and a right check digit, which is worked out anew;
+  they are found among other numbers too, such as a security code or an expiry date;
 * address parts are at most 255;
 * dates exist in the calendar, and map to dates of the same years 1900 to 2099;
 * phone numbers keep their country code and e-mail addresses their top-level domain.
@@ -40,10 +41,16 @@ EMAIL = rf"(?<!{NAME}){NAME}++@(?:[\p{{L}}\p{{N}}-]+\.)+\p{{L}}{{2,}}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 HEX_KEY = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
 DATE = r"(?<![\d./-])(?:\d{4}([/.-])\d{2}\1\d{2}|\d{2}([/.-])\d{2}\2\d{4})(?![/-]?\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# Card numbers as they are printed, the commonest first: a card and its security
+# code also look like a number of 19 digits.
+CARDS = [r"\d{4}(?:[ -]?\d{4}){3}", r"\d{4}[ -]?\d{6}[ -]?\d{4,5}", r"\d{4}(?:[ -]?\d{3}){3}", r"\d{13,19}",
+         r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}(?![ -]?\d)"]
+# Digits in any other groups, without further numbers beside them.
+DIGIT_RUN = r"(?<!\d)(?<!\d[ .-])\d(?:[ -]?\d){12,18}+(?![ .-]?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 COUNTRY = r"\+\d{1,3}[ .-]?"
 PHONE = rf"(?:{COUNTRY}(?:\(\d{{1,4}}\)|\d{{1,4}})|(?<![\d(])\(\d{{3}}\)|(?<![\d.-])\d{{3}}(?=[.-]))(?:[ .-]?\d{{3,4}}){{2}}(?!\d)"
+OTHER_KINDS = "|".join([EMAIL, ADDRESS, HEX_KEY, DATE, SOCIAL, PHONE])
 
 FIRST_DAY, LAST_DAY = "1900-01-01", "2099-12-31"
 DAY_PARTS = (17, 4297)  # whose product is the number of days between, both included
@@ -106,12 +113,28 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), add)
 
 
+def card_numbers(text: Column) -> Column:
+    """All card numbers in ``text`` with a right check digit, those in usual groups first.
+
+    A number may begin within another that fails the check, so each is looked for
+    from every group of digits on.
+    """
+    right = lambda v: check_sum(F.regexp_replace(v, r"\D", "")) % 10 == 0
+    printed = F.concat(*(F.regexp_extract_all(text, F.lit(rf"(?<!\d)(?=({c})(?!\d))"), F.lit(1)) for c in CARDS))
+    runs = F.regexp_extract_all(text, F.lit(DIGIT_RUN), F.lit(0))
+
+    def with_runs(cards: Column) -> Column:
+        alone = lambda r: ~r.rlike(OTHER_KINDS) & ~F.exists(cards, lambda c: F.contains(r, c))
+        return F.concat(cards, F.filter(runs, lambda r: right(r) & alone(r)))
+
+    return F.array_distinct(let(F.filter(printed, right), with_runs))
+
+
 def card_pseudonym(value: Column, key: str) -> Column:
-    """A valid card number for a valid one; others stay."""
+    """A valid card number for another."""
     new = scrambled(F.substr(value, F.lit(1), F.length(value) - 1), key, [DIGITS])
     check = lambda v: F.pmod(-check_sum(F.concat(F.regexp_replace(v, r"\D", ""), F.lit("0"))), F.lit(10))
-    valid = check_sum(F.regexp_replace(value, r"\D", "")) % 10 == 0
-    return F.when(valid, let(new, lambda v: F.concat(v, check(v).cast("string")))).otherwise(value)
+    return let(new, lambda v: F.concat(v, check(v).cast("string")))
 
 
 def address_pseudonym(value: Column, key: str) -> Column:
@@ -165,16 +188,21 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(whole(ADDRESS), address_pseudonym(value, key))
             .when(whole(HEX_KEY), scrambled(value, key, HEX_DIGITS))
             .when(whole(DATE), date_pseudonym(value, key))
-            .when(whole(CARD), card_pseudonym(value, key))
+            .when(whole(r"\d(?:[ -]?\d){12,18}"), card_pseudonym(value, key))
             .otherwise(F.concat(kept_start, scrambled(inner, key, PLAIN), kept_end)))
 
 
 def pseudonymised(text: Column, key: str) -> Column:
     """A struct of ``text`` with pseudonyms and ``n_replaced``, the number of values changed."""
-    pattern = "|".join([EMAIL, ADDRESS, HEX_KEY, DATE, CARD, SOCIAL, PHONE])
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # A pattern can't tell a right check digit, so it lists the text's valid card numbers.
+    pattern = F.when(text.rlike(r"\d(?:[ -]?\d){12}"), let(card_numbers(text), lambda cards: F.when(
+        F.size(cards) > 0, F.concat(F.lit(rf"{OTHER_KINDS}|(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d)")))))
+    pattern = F.coalesce(pattern, F.lit(OTHER_KINDS))
+
+    def replaced(pattern: Column) -> Column:
+        return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda values: rebuilt(values, pattern))
 
-    def rebuilt(values: Column) -> Column:
+    def rebuilt(values: Column, pattern: Column) -> Column:
         new = F.transform(values, lambda v: pseudonym(v, key))
         return let(new, lambda n: F.struct(
             F.array_join(F.flatten(F.zip_with(F.split(text, pattern, -1), n, lambda between, v:
@@ -183,7 +211,7 @@ def pseudonymised(text: Column, key: str) -> Column:
             .alias("n_replaced")))
 
     # Every kind of value has a digit or an @, which most texts lack.
-    return F.when(text.rlike("[0-9@]"), let(found, rebuilt)).otherwise(
+    return F.when(text.rlike("[0-9@]"), let(pattern, replaced)).otherwise(
         F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_replaced")))
 
 
