@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime
 import random
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,25 @@ def test_values_between_other_numbers(spark, before, after):
     assert changed(spark, [before + v + after for v in VALUES]) == [alone[-2] + v + alone[-1] for v in alone[:-2]]
 
 
+def test_addresses_in_other_scripts(spark):
+    values = ["иван.петров@почта.рф", "ИВАН.ПЕТРОВ@ПОЧТА.рф", "νίκος@ταχυδρομείο.ελ", "王小明@例子.中国", "김철수@메일.한국",
+              "राम@डाक.भारत", "ÿßœ@site.example.org", "ひろし٣@site.example.org"]
+    new = changed(spark, values)
+    for old, to in zip(values, new):
+        assert len(old) == len(to) and old.split(".")[-1] == to.split(".")[-1]
+        pairs = [(a, b) for a, b in zip(old.rpartition(".")[0], to) if a.isalnum()]
+        assert sum(a == b for a, b in pairs) <= len(pairs) / 3
+        assert all(b.isalnum() and a.islower() == b.islower() for a, b in pairs)
+    assert new[0].lower() == new[1].lower()
+
+
+def test_every_letter_moves_one_to_one(spark):
+    letters = [chr(c) for c in range(0x80, 0x32400) if unicodedata.category(chr(c))[0] in "LN"]
+    table = spark.createDataFrame([(c,) for c in letters], "c string")
+    to = [r[0] for r in table.select(pseudonyms.moved(F.col("c"), F.lit(1), pseudonyms.PLAIN)).collect()]
+    assert set(to) == set(letters) and not [a for a, b in zip(letters, to) if a == b]
+
+
 def test_a_card_number_in_unusual_groups(spark):
     new, = changed(spark, ["no 41 11 11 11 11 11 11 11, "])
     assert new != "no 41 11 11 11 11 11 11 11, " and check_digit_right(new)

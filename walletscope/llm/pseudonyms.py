@@ -3,9 +3,9 @@
 Found values are e-mail addresses, payment card numbers, phone and social
 security numbers, IPv4 addresses, dates and hexadecimal keys. Each is permuted
 within its own format by a keyed Feistel network: digits stay digits, letters
-stay letters of the same case, punctuation stays where it is. So the text keeps
-its shape, two different values never become one, and a value has the same
-pseudonym in all documents, whatever its punctuation or case.
+stay letters of the same case, in any script, punctuation stays where it is. So
+the text keeps its shape, two different values never become one, and a value has
+the same pseudonym in all documents, whatever its punctuation or case.
 
 Values are validated first, and results stay valid:
 
@@ -21,6 +21,9 @@ the key can undo the permutation, so it has to be kept secret.
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +33,16 @@ ROUNDS = 8  # even, so both halves end where they began
 
 DIGITS = "0123456789"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-MARKED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
-PLAIN = [DIGITS, LETTERS, LETTERS.upper(), MARKED, MARKED.upper()]
+PLAIN = [DIGITS, LETTERS, LETTERS.upper()]
+PAGE = 128  # Unicode gives each script one or more whole pages of this size, or nearly
 HEX_DIGITS = [DIGITS, "abcdef", "ABCDEF"]
 HEX_NUMBER = ["0123456789ABCDEF"]
 
 # An e-mail's run of name characters is read once: it can't begin within the run.
-NAME = r"[\p{L}\p{N}._%+-]"
-EMAIL = rf"(?<!{NAME}){NAME}++@(?:[\p{{L}}\p{{N}}-]+\.)+\p{{L}}{{2,}}"
+# Many scripts write vowels as marks, which stay in place.
+NAME = r"[\p{L}\p{M}\p{N}._%+-]"
+TOP_DOMAIN = r"\.\p{L}[\p{L}\p{M}]+"
+EMAIL = rf"(?<!{NAME}){NAME}++@[\p{{L}}\p{{M}}\p{{N}}-]+(?:\.[\p{{L}}\p{{M}}\p{{N}}-]+)*{TOP_DOMAIN}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 HEX_KEY = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
 DATE = r"(?<![\d./-])(?:\d{4}([/.-])\d{2}\1\d{2}|\d{2}([/.-])\d{2}\2\d{4})(?![/-]?\d)"
@@ -66,6 +71,48 @@ def keyed_number(*parts: Column) -> Column:
     return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
 
 
+@cache
+def other_alphabets() -> str:
+    """A line per page of Unicode with the alphabets, divided by spaces, of its letters and numbers.
+
+    A small letter has the same place in its alphabet as its capital in theirs.
+    Pages full of letters without case, such as most Chinese ones, have an empty line.
+    """
+    chars = [c for c in map(chr, range(PAGE, 0x33480)) if unicodedata.category(c)[0] in "LN"]
+    capitals = {c: c.upper() for c in chars if c != c.upper() and c.upper().lower() == c and len(c.upper()) == 1}
+    single = set(chars) - set(capitals) - set(capitals.values())
+    groups: dict[tuple, str] = {}
+    for char in chars:
+        if char in capitals or char in single:
+            group = ord(char) // PAGE, "small" if char in capitals else unicodedata.category(char)
+            groups[group] = groups.get(group, "") + char
+    alphabets = [g for (_, kind), g in groups.items() if len(g) > 1 and (kind != "Lo" or len(g) < PAGE)]
+    for kind in sorted({k for _, k in groups}):  # letters alone of their kind in a page
+        alphabets.append("".join(g for (_, k), g in groups.items() if k == kind and len(g) == 1))
+    alphabets += ["".join(map(capitals.get, a)) for a in alphabets if a and a[0] in capitals]
+    pages: dict[int, list[str]] = {}
+    for alphabet in alphabets:
+        for page in {ord(c) // PAGE for c in alphabet}:
+            pages.setdefault(page, []).append(alphabet)
+    return "\n".join(" ".join(pages.get(p, [])) for p in range(max(pages) + 1))
+
+
+def moved_elsewhere(char: Column, by: Column) -> Column:
+    """``char``, a letter or number beyond ASCII, moved on within its alphabet or full page."""
+    code = F.ascii(char)
+    page = F.get(F.split(F.lit(other_alphabets()), "\n"), F.floor(code / PAGE).cast("int"))
+    to = code - code % PAGE + F.pmod(code + by, F.lit(PAGE))
+    in_page = F.decode(F.unhex(F.lpad(F.hex(to), 8, "0")), "UTF-32")
+
+    def in_alphabet(alphabet: Column) -> Column:
+        at = F.pmod(F.position(char, alphabet) - 1 + by, F.length(alphabet)) + 1
+        return F.substr(alphabet, at.cast("int"), F.lit(1))
+
+    alphabet = F.filter(F.split(page, " "), lambda a: F.contains(a, char))
+    return F.coalesce(F.get(F.transform(alphabet, in_alphabet), F.lit(0)),
+                      F.when(F.coalesce(page, F.lit("")) == "", in_page), char)
+
+
 def moved(char: Column, by: Column, alphabets: list[str]) -> Column:
     """``char`` moved on within its alphabet."""
     cases = []
@@ -73,15 +120,22 @@ def moved(char: Column, by: Column, alphabets: list[str]) -> Column:
         at = F.position(char, F.lit(alphabet))
         to = F.pmod(at - 1 + F.pmod(by, F.lit(len(alphabet))), F.lit(len(alphabet))) + 1
         cases.append(F.when(at > 0, F.substr(F.lit(alphabet), to.cast("int"), F.lit(1))))
+    if alphabets is PLAIN:
+        cases.append(moved_elsewhere(char, by))
     return F.coalesce(*cases, char)
 
 
 def scrambled(value: Column, key: str, alphabets: list[str]) -> Column:
-    """``value`` with its characters of the alphabets permuted, the others in place."""
-    known = lambda c: F.position(c, F.lit("".join(alphabets))) > 0
+    """``value`` with its characters of the alphabets permuted, the others in place.
+
+    With ``PLAIN``, letters and numbers of all other scripts are permuted too.
+    """
+    def known(char: Column) -> Column:
+        listed = F.position(char, F.lit("".join(alphabets))) > 0
+        return listed | char.rlike(r"[\p{L}\p{N}]") if alphabets is PLAIN else listed
 
     def one_round(halves: Column, turn: Column) -> Column:
-        other = F.lower(F.array_join(halves["right"], ""))
+        other = F.array_join(F.transform(halves["right"], lambda c: F.lower(c)), "")
         return F.struct(halves["right"].alias("left"), F.transform(
             halves["left"], lambda c, i: moved(c, keyed_number(F.lit(key), turn, i, other), alphabets)
         ).alias("right"))
@@ -181,7 +235,7 @@ def date_pseudonym(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    kept_end = F.regexp_extract(value, r"\.\p{L}+$", 0)
+    kept_end = F.regexp_extract(value, rf"{TOP_DOMAIN}$", 0)
     kept_start = F.regexp_extract(value, rf"^{COUNTRY}(?=[(\d])", 0)
     inner = F.substr(value, F.length(kept_start) + 1,
                      F.length(value) - F.length(kept_start) - F.length(kept_end))
