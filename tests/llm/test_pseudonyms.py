@@ -69,7 +69,8 @@ def test_addresses(spark):
 
 @pytest.mark.parametrize("a, b", [
     ("4111111111111111", "4111 1111-1111 1111"), ("Ann.7@site.example.org", "ANN.7@SITE.EXAMPLE.ORG"),
-    ("+1 (017) 555-7713", "(017) 555-7713"), ("1984-03-12", "12.03.1984"), ("1984-03-12", "12/03/1984")])
+    ("+1 (017) 555-7713", "(017) 555-7713"), ("+10175557713", "+1 (017) 555-7713"),
+    ("1984-03-12", "12.03.1984"), ("1984-03-12", "12/03/1984")])
 def test_one_value_in_two_forms_stays_linked(spark, a, b):
     x, y = changed(spark, [a, b])
     plain = lambda t: sorted("".join(c for c in t.lower() if c.isalnum()).removeprefix("1" if t[0] == "+" else ""))
@@ -114,6 +115,16 @@ def test_a_card_number_in_unusual_groups(spark):
     assert new != "no 41 11 11 11 11 11 11 11, " and check_digit_right(new)
 
 
+@pytest.mark.parametrize("code, forms", [
+    ("+1", ["+10175557713", "+1 (017) 555-7713", "+1-017-555-7713", "+1 0175557713"]),
+    ("+44", ["+442079460958", "+44 20 7946 0958", "+44 (20) 7946-0958"]),
+    ("+380", ["+380441234567", "+380 44 123 4567", "+380 (44) 123-4567"])])
+def test_international_numbers_stay_linked(spark, code, forms):
+    new = changed(spark, forms)
+    assert len({"".join(c for c in t if c.isdigit()) for t in new}) == 1
+    assert all(t.startswith(code) and t != f for t, f in zip(new, forms))
+
+
 def test_other_text_stays(spark):
     texts = ["Version 2.0.", "4111111111111112", "999.1.1.1", "1984-02-31", "a@b", "12 of 300 (5%)", "1.2.3",
              "0x1234", None, "", "@", "in 1999 and 2001", "3,141,592.65"]

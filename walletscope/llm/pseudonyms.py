@@ -54,6 +54,9 @@ CARDS = [r"\d{4}(?:[ -]?\d{4}){3}", r"\d{4}[ -]?\d{6}[ -]?\d{4,5}", r"\d{4}(?:[
 DIGIT_RUN = r"(?<!\d)(?<!\d[ .-])\d(?:[ -]?\d){12,18}+(?![ .-]?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 COUNTRY = r"\+\d{1,3}[ .-]?"
+# The international calling codes, none of which begins another.
+CALLING_CODE = (r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+                r"|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d)")
 PHONE = rf"(?:{COUNTRY}(?:\(\d{{1,4}}\)|\d{{1,4}})|(?<![\d(])\(\d{{3}}\)|(?<![\d.-])\d{{3}}(?=[.-]))(?:[ .-]?\d{{3,4}}){{2}}(?!\d)"
 OTHER_KINDS = "|".join([EMAIL, ADDRESS, HEX_KEY, DATE, SOCIAL, PHONE])
 
@@ -236,7 +239,7 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     kept_end = F.regexp_extract(value, rf"{TOP_DOMAIN}$", 0)
-    kept_start = F.regexp_extract(value, rf"^{COUNTRY}(?=[(\d])", 0)
+    kept_start = F.regexp_extract(value, rf"^\+{CALLING_CODE}[ .-]?(?=[(\d])", 0)
     inner = F.substr(value, F.length(kept_start) + 1,
                      F.length(value) - F.length(kept_start) - F.length(kept_end))
     return (F.when(whole(ADDRESS), address_pseudonym(value, key))
