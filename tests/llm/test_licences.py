@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from walletscope.llm import licences
+from walletscope.llm import licence_texts, licences
 
 FILES = [
     ("LICENSE", "The MIT License\n\nPermission is hereby granted"), ("main.c", "int main;"),
@@ -29,6 +29,33 @@ def test_own_and_inherited_licences(spark):
     assert licences.file_licences(table.limit(0)).count() == 0
 
 
+WRAPPED = """/* This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version
+ * {} of the License, or (at your option) any later version.
+ */
+int main;"""
+MIT_BODY = f"Copyright (c) 2020 Some One\n\n{licence_texts.MIT_GRANT}\n\n{licence_texts.MIT_REST}"
+BSD_BODY = "Copyright 2020\n\n" + "\n".join([
+    licence_texts.BSD_TWO_CLAUSES, licence_texts.BSD_DISCLAIMER, "IN NO EVENT SHALL THE AUTHOR BE LIABLE"])
+CODE = "var a=function(b){return b+1};" * 2000
+
+
+def test_bodies_without_title_wrapped_headers_and_very_long_lines(spark):
+    files = {
+        "mit/LICENSE": (MIT_BODY, "MIT"), "mit/x.c": ("code", "MIT"), "bsd/LICENSE": (BSD_BODY, "BSD-2-Clause"),
+        "bsd/three/LICENSE": (BSD_BODY.replace("THIS SOFTWARE", licence_texts.BSD_THIRD_CLAUSE + " THIS SOFTWARE"),
+                              "BSD-3-Clause"), "bsd/x.c": ("code", "BSD-2-Clause"),
+        "one_line/LICENSE": (MIT_BODY.replace("\n", " "), "MIT"),
+        "two.c": (WRAPPED.format(2), "GPL-2.0"), "three.c": (WRAPPED.format(3), "GPL-3.0"),
+        "wrapped.py": ("# Licensed under the Apache\n# License, Version 2.0\ncode", "Apache-2.0"),
+        "small.js": (f"{CODE}/* Released under the MIT License. */{CODE}", "MIT"), "none.js": (CODE, None),
+    }
+    table = spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")
+    found = {r["path"]: r["licence"] for r in licences.file_licences(table).collect()}
+    assert found == {p: licence for p, (_, licence) in files.items()}
+
+
 def test_lines_without_a_telling_word_cannot_reach_the_limit():
     """For any rarity of the words, a notice without its telling words is too short a vector."""
     notices = [["licensed", "under", "the", "mit", "license"], ["under", "the", "gnu", "version"]]

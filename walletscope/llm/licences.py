@@ -6,7 +6,11 @@
    licence is its most similar notice, if the cosine is ``LEAST_COSINE`` or more.
 2. Only lines with a telling word are compared: the heaviest words of each notice,
    so chosen that a line without them can't reach the limit.
-3. A licence file (LICENSE, COPYING, NOTICE and the like) gives its directory its
+3. Passages are compared too, whatever their line breaks and comment marks: from
+   wherever a notice, a standard header or a licence body (``PASSAGES``) seems to
+   begin, as many words as it has. So wrapped headers, licence files without a
+   title and notices within very long lines are found.
+4. A licence file (LICENSE, COPYING, NOTICE and the like) gives its directory its
    licence. A file without a notice inherits from the nearest directory above it
    that has one. Directories, not files, are joined to their ancestors.
 
@@ -19,10 +23,14 @@ alphabetical order of the most similar ones counts.
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletscope.llm.licence_texts import PASSAGES
+from walletscope.llm.words import let
 from walletscope.session import materialize
 
 LEAST_COSINE = 0.7
@@ -52,6 +60,7 @@ NOTICES = [
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)[^/]*$"
 # Words keep inner dots and hyphens, as in 2.0 and BY-NC.
 TOKEN = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+OPENING_WORDS = 3  # by which the beginning of a passage is known
 
 
 def tokens(text: Column) -> Column:
@@ -59,10 +68,9 @@ def tokens(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TOKEN), F.lit(0)))
 
 
-def notice_words(files: DataFrame) -> list[list[str]]:
-    spark = files.sparkSession
-    rows = spark.createDataFrame(list(enumerate(n for _, n in NOTICES)), "at int, notice string")
-    return [r[0] for r in rows.orderBy("at").select(tokens(F.col("notice"))).collect()]
+def in_order(text: str) -> list[str]:
+    """The lower-case words of a text."""
+    return re.findall(TOKEN, text.lower())
 
 
 def word_weights(files: DataFrame, known: set[str]) -> dict[str, float]:
@@ -94,30 +102,74 @@ def telling_words(notices: list[list[str]], weights: dict[str, float]) -> list[s
 
 def squares(words: Column, weights: dict[str, float]) -> Column:
     """Sum of the squared weights of ``words``."""
-    by_word = F.create_map(*(F.lit(x) for w, v in weights.items() for x in (w, v * v)))
-    return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.coalesce(by_word[w], F.lit(1.0)))
+    # One literal: a map of hundreds of literals in every comparison takes long to plan.
+    by_word = F.str_to_map(F.lit(",".join(f"{w}:{v * v}" for w, v in weights.items())), F.lit(","), F.lit(":"))
+    return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.coalesce(by_word[w].cast("double"), F.lit(1.0)))
+
+
+def most_similar(found: Column, templates: list[tuple[str, list[str]]], weights: dict[str, float]) -> Column:
+    """Negative cosine and licence of the template most similar to the distinct words ``found``."""
+    length = F.sqrt(squares(found, weights))
+
+    def compared(length: Column) -> Column:
+        each = []
+        for name, words in templates:
+            shared = F.array_intersect(found, F.split(F.lit(" ".join(words)), " "))
+            whole = math.sqrt(sum(weights[w] ** 2 for w in words))
+            each.append(F.struct((-squares(shared, weights) / length / whole).alias("distance"),
+                                 F.lit(name).alias("licence")))
+        return F.array_min(F.array(*each))
+
+    return let(length, compared)
+
+
+def passages_by_opening() -> dict[str, dict[int, list[tuple[str, list[str]]]]]:
+    """Licence and distinct words of all templates, by the pattern of their first words and their length."""
+    groups: dict[str, dict[int, list]] = {}
+    for name, text in NOTICES + PASSAGES:
+        words = in_order(text)
+        opening = r"[^a-z0-9]+".join(map(re.escape, words[:OPENING_WORDS]))
+        groups.setdefault(opening, {}).setdefault(len(words), []).append((name, list(dict.fromkeys(words))))
+    return groups
+
+
+def most_similar_passage(text: Column, weights: dict[str, float]) -> Column:
+    """As ``most_similar``, for the passages of a lower-case text; null if none begins in it."""
+    groups = passages_by_opening()
+
+    def compared_with(templates: list[tuple[str, list[str]]]) -> Callable[[Column], Column]:
+        return lambda words: most_similar(words, templates, weights)
+
+    def of_group(opening: str, by_length: dict[int, list]) -> Column:
+        rest = max(by_length) - OPENING_WORDS
+        pattern = rf"(?<![a-z0-9])(?=({opening}(?![a-z0-9])(?:[^a-z0-9]++{TOKEN}){{0,{rest}}}+))"
+        begun = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)),
+                            lambda p: F.regexp_extract_all(p, F.lit(TOKEN), F.lit(0)))
+
+        def cut(passage: Column) -> Column:
+            return F.array_min(F.array(*(
+                let(F.array_distinct(F.slice(passage, 1, n)), compared_with(templates))
+                for n, templates in by_length.items())))
+
+        return F.array_min(F.transform(begun, cut))
+
+    anywhere = text.rlike(rf"(?<![a-z0-9])(?:{'|'.join(groups)})(?![a-z0-9])")
+    return F.when(anywhere, F.array_min(F.array(*(of_group(*g) for g in groups.items()))))
 
 
 def noticed(files: DataFrame) -> Column:
     """The licence and cosine of the most similar notice in the column ``text``, or null."""
-    notices = notice_words(files)
-    weights = word_weights(files, {w for words in notices for w in words})
-    telling = "|".join(w.replace(".", r"\.") for w in telling_words(notices, weights))
-
-    def best(line_words: Column) -> Column:
-        found = []
-        for (name, _), words in zip(NOTICES, notices):
-            shared = F.array_intersect(line_words, F.array(*map(F.lit, words)))
-            length = math.sqrt(sum(weights[w] ** 2 for w in words))
-            found.append(F.struct((-squares(shared, weights) / F.sqrt(squares(line_words, weights)) / length)
-                                  .alias("distance"), F.lit(name).alias("licence")))
-        return F.array_min(F.array(*found))
-
+    notices = [(name, list(dict.fromkeys(in_order(text)))) for name, text in NOTICES]
+    weights = word_weights(files, {w for _, text in NOTICES + PASSAGES for w in in_order(text)})
+    short = {w: weights[w] for _, words in notices for w in words}
+    telling = "|".join(w.replace(".", r"\.") for w in telling_words([words for _, words in notices], short))
     lines = F.filter(F.split("text", "\n"), lambda x: F.lower(x).rlike(rf"(?<![a-z0-9])(?:{telling})(?![a-z0-9])"))
-    least = F.array_min(F.transform(F.transform(lines, tokens), best))
-    # Most files have no telling word in any line.
-    return F.when(least["distance"] <= -LEAST_COSINE, F.struct(
-        least["licence"].alias("licence"), F.round(-least["distance"], 6).alias("cosine")))
+    line = F.array_min(F.transform(F.transform(lines, tokens), lambda w: most_similar(w, notices, short)))
+    passage = let(F.lower("text"), lambda text: most_similar_passage(text, weights))
+    # Most files have no telling word in any line and no beginning of a passage.
+    return let(F.array_min(F.array(line, passage)), lambda least: F.when(
+        least["distance"] <= -LEAST_COSINE, F.struct(
+            least["licence"].alias("licence"), F.round(-least["distance"], 6).alias("cosine"))))
 
 
 def directory(path: Column) -> Column:
