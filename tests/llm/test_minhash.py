@@ -29,7 +29,7 @@ def plain_fingerprint(t):
         bins[h >> 55] = min(h, bins.get(h >> 55, h))
     if not bins:
         return ""
-    low = [bins[i if i in bins else min(bins, key=lambda j: minhash.PREFERENCE[i, j])] & 15 for i in range(512)]
+    low = [bins[i if i in bins else next(j for j in minhash.PREFERRED[i] if j in bins)] & 15 for i in range(512)]
     return "".join(f"{x:x}" for x in low)
 
 

@@ -39,8 +39,8 @@ def mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers
 
 
-# Row i holds bin i's order of preference among all bins: the least number comes first.
-PREFERENCE = mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS)
+# Row i holds all bins in the order in which bin i prefers them.
+PREFERRED = mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS).argsort(axis=1)
 
 
 def shingle_hashes(text: str | None) -> np.ndarray:
@@ -56,9 +56,14 @@ def shingle_hashes(text: str | None) -> np.ndarray:
 
 def densified(filled: np.ndarray) -> np.ndarray:
     """For each bin the one it takes its value from: itself if it is ``filled``."""
-    source, have = np.arange(BINS), np.flatnonzero(filled)
-    lacking = np.flatnonzero(~filled)
-    source[lacking] = have[PREFERENCE[np.ix_(lacking, have)].argmin(axis=1)]
+    source, lacking = np.arange(BINS), np.flatnonzero(~filled)
+    start, width = 0, 8
+    while len(lacking):
+        offered = PREFERRED[lacking, start:start + width]
+        fits = filled[offered]
+        found = fits.any(axis=1)
+        source[lacking[found]] = offered[found, fits[found].argmax(axis=1)]
+        lacking, start, width = lacking[~found], start + width, 2 * width
     return source
 
 
