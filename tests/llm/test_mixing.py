@@ -52,6 +52,17 @@ def test_every_source_comes_near_its_target(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mixture(docs.repartition(7)).collect()))
 
 
+@pytest.mark.parametrize("shard_slots", [1024, 32])
+def test_small_sources_come_near_their_targets(spark, monkeypatch, shard_slots):
+    """Sources of one or two blocks beside a large one, in one shard and in many."""
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", shard_slots)
+    sizes = {f"s{n:02}": 100 + 100 * (n % 2) for n in range(16)} | {"z": 60_000}
+    docs = spark.createDataFrame([(i, s, "w " * n) for i, (s, n) in enumerate(sizes.items())],
+                                 "doc_id long, source string, text string")
+    for r in mixing.mixture(docs).collect():
+        assert r["taken"] == pytest.approx(r["target"], rel=0.03), r
+
+
 def test_mixed_texts_hold_the_counted_words(spark):
     docs = corpus(odd_texts() + [(100, text(random.Random(3), 5000))], spark)
     counted = Counter()

@@ -8,7 +8,9 @@
    again by weight.
 3. The output is dealt into shards. Each shard draws how many blocks it takes
    from each source: the whole part of the expected count, and a multinomial
-   draw for the slots that remain.
+   draw for the slots that remain, stratified so that small sources stay near
+   their target. A source at its limit gives every block ``max_repeats`` times,
+   spread over the shards.
 4. A source's n-th slot maps to a block through a pseudorandom permutation of
    the block indexes, a new one for each pass over the source, and slots and
    blocks are joined by index.
@@ -142,24 +144,34 @@ def drawn_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORD
     shares = (wanted.withColumn("shards", F.ceil(F.sum("wanted").over(everything) / slots))
               .withColumn("expected", F.col("wanted") / F.col("shards"))
               .withColumn("whole", F.floor("expected"))
-              .withColumn("part", F.col("expected") - F.col("whole"))
+              .withColumn("full", F.col("target") >= F.col("source_size") * max_repeats)
+              .withColumn("part", F.when(F.col("full"), 0.0).otherwise(F.col("expected") - F.col("whole")))
               .withColumn("parts", F.sum("part").over(everything))
               .withColumn("high", F.try_divide(F.sum("part").over(running), "parts"))
               .withColumn("low", F.col("high") - F.try_divide("part", "parts")))
     by_shard = shares.withColumn("shard", F.explode(F.sequence(F.lit(1), F.col("shards"))))
-    # Every source of a shard sees the same draws and counts those in its range.
-    draws = F.filter(
-        F.sequence(F.lit(0), F.round("parts").cast("int")),
-        lambda i: (i > 0) & (uniform(F.lit(seed), F.col("shard"), i) >= F.col("low"))
-        & (uniform(F.lit(seed), F.col("shard"), i) < F.col("high")))
-    counted = by_shard.withColumn("n", F.col("whole") + F.size(draws))
+    # Every source of a shard sees the same draws, one from each of equal ranges, and
+    # counts those in its own range.
+    n_draws = F.round("parts").cast("int")
+
+    def draw(i: Column) -> Column:
+        return (i - 1 + uniform(F.lit(seed), F.col("shard"), i)) / n_draws
+
+    draws = F.filter(F.sequence(F.lit(0), n_draws),
+                     lambda i: (i > 0) & (draw(i) >= F.col("low")) & (draw(i) < F.col("high")))
+
+    def up_to(shard: Column) -> Column:
+        return F.floor(F.col("n_blocks") * max_repeats * shard / F.col("shards"))
+
+    counted = by_shard.withColumn("n", F.when(F.col("full"), up_to(F.col("shard")) - up_to(F.col("shard") - 1))
+                                  .otherwise(F.col("whole") + F.size(draws)))
     earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     numbered = (counted.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
                 .where("n > 0").repartition(tasks, "shard")
                 .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
                 .withColumn("index", F.col("before") + F.col("turn") - 1)
                 .withColumn("lap", F.floor(F.col("index") / F.col("n_blocks"))))
-    # A source at its limit has no more blocks for a draw above the expected count.
+    # A source close to its limit may draw a block more than it has.
     return numbered.where(F.col("lap") < max_repeats).select(
         "shard", "source", "turn",
         permuted(F.col("index") % F.col("n_blocks"), F.col("n_blocks"), F.lit(seed),
