@@ -65,3 +65,18 @@ def test_lines_without_a_telling_word_cannot_reach_the_limit():
         for words in notices:
             rest = math.sqrt(sum(weights[w] ** 2 for w in words if w not in telling))
             assert rest < licences.LEAST_COSINE * math.sqrt(sum(weights[w] ** 2 for w in words))
+
+
+def test_names_of_licence_files(spark):
+    """Only files that hold a licence pass it on to the others of their folder."""
+    names = {"LICENSE": True, "lib/MIT-LICENSE": True, "LICENSE-APACHE-2.0.txt": True, "COPYING.LESSER": True,
+             "license.md": True, "src/license_utils.py": False, "licensing.go": False, "license/x.c": False}
+    rows = spark.createDataFrame([(n,) for n in names], "path string")
+    found = {r["path"] for r in rows.where(rows["path"].rlike(licences.LICENCE_FILE)).collect()}
+    assert found == {n for n, holds in names.items() if holds}
+
+
+def test_a_word_of_very_many_parts(spark):
+    table = spark.createDataFrame([("a.c", "a-" * 100_000 + "\nReleased under the MIT License")],
+                                  "path string, text string")
+    assert [r["licence"] for r in licences.file_licences(table).collect()] == ["MIT"]

@@ -57,9 +57,11 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 
-LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice|unlicense)[^/]*$"
+# Such as LICENSE, MIT-LICENSE, LICENSE-APACHE-2.0.txt or COPYING.LESSER, but not license_utils.py.
+LICENCE_FILE = (r"(?i)(^|/)([a-z0-9.]+[-_.])*(licen[cs]es?|copying|notice|unlicense)([-_][a-z0-9]+)*"
+                r"(\.(\d+|txt|text|md|markdown|rst|adoc|html?|lesser|lib))*$")
 # Words keep inner dots and hyphens, as in 2.0 and BY-NC.
-TOKEN = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
+TOKEN = r"[a-z0-9]++(?:[.-][a-z0-9]++)*+"
 OPENING_WORDS = 3  # by which the beginning of a passage is known
 
 
