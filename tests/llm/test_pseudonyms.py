@@ -127,7 +127,8 @@ def test_international_numbers_stay_linked(spark, code, forms):
 
 def test_other_text_stays(spark):
     texts = ["Version 2.0.", "4111111111111112", "999.1.1.1", "1984-02-31", "a@b", "12 of 300 (5%)", "1.2.3",
-             "0x1234", None, "", "@", "in 1999 and 2001", "3,141,592.65"]
+             "0x1234", None, "", "@", "in 1999 and 2001", "3,141,592.65",
+             "123.456.789 Euro", "100-200-300 ms", "x@" + "b." * 100_000 + "7"]
     assert changed(spark, texts) == texts
 
 
@@ -137,3 +138,10 @@ def test_rows_keep_their_other_columns(spark):
     assert new.columns == table.columns
     assert sorted(map(str, new.collect())) == sorted(map(str, table.collect()))
     assert pseudonyms.with_pseudonyms(corpus([], spark), "k").count() == 0
+
+
+def test_very_long_addresses(spark):
+    """A name of 100,000 letters and a domain of as many parts, of which only 127 can be one."""
+    long_name, long_domain = changed(spark, ["a" * 100_000 + "@site.example.org", "x@" + "b." * 100_000 + "com"])
+    assert len(long_name) == 100_017 and not long_name.startswith("aaaaaaaaaa")
+    assert len(long_domain) == 200_005

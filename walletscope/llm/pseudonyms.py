@@ -39,10 +39,10 @@ HEX_DIGITS = [DIGITS, "abcdef", "ABCDEF"]
 HEX_NUMBER = ["0123456789ABCDEF"]
 
 # An e-mail's run of name characters is read once: it can't begin within the run.
-# Many scripts write vowels as marks, which stay in place.
+# Many scripts write vowels as marks, which stay in place. A domain has 127 parts at most.
 NAME = r"[\p{L}\p{M}\p{N}._%+-]"
 TOP_DOMAIN = r"\.\p{L}[\p{L}\p{M}]+"
-EMAIL = rf"(?<!{NAME}){NAME}++@[\p{{L}}\p{{M}}\p{{N}}-]+(?:\.[\p{{L}}\p{{M}}\p{{N}}-]+)*{TOP_DOMAIN}"
+EMAIL = rf"(?<!{NAME}){NAME}++@[\p{{L}}\p{{M}}\p{{N}}-]+(?:\.[\p{{L}}\p{{M}}\p{{N}}-]+){{0,126}}{TOP_DOMAIN}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 HEX_KEY = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])"
 DATE = r"(?<![\d./-])(?:\d{4}([/.-])\d{2}\1\d{2}|\d{2}([/.-])\d{2}\2\d{4})(?![/-]?\d)"
@@ -57,7 +57,9 @@ COUNTRY = r"\+\d{1,3}[ .-]?"
 # The international calling codes, none of which begins another.
 CALLING_CODE = (r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
                 r"|(?:2[1-689]|3[578]|42|5[09]|6[7-9]|8[0578]|9[679])\d)")
-PHONE = rf"(?:{COUNTRY}(?:\(\d{{1,4}}\)|\d{{1,4}})|(?<![\d(])\(\d{{3}}\)|(?<![\d.-])\d{{3}}(?=[.-]))(?:[ .-]?\d{{3,4}}){{2}}(?!\d)"
+# Without a country code, a number has groups of 3, 3 and 4 digits; amounts have threes only.
+PHONE = (rf"(?:{COUNTRY}(?:\(\d{{1,4}}\)|\d{{1,4}})(?:[ .-]?\d{{3,4}}){{2}}"
+         r"|(?:(?<![\d(])\(\d{3}\)|(?<![\d.-])\d{3}(?=[.-]))[ .-]?\d{3}[ .-]?\d{4})(?!\d)")
 OTHER_KINDS = "|".join([EMAIL, ADDRESS, HEX_KEY, DATE, SOCIAL, PHONE])
 
 FIRST_DAY, LAST_DAY = "1900-01-01", "2099-12-31"
@@ -133,15 +135,13 @@ def scrambled(value: Column, key: str, alphabets: list[str]) -> Column:
 
     With ``PLAIN``, letters and numbers of all other scripts are permuted too.
     """
-    def known(char: Column) -> Column:
-        listed = F.position(char, F.lit("".join(alphabets))) > 0
-        return listed | char.rlike(r"[\p{L}\p{N}]") if alphabets is PLAIN else listed
+    known = r"[\p{L}\p{N}]" if alphabets is PLAIN else f"[{''.join(alphabets)}]"
 
     def one_round(halves: Column, turn: Column) -> Column:
-        other = F.array_join(F.transform(halves["right"], lambda c: F.lower(c)), "")
-        return F.struct(halves["right"].alias("left"), F.transform(
-            halves["left"], lambda c, i: moved(c, keyed_number(F.lit(key), turn, i, other), alphabets)
-        ).alias("right"))
+        other = F.lower(F.array_join(halves["right"], ""))
+        return let(F.sha2(F.concat_ws("|", F.lit(key), turn, other), 256), lambda digest: F.struct(
+            halves["right"].alias("left"), F.transform(
+                halves["left"], lambda c, i: moved(c, keyed_number(digest, i), alphabets)).alias("right")))
 
     def permuted(chars: Column) -> Column:
         half = F.floor(F.size(chars) / 2).cast("int")
@@ -151,14 +151,10 @@ def scrambled(value: Column, key: str, alphabets: list[str]) -> Column:
                            lambda s: F.concat(s["left"], s["right"]))
 
     def put_back(done: Column) -> Column:
-        return F.aggregate(
-            characters(value), F.struct(F.lit(0).alias("n"), F.lit("").alias("text")),
-            lambda s, c: F.struct((s["n"] + known(c).cast("int")).alias("n"),
-                                  F.concat(s["text"], F.when(known(c), F.get(done, s["n"])).otherwise(c))
-                                  .alias("text")),
-            lambda s: s["text"])
-
-    return let(let(F.filter(characters(value), known), permuted), put_back)
+        return F.array_join(F.zip_with(F.split(value, known, -1), done, lambda between, c: F.concat(
+            between, F.coalesce(c, F.lit("")))), "")
+
+    return let(let(F.regexp_extract_all(value, F.lit(known), F.lit(0)), permuted), put_back)
 
 
 def check_sum(digits: Column) -> Column:

@@ -3,6 +3,8 @@ operator over all their rows and returns its result as a table."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,16 @@ from walletscope.llm import (
     toxicity)
 from walletscope.sources.tables import read_table
 
-# The session setting that holds the secret key of the pseudonyms, and the key
-# for data that needs none, such as invented test tables.
+# The session setting that holds the secret key of the pseudonyms.
 KEY_SETTING = "spark.walletscope.pseudonymKey"
-OPEN_KEY = "not secret"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, OPEN_KEY)
+    """The secret key of the session. Where none is set, a random one is drawn for the
+    session, so pseudonyms stay linked within it but not with those of other sessions."""
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
