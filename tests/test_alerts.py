@@ -167,7 +167,8 @@ def test_consumer_resumes_or_recomputes(spark, tmp_path, descending):
                       (consumer_counts(spark, out), alerts.alert_counts(whole)),
                       (consumer_history(spark, out), alerts.alert_history(whole))):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert (spark.read.parquet(out + "/recomputed").count() > 0) == descending
+    withdrawn = spark.read.parquet(out + "/history").where("change = -1").count()
+    assert withdrawn == 0 or descending
     outbox = spark.read.parquet(out + "/outbox")
     keys = ["topic", "partition", "offset", "channel", "recipient"]
     assert outbox.count() == outbox.select(*keys).distinct().count()

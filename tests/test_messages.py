@@ -137,13 +137,14 @@ def test_wallet_stream_resumes_or_recomputes(spark, tmp_path, descending):
     landing, out, cp = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "cp")
     for i, part in enumerate(parts):
         part.write.parquet(str(landing / f"p{i}"))
-        ts.start_wallet_updates(spark, str(landing / "*"), out, cp).awaitTermination()
+        ts.start_wallet_updates(spark, str(landing / "*"), out, cp, threshold=0.3).awaitTermination()
     got = ts.read_wallet_updates(spark, out)
     want = wallet_state.wallet_updates(wallet_state.running_wallet_state(
-        messages.parse_transaction_messages(src)))
+        messages.parse_transaction_messages(src)), threshold=0.3)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    recomputed = spark.read.parquet(out + "/recomputed").count()
-    assert (recomputed > 0) == descending
+    changes = read_batches(spark, out + "/updates")
+    corrected = changes.count() - changes.select("wallet_address", "position").distinct().count()
+    assert (corrected > 0) == descending
     sent = read_batches(spark, out + "/update_messages").select("key", "value")
     assert sent.count() == sent.distinct().count() > 0
     assert ts.wallet_update_json(want).exceptAll(sent).count() == 0
@@ -202,24 +203,11 @@ def test_batch_outputs_are_written_once(spark, tmp_path):
         f"{table}/batch_id=0/attempt=broken")
     assert read_batches(spark, table) is None
     write_batch_output(df, table, 0)
-    write_batch_output(df, table, 0)  # a replayed batch keeps the finished output
+    write_batch_output(spark.range(9), table, 0)  # a replayed batch keeps the finished output
     write_batch_output(df.limit(0), table, 1)
     assert read_batches(spark, table).count() == 5
 
 
-def test_snapshots_replace_earlier_versions(spark, tmp_path, monkeypatch):
-    from walletscope.streaming import versions
-    monkeypatch.setattr(versions, "SNAPSHOT_EVERY", 2)
-    table = str(tmp_path / "t")
-    for batch in range(5):
-        rows = spark.createDataFrame([(None if batch == 1 else f"k{batch % 2}", batch)], "k string, v int")
-        versions.write_version(rows, table, batch, ["k"])
-    assert sorted(versions.finished_outputs(spark, table + "_snapshots")) == [1, 3]
-    newest = {before: {r.k: r.v for r in versions.latest_before(spark, table, before, ["k"]).collect()}
-              for before in (1, 4, 5)}
-    assert newest == {1: {"k0": 0}, 4: {"k0": 2, None: 1, "k1": 3}, 5: {"k0": 4, None: 1, "k1": 3}}
-
-
 def test_topic_messages_keep_nulls_and_shape(spark):
     import json as _json
 

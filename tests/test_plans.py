@@ -64,23 +64,6 @@ def test_time_range_scan_prunes_lake_partitions(spark, tmp_path):
     assert "block_date#" in plan and ">= 2025-03-10" in plan
 
 
-def test_landed_history_reads_only_the_keys_buckets(spark, tmp_path):
-    import re
-
-    from pyspark.sql import functions as F
-
-    from walletscope.streaming.versions import key_bucket, landed_history, write_batch_output
-    rows = spark.range(0, 3000).select(
-        F.format_string("w%d", F.col("id") % 200).alias("from_address"), "id")
-    write_batch_output(rows.withColumn("_bucket", key_bucket("from_address")), str(tmp_path / "landed"), 0,
-                       "_bucket")
-    keys = spark.createDataFrame([("w7",), ("w42",)], "from_address string")
-    history = landed_history(spark, str(tmp_path / "landed"), 0, keys, ["from_address"])
-    assert history.count() == rows.where(F.col("from_address").isin("w7", "w42")).count()
-    filters = re.findall(r"PartitionFilters: \[[^\]]*\]", _plan(history))
-    assert filters and "_bucket" in filters[0] and " IN (" in filters[0]
-
-
 def test_calldata_is_never_shuffled(spark):
     from walletscope.plans import transaction_jobs
     for job in (transaction_jobs.smart_money_candidates, transaction_jobs.watchlist_match):

@@ -94,16 +94,11 @@ def profile_score(total_volume: Column, success_rate: Column, balance: Column,
 
 # ---------------------------------------------------------------- running wallet
 
-def running_wallet_score(total_volume: Column, successful: Column, count: Column,
-                         unique_recipients: Column, high_gas: Column) -> Column:
+def running_wallet_score(total_volume, successful, count, unique_recipients, high_gas, cap=cap):
     """0.3 cap(volume/1000) + 0.25 success + 0.2 cap(n/100) + 0.15 cap(recipients/50)
-    + 0.1 cap(high_gas/n)."""
-    n = count.cast("double")
-    return (F.lit(0.3) * cap(total_volume / F.lit(1000.0))
-            + F.lit(0.25) * (successful.cast("double") / n)
-            + F.lit(0.2) * cap(n / F.lit(100.0))
-            + F.lit(0.15) * cap(unique_recipients.cast("double") / F.lit(50.0))
-            + F.lit(0.1) * cap(high_gas.cast("double") / n))
+    + 0.1 cap(high_gas/n). Takes columns, or plain numbers with a ``cap`` for those."""
+    return (0.3 * cap(total_volume / 1000.0) + 0.25 * (successful / count) + 0.2 * cap(count / 100.0)
+            + 0.15 * cap(unique_recipients / 50.0) + 0.1 * cap(high_gas / count))
 
 
 def confidence_band(score: Column) -> Column:

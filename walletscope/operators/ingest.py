@@ -33,7 +33,12 @@ INGESTED_COLUMNS = ["hash", "block_number", "block_timestamp", "from_address", "
 
 
 def normalize_raw_transactions(blocks: DataFrame) -> DataFrame:
-    """One normalised row per distinct transaction hash of the landed blocks.
+    """One normalised row per distinct transaction hash of the landed blocks."""
+    return flattened_blocks(blocks).distinct()
+
+
+def flattened_blocks(blocks: DataFrame) -> DataFrame:
+    """One normalised row per transaction of each landed block, copies included.
 
     Addresses are lower-cased, a missing recipient becomes '', wei text
     becomes exact ETH (decimal(36,18)), and the block's epoch seconds become a
@@ -43,7 +48,7 @@ def normalize_raw_transactions(blocks: DataFrame) -> DataFrame:
         F.col("number").alias("block_number"),
         F.timestamp_seconds("timestamp").alias("block_timestamp"),
         F.explode("transactions").alias("tx"))
-    rows = flat.select(
+    return flat.select(
         F.col("tx.hash").alias("hash"), "block_number", "block_timestamp",
         F.lower("tx.from").alias("from_address"),
         F.coalesce(F.lower("tx.to"), F.lit("")).alias("to_address"),
@@ -52,7 +57,6 @@ def normalize_raw_transactions(blocks: DataFrame) -> DataFrame:
         F.col("tx.gas").alias("gas_limit"),
         F.col("tx.input").alias("input_data"),
         F.col("tx.transactionIndex").alias("tx_index"))
-    return rows.distinct()
 
 
 def is_transfer_log(log: Column) -> Column:

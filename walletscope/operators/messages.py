@@ -108,15 +108,15 @@ def with_flags_and_score(parsed: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 
 def transaction_alerts(scored: DataFrame, settings: Settings = DEFAULTS,
-                       threshold: float | None = None) -> DataFrame:
-    """One alert per scored message at or above the threshold."""
+                       threshold: float | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One alert per scored message at or above the threshold; it keeps the columns ``keep``."""
     t = settings.smart_money_threshold if threshold is None else threshold
     return scored.where(F.col("smart_money_score") >= F.lit(t)).select(
         "partition", "offset", F.lit(TRANSACTION_ALERT).alias("alert_type"),
         F.col("hash").alias("transaction_hash"), "from_address", "to_address", "value",
         "gas_price", "smart_money_score", "block_number",
         F.col("block_timestamp").alias("alert_time"),
-        F.struct(*FLAG_COLUMNS).alias("characteristics"))
+        F.struct(*FLAG_COLUMNS).alias("characteristics"), *keep)
 
 
 def alert_json(alerts: DataFrame) -> DataFrame:

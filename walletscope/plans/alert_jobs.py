@@ -11,6 +11,11 @@ from walletscope.operators.serving import publish_snapshot, read_snapshot
 from walletscope.session import run_dir
 from walletscope.sources import tables
 from walletscope.streaming.alert_stream import current_admission, start_alert_consumer
+from walletscope.streaming.block_ingest import start_block_ingest
+from walletscope.streaming.block_notifications import read_notifications, start_block_notifications
+
+NOTIFICATION = ("alert_type string, wallet_address string, transaction_hash string, alert_time timestamp, "
+                "severity string, channels array<string>")
 
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +100,20 @@ def rate_limited_alert_sessions(spark: SparkSession, folder: str, settings: Sett
     return alerts.alert_sessions(_merged(spark, folder), settings)
 
 
+def landed_block_notifications(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The whole chain over the landed blocks: their transactions go to the lake, the alerts they
+    raise to their topics, and the admitted ones are returned as notifications."""
+    base = run_dir(spark, "landed_block_notifications")
+    blocks, receipts = tables.table_path(folder, "chain_block[s]"), tables.tx_receipts(spark, folder)
+    queries = [
+        start_block_ingest(spark, blocks, receipts, f"{base}/lake", f"{base}/lake-checkpoint"),
+        start_block_notifications(spark, blocks, receipts, f"{base}/out", f"{base}/checkpoint", settings)]
+    for query in queries:
+        query.awaitTermination()
+    found = read_notifications(spark, f"{base}/out")
+    return found if found is not None else spark.createDataFrame([], NOTIFICATION)
+
+
 def rejected_alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine: alert messages that are not JSON objects, with the reason."""
     return alerts.rejected_alerts(alerts.decode_alerts(tables.alert_messages(spark, folder)))

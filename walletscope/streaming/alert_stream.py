@@ -1,56 +1,81 @@
 """The alert consumer as a streaming job over both alert topics.
 
-Each micro-batch decodes its messages (undecodable ones go to a quarantine
-folder) and lands the decoded alerts. Admission is then decided per rate key
--- (kind, wallet) -- touched by the batch:
-
-* when all of the batch's alerts of a key come after the key's last decided
-  alert (the usual case), the key resumes from its stored state (last alert
-  time, last admitted time, session in progress) and only the new alerts
-  are decided; they are written as a delta;
-* when an alert arrives late (it sorts before an already decided one), the
-  key's decisions are recomputed from its landed history and replace the
-  earlier ones in full.
-
-Either way admission follows alert time, not arrival order, so late or
-redelivered messages and restarts leave the result unchanged.
-
-Each batch also appends to the history the alerts it admitted, and those that a
-late alert displaced as withdrawn; adds both to the counts by kind and severity;
-and writes outbox rows, for configured channels, for alerts admitted for the
-first time. Renderings and gauges come from the current view with the batch
-operators.
+An alert is admitted if no alert of its kind and wallet was admitted within the hour before.
+That decision runs over the alerts of each kind and wallet in order of alert time, in Spark's
+keyed state store (see ``ordered_fold``), so late or redelivered messages and restarts leave
+the result unchanged.
+
+Each batch appends to the history the alerts it admitted, and those that a late alert displaced
+as withdrawn; adds both to the counts by kind and severity; and writes outbox rows, for
+configured channels, for alerts admitted for the first time. Undecodable messages go to a
+quarantine folder. Renderings and gauges come from the history with the batch operators.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import alerts
 from walletscope.session import pin_utc
-from walletscope.streaming.versions import (
-    current_rows, key_bucket, landed_history, latest_before, read_batches, write_batch_output,
-    write_version)
+from walletscope.streaming.ordered_fold import Fold, ordered_fold, position, sortable
+from walletscope.streaming.versions import read_batches, write_batch_output
 
 ALERT_MESSAGE_SCHEMA = "topic string, partition int, offset long, received_at timestamp, message string"
 
-_KEY = ["_kt", "_kw"]
-_ID = ["topic", "partition", "offset"]
+RATE_KEY = ["_kt", "_kw"]
+SPAN_SECONDS = 6 * 3600  # whose alerts of one kind and wallet are read and written together
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+REJECTED = "rejected"
 
 
-def _decided(rows: DataFrame, decisions: DataFrame, mode: str) -> DataFrame:
-    return (alerts.with_severity(rows).join(decisions.select(*_ID, "admitted"), _ID)
-            .withColumn("channels", alerts.channels(F.col("severity")))
-            .withColumn("mode", F.lit(mode)))
+def admission_fold(cooldown_seconds: int) -> Fold:
+    """Admits an event if the last admitted one is at least the cool-down older."""
 
+    def step(last, event, _):
+        if last is None or event["at"] - last >= cooldown_seconds * 1_000_000:
+            return event["at"], True
+        return last, None
 
-def _standing(history: DataFrame) -> DataFrame:
-    """The alerts of the history that were admitted and not withdrawn since."""
-    last = history.groupBy(*_ID).agg(F.sum("change").alias("net"), F.any_value(F.struct("*")).alias("alert"))
-    return last.where("net > 0").select("alert.*").drop("change", "batch_id")
+    return step
+
+
+def admission_changes(graded: DataFrame, order: list[Column], settings: Settings,
+                      withdrawn: str = "false", echo: bool = False) -> DataFrame:
+    """The stream of changes of admissions, to be read by ``as_changes``. ``order`` tells
+    apart alerts of one time; ``withdrawn`` is true for
+    alerts that take back an earlier one."""
+    at = F.unix_micros("alert_time")
+    alert = F.to_json(F.struct(F.coalesce(at, F.lit(0)).alias("at"), F.struct(*graded.columns).alias("alert")),
+                      EXACT_TIMES)
+    events = graded.select(
+        *alerts.rate_keys(graded), position(sortable(at), *order).alias("position"),
+        F.coalesce(F.floor(at / (SPAN_SECONDS * 1_000_000)), F.lit(-(1 << 40))).alias("span"),
+        F.lit(None).cast("string").alias("mark"), F.when(~F.expr(withdrawn), alert).alias("payload"))
+    return ordered_fold(events, RATE_KEY, admission_fold(settings.alert_cooldown_seconds), None, echo)
+
+
+def as_changes(written: DataFrame, schema: T.StructType) -> DataFrame:
+    """Admission changes as alerts of the given schema with ``change`` (1 admitted, -1
+    withdrawn), ``repeated`` (admitted before) and the identifying ``position``."""
+    alert = F.from_json("payload", T.StructType([T.StructField("alert", schema)]), EXACT_TIMES)["alert"]
+    return written.select(alert.alias("a"), *RATE_KEY, "position", "repeated", F.when(
+        F.col("result").isNull(), -1).otherwise(1).alias("change")).select(
+        "a.*", *RATE_KEY, "position", "repeated", "change")
+
+
+def write_admissions(changes: DataFrame, out_dir: str, batch_id: int, settings: Settings,
+                     identity: list[str]) -> None:
+    """Add one batch's changes to the history, the counts and the outbox."""
+    history = write_batch_output(changes, f"{out_dir}/history", batch_id)
+    write_batch_output(history.groupBy(
+        F.coalesce("alert_type", F.lit("unknown")).alias("alert_type"), "severity").agg(
+        F.sum("change").alias("alerts")), f"{out_dir}/counts", batch_id)
+    announced = history.where("change = 1 and not repeated").withColumn("admitted", F.lit(True))
+    write_batch_output(alerts.routing_outbox(announced, settings, identity), f"{out_dir}/outbox", batch_id)
 
 
 def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
@@ -66,81 +91,39 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         source = reader.parquet(source_path)
+    decoded = alerts.decode_alerts(source)
+    graded = alerts.with_severity(alerts.merged_alerts(decoded)).withColumn(
+        "channels", alerts.channels(F.col("severity")))
+    order = [F.col("topic"), sortable(F.col("partition")), sortable(F.col("offset"))]
+    rejects = alerts.rejected_alerts(decoded)
+    nothing = F.lit(None).cast("string")
+    both = admission_changes(graded, order, settings).unionByName(rejects.select(
+        *(nothing.alias(k) for k in RATE_KEY), nothing.alias("position"), F.to_json(F.struct("*")).alias("payload"),
+        F.lit(REJECTED).alias("result"), nothing.alias("former"), F.lit(False).alias("repeated")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        decoded = alerts.decode_alerts(batch)
-        write_batch_output(alerts.rejected_alerts(decoded), f"{out_dir}/quarantine", batch_id)
-        merged = alerts.merged_alerts(decoded)
-        keyed = merged.select("*", *alerts.rate_keys(merged))
-        new = write_batch_output(keyed.withColumn("_bucket", key_bucket(*_KEY)),
-                                 f"{out_dir}/landed", batch_id, "_bucket").drop("_bucket")
-        points = latest_before(session, f"{out_dir}/resume", batch_id, _KEY)
-        if points is None:
-            # Nothing decided before: every key starts from scratch.
-            status = None
-            in_order = new.select(*_KEY).distinct()
-            late = new.select(*_KEY).limit(0)
-            n_late, n_fresh = 0, 1
-        else:
-            first = new.groupBy(*_KEY).agg(F.min(F.struct(
-                F.unix_micros("alert_time").alias("_t"), *_ID)).alias("_first"))
-            status = first.join(points.select(*_KEY, "last_key"), _KEY, "left").withColumn(
-                "_late", F.coalesce(F.col("_first") <= F.col("last_key"), F.lit(False)))
-            status = status.select(*_KEY, "_late").persist()
-            in_order = status.where(~F.col("_late")).select(*_KEY)
-            late = status.where(F.col("_late")).select(*_KEY)
-            n_late, n_fresh = status.agg(F.count_if("_late"),
-                                         F.count_if(~F.col("_late"))).first()
-        admissions, resumes, cached = [], [], []
-        if n_fresh or not n_late:
-            fresh = new if points is None else new.join(in_order, _KEY, "left_semi")
-            base = None if points is None else points.join(in_order, _KEY, "left_semi")
-            decisions = alerts.rate_limit_decisions(fresh.drop(*_KEY), settings,
-                                                    base=base).persist()
-            cached.append(decisions)
-            admissions.append(_decided(fresh, decisions, "delta"))
-            resumes.append(alerts.rate_limit_resume(decisions, base))
-        if n_late:
-            history = landed_history(session, f"{out_dir}/landed", batch_id, late, _KEY)
-            decisions = alerts.rate_limit_decisions(history.drop(*_KEY), settings).persist()
-            cached.append(decisions)
-            admissions.append(_decided(history, decisions, "full"))
-            resumes.append(alerts.rate_limit_resume(decisions))
-        admission = admissions[0] if len(admissions) == 1 else \
-            admissions[0].unionByName(admissions[1])
-        admitted = write_batch_output(admission, f"{out_dir}/admission", batch_id).where(
-            "admitted").drop("mode")
-        changes, unannounced = admitted.withColumn("change", F.lit(1)), admitted
-        if n_late:
-            past = read_batches(session, f"{out_dir}/history", before=batch_id).join(late, _KEY, "left_semi")
-            standing = _standing(past)
-            withdrawn = standing.join(admitted, _ID, "left_anti").withColumn("change", F.lit(-1))
-            changes = changes.join(standing, _ID, "left_anti").unionByName(withdrawn)
-            unannounced = admitted.join(past, _ID, "left_anti")
-        changes = write_batch_output(changes, f"{out_dir}/history", batch_id)
-        write_batch_output(changes.groupBy(
-            F.coalesce("alert_type", F.lit("unknown")).alias("alert_type"), "severity").agg(
-            F.sum("change").alias("alerts")), f"{out_dir}/counts", batch_id)
-        write_batch_output(alerts.routing_outbox(unannounced, settings), f"{out_dir}/outbox", batch_id)
-        write_batch_output(late, f"{out_dir}/recomputed", batch_id)
-        resume = resumes[0] if len(resumes) == 1 else resumes[0].unionByName(resumes[1])
-        write_version(resume, f"{out_dir}/resume", batch_id, _KEY)
-        if status is not None:
-            status.unpersist()
-        for df in cached:
-            df.unpersist()
-
-    writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        written = write_batch_output(batch, f"{out_dir}/changes", batch_id)
+        rejected = F.col("result").eqNullSafe(REJECTED)
+        write_batch_output(written.where(rejected).select(F.from_json("payload", rejects.schema).alias("r")).select(
+            "r.*"), f"{out_dir}/quarantine", batch_id)
+        write_admissions(as_changes(written.where(~rejected), graded.schema), out_dir, batch_id, settings,
+                         ["topic", "partition", "offset"])
+
+    writer = both.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 second")
     return writer.start()
 
 
 def current_admission(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Every decoded alert with severity, channels and its current decision."""
-    rows = current_rows(spark, f"{out_dir}/admission", f"{out_dir}/recomputed", _KEY)
-    return None if rows is None else rows.drop(*_KEY, "mode")
+    """The alerts of the history that stand admitted, with severity and channels."""
+    history = read_batches(spark, f"{out_dir}/history")
+    if history is None:
+        return None
+    alert = F.struct(*(c for c in history.columns if c not in ("change", "batch_id", "repeated")))
+    last = history.groupBy(*RATE_KEY, "position").agg(
+        F.sum("change").alias("standing"), F.max_by(alert, F.struct("batch_id", "change")).alias("alert"))
+    return last.where("standing > 0").select("alert.*", F.lit(True).alias("admitted")).drop(*RATE_KEY, "position")
 
 
 def consumer_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -152,5 +135,5 @@ def consumer_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 def consumer_history(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The history records of the alerts that stand admitted."""
-    history = read_batches(spark, f"{out_dir}/history")
-    return None if history is None else alerts.alert_history(_standing(history))
+    standing = current_admission(spark, out_dir)
+    return None if standing is None else alerts.alert_history(standing)

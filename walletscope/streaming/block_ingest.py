@@ -57,9 +57,10 @@ def start_block_ingest(spark: SparkSession, blocks_path: str, receipts: DataFram
     progress_path = lake_path.rstrip("/") + "_progress"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest_landed_blocks(batch, receipts)
-        append_to_lake(rows, lake_path)
-        top = batch.agg(F.max("number")).first()[0]
+        low, top = batch.agg(F.min("number"), F.max("number")).first()
+        # The bounds reach the scan, so a batch reads the receipts of its own blocks only.
+        own = receipts.where(F.col("block_number").between(low, top)) if top is not None else receipts.limit(0)
+        append_to_lake(ingest_landed_blocks(batch, own), lake_path)
         if top is not None:
             previous = high_water_mark(batch.sparkSession, progress_path)
             mark = top if previous is None else max(previous, top)

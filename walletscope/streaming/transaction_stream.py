@@ -3,13 +3,10 @@
 * Transaction alerts: decode, score and keep messages at or above the
   threshold; stateless. Each micro-batch writes its alerts, their topic
   messages and its rejects once, however often it is replayed.
-* Wallet updates: running per-wallet state with the batch operator (a
-  two-level prefix sum, see ``operators.wallet_state``). A wallet whose new
-  messages all follow its last processed one resumes from its stored state
-  and processes only the new messages; a wallet that receives a late message
-  is recomputed from its landed history, so the late message takes its
-  place by block order. Either way the result does not depend on batch
-  boundaries, arrival order or restarts.
+* Wallet updates: running totals per wallet in Spark's keyed state store (see
+  ``ordered_fold``). A late message takes its place by block order and corrects
+  the updates after it, so the result does not depend on batch boundaries,
+  arrival order or restarts. One batch's messages of one wallet are one task.
 
 Sinks are Parquet folders, those of the two alert topics included. To publish
 to a broker as well, pass a ``publish(df, topic)`` callback that writes the
@@ -20,18 +17,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from walletscope.config import DEFAULTS, Settings
+from walletscope.functions.scores import running_wallet_score
 from walletscope.operators import messages, wallet_state
 from walletscope.session import pin_utc
-from walletscope.streaming.versions import (
-    current_rows, key_bucket, landed_history, latest_before, read_batches, write_batch_output,
-    write_version)
+from walletscope.streaming.ordered_fold import Fold, ordered_fold, position, sortable
+from walletscope.streaming.versions import read_batches, write_batch_output
 
-PAIR = ["from_address", "to_address"]
+SPAN_BLOCKS = 1000  # whose transactions of one wallet are read and written together
 MESSAGE_SCHEMA = "partition int, offset long, received_at timestamp, message string"
 
 
@@ -45,8 +42,8 @@ def message_stream(spark: SparkSession, source_path: str,
     return reader.parquet(source_path)
 
 
-def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="5 seconds")
     return writer.start()
@@ -86,6 +83,58 @@ def read_transaction_alerts(spark: SparkSession, out_dir: str) -> DataFrame | No
     return None if alerts is None else alerts.select(*messages.ALERT_COLUMNS)
 
 
+def wallet_fold(threshold: float) -> Fold:
+    """A wallet's running totals, and an update for each score above the threshold."""
+
+    def step(state, event, new_recipient):
+        n, volume, huge, successes, recipients, high_gas, reported = state
+        n, successes, high_gas = n + 1, successes + event["ok"], high_gas + event["high_gas"]
+        recipients += new_recipient
+        volume += int(event.get("value", "0").replace(".", ""))
+        huge += event.get("huge", 0.0)
+        total = volume / 10**18 + huge
+        score = running_wallet_score(total, successes, n, recipients, high_gas, lambda x: min(x, 1.0))
+        update = {"smart_money_score": score, "transaction_count": n, "total_volume": total,
+                  "success_rate": successes / n, "is_first": not reported} if score > threshold else None
+        return [n, volume, huge, successes, recipients, high_gas, reported or update is not None], update
+
+    return step
+
+
+def wallet_update_changes(txs: DataFrame, order: list[Column], settings: Settings = DEFAULTS,
+                          threshold: float | None = None) -> DataFrame:
+    """The stream of changes of wallet updates: the columns of an update, ``position``, ``is_first``
+    (the wallet's first update), ``withdrawn`` for one that a late transaction has undone, and
+    ``former``, what the update said before.
+
+    ``txs`` is a stream of transactions; block_number and then ``order``, which tells any two
+    transactions apart, is their order.
+    """
+    large = F.abs("value") >= wallet_state.EXACT_BELOW
+    events = wallet_state.with_sender(txs).select(
+        F.col("from_address").alias("wallet_address"),
+        position(sortable(F.col("block_number")), *order).alias("position"),
+        F.coalesce(F.floor(F.col("block_number") / SPAN_BLOCKS), F.lit(-1)).alias("span"),
+        F.col("to_address").alias("mark"),
+        F.to_json(F.struct(
+            F.when(~large, F.col("value")).cast("decimal(38,18)").cast("string").alias("value"),
+            F.when(large, F.col("value")).alias("huge"),
+            F.coalesce(F.col("status") == 1, F.lit(False)).cast("int").alias("ok"),
+            F.coalesce(F.col("gas_price") > settings.high_gas_price_wei, F.lit(False)).cast("int").alias("high_gas"),
+            "hash", F.unix_micros("block_timestamp").alias("time"))).alias("payload"))
+    limit = settings.smart_money_threshold if threshold is None else threshold
+    changes = ordered_fold(events, ["wallet_address"], wallet_fold(limit), [0, 0, 0.0, 0, 0, 0, False])
+    schema = ("smart_money_score double, transaction_count long, total_volume double, success_rate double, "
+              "is_first boolean")
+    update, former = F.from_json("result", schema), F.from_json("former", schema)
+    event = F.from_json("payload", "hash string, time long")
+    return changes.select("wallet_address", "position", update.alias("u"), event.alias("e"), former.alias("former")).select(
+        F.lit(wallet_state.WALLET_UPDATE).alias("alert_type"), "wallet_address", "u.smart_money_score",
+        "u.transaction_count", "u.total_volume", "u.success_rate", F.col("e.hash").alias("trigger_transaction"),
+        F.timestamp_micros("e.time").alias("alert_time"), "position", "u.is_first",
+        F.col("u").isNull().alias("withdrawn"), "former")
+
+
 def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str,
                          settings: Settings = DEFAULTS, threshold: float | None = None,
                          available_now: bool = True, max_files_per_trigger: int | None = None,
@@ -93,109 +142,39 @@ def start_wallet_updates(spark: SparkSession, source_path: str, out_dir: str, ch
                          source: DataFrame | None = None, first_only: bool = False) -> StreamingQuery:
     """Wallet-update branch (``source`` as for the transaction-alert branch).
 
-    Per micro-batch and touched wallet: when all of the batch's messages come
-    after the wallet's last processed message (the usual case), its state
-    resumes from the stored per-wallet state (``resume/``) and only the new
-    messages are processed; the new updates are appended as a delta. When a
-    message arrives late (it sorts before an already processed one), the
-    wallet's state is recomputed from its landed history (``landed/``) and
-    its update list is replaced in full. Each batch writes the messages of its
-    updates to ``update_messages/``, the wallet-update topic; of a recomputed
-    wallet, only those that were not sent before. With ``first_only`` a wallet
-    has one message, when its score first exceeds the threshold; a late message
-    that moves this moment brings a corrected one.
+    Each batch writes the updates it adds, corrects or withdraws to ``updates/``, and the
+    messages of new and corrected ones to ``update_messages/``, the wallet-update topic. With
+    ``first_only`` a wallet has one message, when its score first exceeds the threshold; a
+    late message that moves this moment brings a corrected one.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        parsed = messages.parse_transaction_messages(batch)
-        landed = write_batch_output(parsed.withColumn("_bucket", key_bucket("from_address")),
-                                    f"{out_dir}/landed", batch_id, "_bucket")
-        new = wallet_state.with_sender(landed.drop("_bucket"))
-        points = latest_before(session, f"{out_dir}/resume", batch_id, ["wallet_address"])
-        if points is None:
-            # Nothing processed before: every wallet starts from scratch.
-            status = None
-            in_order = new.select("from_address").distinct()
-            late = new.select("from_address").limit(0)
-            n_late, n_fresh = 0, 1
-        else:
-            first_keys = new.groupBy(F.col("from_address").alias("wallet_address")).agg(
-                F.min(F.struct(*wallet_state.ORDER)).alias("_first"))
-            status = first_keys.join(points.select("wallet_address", "last_key"),
-                                     "wallet_address", "left").withColumn(
-                "_late", F.coalesce(F.col("_first") <= F.col("last_key"), F.lit(False)))
-            status = status.select("wallet_address", "_late").persist()
-            in_order = status.where(~F.col("_late")).select(
-                F.col("wallet_address").alias("from_address"))
-            late = status.where(F.col("_late")).select(
-                F.col("wallet_address").alias("from_address"))
-            n_late, n_fresh = status.agg(F.count_if("_late"),
-                                         F.count_if(~F.col("_late"))).first()
-        parts = []
-        if n_fresh:
-            fresh = new if points is None else new.join(in_order, "from_address", "left_semi")
-            # Every (wallet, recipient) pair seen by earlier batches.
-            pairs = latest_before(session, f"{out_dir}/pairs", batch_id, PAIR)
-            known = None if pairs is None else pairs.join(in_order, "from_address", "left_semi")
-            base = None if points is None else points.join(
-                in_order.withColumnRenamed("from_address", "wallet_address"), "wallet_address",
-                "left_semi")
-            parts.append((wallet_state.running_wallet_state(
-                fresh, settings, base=base, known_pairs=known, keep_totals=True), "delta"))
-        if n_late:
-            history = landed_history(session, f"{out_dir}/landed", batch_id, late,
-                                     ["from_address"])
-            parts.append((wallet_state.running_wallet_state(history, settings, keep_totals=True),
-                          "full"))
-        if not parts:
-            # No message with a sender: an empty batch still records its
-            # (empty) outputs so later batches see a complete version chain.
-            parts.append((wallet_state.running_wallet_state(new, settings, keep_totals=True),
-                          "delta"))
-
-        states = None
-        for state, mode in parts:
-            tagged = state.withColumn("mode", F.lit(mode))
-            states = tagged if states is None else states.unionByName(tagged)
-        states = states.persist()
-        updates = wallet_state.wallet_updates(states, settings, threshold).join(
-            states.select("wallet_address", "transaction_count", "mode"),
-            ["wallet_address", "transaction_count"])
-        updates = write_batch_output(updates, f"{out_dir}/updates", batch_id)
-        sent = read_batches(session, f"{out_dir}/update_messages", before=batch_id) \
-            if n_late or first_only else None
-        if first_only:
-            updates = wallet_state.first_updates(updates)
-            if sent is not None:
-                known = sent.select(F.col("key").alias("wallet_address"), F.lit("delta").alias("mode")).distinct()
-                updates = updates.join(known, ["wallet_address", "mode"], "left_anti")
-        payload = wallet_update_json(updates)
-        if n_late and sent is not None:
-            payload = payload.join(sent, ["key", "value"], "left_anti")
+        changes = write_batch_output(batch, f"{out_dir}/updates", batch_id)
+        # Of two copies of a message, the earlier takes over the later one's update word for word.
+        former = changes.where("former is not null").select(
+            "alert_type", "wallet_address", "trigger_transaction", "alert_time", "former.*")
+        said, news = (wallet_update_json(rows.where("is_first") if first_only else rows)
+                      for rows in (former, changes.where("not withdrawn")))
+        payload = news.join(said, ["key", "value"], "left_anti")
         payload = write_batch_output(payload, f"{out_dir}/update_messages", batch_id)
-        write_batch_output(late.withColumnRenamed("from_address", "wallet_address"),
-                           f"{out_dir}/recomputed", batch_id)
-        write_version(wallet_state.recipient_pairs(new), f"{out_dir}/pairs", batch_id, PAIR)
-        write_version(wallet_state.resume_points(states), f"{out_dir}/resume", batch_id,
-                      ["wallet_address"])
         if publish is not None:
             publish(payload, "wallet-updates")
-        states.unpersist()
-        if status is not None:
-            status.unpersist()
 
     stream = source if source is not None else message_stream(spark, source_path,
                                                               max_files_per_trigger)
-    return _start(stream, write_batch, checkpoint, available_now)
+    parsed = messages.parse_transaction_messages(stream)
+    order = [sortable(F.col(c)) for c in ("tx_index", "partition", "offset")]
+    return _start(wallet_update_changes(parsed, order, settings, threshold), write_batch, checkpoint,
+                  available_now, "update")
 
 
 def read_wallet_updates(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Current wallet updates: per wallet, the update list of its latest full
-    recomputation plus every delta appended after it."""
-    updates = current_rows(spark, f"{out_dir}/updates", f"{out_dir}/recomputed",
-                           ["wallet_address"])
-    return None if updates is None else updates.select(*wallet_state.UPDATE_COLUMNS)
+    """The wallet updates that stand: the last change of each, unless it is a withdrawal."""
+    changes = read_batches(spark, f"{out_dir}/updates")
+    if changes is None:
+        return None
+    last = changes.groupBy("wallet_address", "position").agg(F.max_by(F.struct("*"), "batch_id").alias("last"))
+    return last.select("last.*").where("not withdrawn").select(*wallet_state.UPDATE_COLUMNS)
 
 
 def wallet_update_json(updates: DataFrame) -> DataFrame:

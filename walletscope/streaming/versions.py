@@ -3,8 +3,7 @@
 Each micro-batch writes its output to ``<table>/batch_id=<n>/attempt=<id>``. A
 batch that is replayed after a failure keeps an output that was finished and
 otherwise writes a new attempt; readers take finished attempts only. So nothing
-is lost, doubled or deleted, wherever the first attempt stopped. Later batches
-read only what earlier ones wrote, so a replay sees what the first attempt saw.
+is lost, doubled or deleted, wherever the first attempt stopped.
 """
 
 from __future__ import annotations
@@ -15,9 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LANDED_BUCKETS = 64
-SNAPSHOT_EVERY = 16  # batches
-
 
 def finished_outputs(spark: SparkSession, table: str, batch_id: int | None = None) -> dict[int, str]:
     """The folder of each batch's finished output, or of one batch's."""
@@ -28,73 +24,19 @@ def finished_outputs(spark: SparkSession, table: str, batch_id: int | None = Non
     return {int(re.search(r"/batch_id=(\d+)/attempt=[^/]*$", f)[1]): f for f in folders}
 
 
-def write_batch_output(df: DataFrame, table: str, batch_id: int, *partition_by: str) -> DataFrame:
-    """Write one batch's rows, unless an earlier attempt finished that; return what was written."""
+def write_batch_output(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Write one batch's rows, unless an earlier attempt finished that; return what was written.
+
+    The rows are worked out in either case: a stateful stream has to reach its next state."""
     spark = df.sparkSession
-    if not finished_outputs(spark, table, batch_id):
-        df.write.partitionBy(*partition_by).parquet(f"{table}/batch_id={batch_id}/attempt={uuid.uuid4()}")
+    if finished_outputs(spark, table, batch_id):
+        df.write.format("noop").mode("overwrite").save()
+    else:
+        df.write.parquet(f"{table}/batch_id={batch_id}/attempt={uuid.uuid4()}")
     return spark.read.schema(df.schema).parquet(finished_outputs(spark, table, batch_id)[batch_id])
 
 
-def read_batches(spark: SparkSession, table: str, before: int | None = None,
-                 after: int = -1) -> DataFrame | None:
-    """The rows of all batches, or of those after and before the given ones, with
-    their batch_id; None without such a batch."""
-    folders = [folder for batch, folder in finished_outputs(spark, table).items()
-               if batch > after and (before is None or batch < before)]
+def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of all finished batches with their batch_id; None without a batch."""
+    folders = list(finished_outputs(spark, table).values())
     return spark.read.option("basePath", table).parquet(*folders).drop("attempt") if folders else None
-
-
-def key_bucket(*keys: str):
-    """Bucket of a key (0..LANDED_BUCKETS-1). Landed history is partitioned
-    by it, so re-reading the history of a few keys reads only their buckets."""
-    return F.pmod(F.xxhash64(*keys), F.lit(LANDED_BUCKETS)).cast("int").alias("_bucket")
-
-
-def landed_history(spark: SparkSession, table: str, batch_id: int, keys: DataFrame,
-                   key_columns: list[str]) -> DataFrame:
-    """Rows landed by batches up to ``batch_id`` for the given keys. Only the
-    partitions of the keys' buckets are read: the bucket list (at most
-    LANDED_BUCKETS values) becomes a partition filter on the scan."""
-    buckets = [r[0] for r in keys.select(key_bucket(*key_columns)).distinct().collect()]
-    landed = read_batches(spark, table, before=batch_id + 1).where(F.col("_bucket").isin(buckets))
-    return landed.join(keys, key_columns, "left_semi").drop("batch_id", "_bucket")
-
-
-def latest_before(spark: SparkSession, table: str, batch_id: int, keys: list[str]) -> DataFrame | None:
-    """The newest row of each key among batches before ``batch_id``: from the
-    last snapshot and the batches after it."""
-    snapshots = f"{table}_snapshots"
-    last = max((b for b in finished_outputs(spark, snapshots) if b < batch_id), default=-1)
-    parts = [rows for rows in (read_batches(spark, snapshots, before=last + 1, after=last - 1),
-                               read_batches(spark, table, before=batch_id, after=last)) if rows is not None]
-    if not parts:
-        return None
-    versions = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    newest = versions.groupBy(*keys).agg(F.max_by(F.struct("*"), "batch_id").alias("newest"))
-    return newest.select("newest.*").drop("batch_id")
-
-
-def write_version(df: DataFrame, table: str, batch_id: int, keys: list[str]) -> None:
-    """Write one batch's rows of a keyed table. Every SNAPSHOT_EVERY batches the
-    newest row of every key is written too, so readers need few batches."""
-    write_batch_output(df, table, batch_id)
-    if batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-        write_batch_output(latest_before(df.sparkSession, table, batch_id + 1, keys),
-                           f"{table}_snapshots", batch_id)
-
-
-def current_rows(spark: SparkSession, rows_table: str, recomputed_table: str,
-                 keys: list[str]) -> DataFrame | None:
-    """The current view of a table kept as full versions and deltas: per key,
-    the rows of its latest full recomputation plus every delta after it."""
-    rows = read_batches(spark, rows_table)
-    if rows is None:
-        return None
-    recomputed = read_batches(spark, recomputed_table)
-    if recomputed is None:
-        return rows.drop("batch_id")
-    last_full = recomputed.groupBy(*keys).agg(F.max("batch_id").alias("_full"))
-    return (rows.join(last_full, keys, "left")
-            .where(F.col("_full").isNull() | (F.col("batch_id") >= F.col("_full")))
-            .drop("_full", "batch_id"))
