@@ -37,7 +37,7 @@ def components(links: DataFrame) -> DataFrame:
         now = materialize(smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
                           .union(smaller.select("a", F.col("least").alias("b")))
                           .where("a > b").distinct())
-        last, mark = mark, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
+        last, mark = mark, now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if mark == last:
             break
     roots = now.select(F.col("a").alias("node"), F.col("b").alias("root"))
