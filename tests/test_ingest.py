@@ -11,6 +11,7 @@ from conftest import assert_same_rows, duck, folder
 from walletscope.config import TRANSFER_EVENT_TOPIC
 from walletscope.operators import ingest
 from walletscope.plans import ingest_jobs as jobs
+from walletscope.schemas import RAW_BLOCK, RECEIPT
 from walletscope.streaming.block_ingest import start_block_ingest
 
 CASES = [
@@ -145,3 +146,24 @@ def test_no_landed_blocks_give_an_empty_lake(spark, tmp_path):
     for job in (ingest_jobs.ingest_landed_blocks, ingest_jobs.incremental_block_ingest):
         rows = job(spark, str(tmp_path))
         assert rows.count() == 0 and dict(rows.dtypes)["value"] == "decimal(36,18)"
+
+
+def test_a_transaction_of_two_blocks_gives_one_row(spark):
+    # Made-up blocks: 7b replaced 7a under the same number and holds the same transaction.
+    def block(number, name, time, index):
+        return (number, time, name, "0xp", "0xm", [("0xt", "0xA", None, "1", 1, 1, "0x", index)])
+    blocks = spark.createDataFrame(
+        [block(8, "8a", 100, 0), block(7, "7a", 90, 1), block(7, "7b", 91, 2), block(7, "7b", 91, 2)], RAW_BLOCK)
+    receipts = spark.createDataFrame([("0xt", 8, 800, 1, None, []), ("0xt", 7, 700, 1, None, [])], RECEIPT)
+    assert [(r.hash, r.block_number, r.tx_index) for r in ingest.normalize_raw_transactions(blocks).collect()] == [
+        ("0xt", 7, 2)]
+    assert [(r.block_number, r.tx_index, r.gas_used) for r in ingest.ingest_landed_blocks(blocks, receipts).collect()
+            ] == [(7, 2, 700)]
+
+
+def test_amounts_of_any_length(spark):
+    logs = [("0xC", [TRANSFER_EVENT_TOPIC, "0x" + "1" * 64, "0x" + "2" * 64], "0x1" + "0" * 5000)]
+    receipts = spark.createDataFrame([("0xt", 1, 1, 1, None, logs)], RECEIPT)
+    row, = ingest.token_transfer_events(receipts).collect()
+    assert len(row.amount) == 6021 and row.amount.isdigit()
+    assert int(row.amount[-18:]) == pow(16, 5000, 10 ** 18)

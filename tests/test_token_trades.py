@@ -8,8 +8,10 @@ from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import folder
+from walletscope.functions.whole_numbers import joined_limbs, limbs
 from walletscope.operators import token_trades
 from walletscope.schemas import TOKEN_TRANSFERS
 
@@ -141,3 +143,15 @@ def test_single_cases(spark):
         ("0x3", "0xt", "0xa", "0xv", 7, "0x2", "0x4")]
     assert [(r.hash, r.token_address, r.profit) for r in token_trades.arbitrage_trades(txs).collect()] == [
         ("0x5", "0xw", "3")]
+
+
+def test_amounts_of_thousands_of_digits(spark):
+    # Made up: a transaction that gives 1 of one token and takes 5000 digits of another.
+    moved = [("0xT1", "0xA", "0xP", "1"), ("0xT1", "0xP", "0xA", "1"), ("0xT2", "0xP", "0xA", "9" * 5000)]
+    txs = spark.createDataFrame([("0xA", moved)], T.StructType([
+        T.StructField("from_address", T.StringType()), T.StructField("token_transfers", TOKEN_TRANSFERS)]))
+    row, = token_trades.with_changes(txs).collect()
+    assert {c.token_address: (c.change, c.sent) for c in row.changes} == {"0xt1": ("0", True), "0xt2": ("9" * 5000, False)}
+    parts = txs.select(F.posexplode(limbs(F.lit("9" * 5000))).alias("_", "l")).agg(
+        joined_limbs(F.collect_list(F.struct("l.limb", F.col("l.part").cast("decimal(38,0)").alias("part")))))
+    assert parts.first()[0] == "9" * 5000

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from walletscope.functions.whole_numbers import digits_of
+
 HEX_DIGITS = r"^[0-9a-fA-F]+$"
 
 
@@ -38,10 +40,7 @@ def address_from_topic(topic: Column) -> Column:
 
 
 def _hex_text_to_decimal(h):
-    try:
-        return str(int(h, 16)) if h else None
-    except (TypeError, ValueError):
-        return None
+    return digits_of(int(h, 16)) if h else None
 
 
 @pandas_udf(T.StringType())

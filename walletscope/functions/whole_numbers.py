@@ -7,6 +7,8 @@ sum are joined to one number.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,16 @@ from pyspark.sql import types as T
 LIMB_DIGITS = 18
 
 
+def digits_of(number: int) -> str:
+    """Base-10 text of a number of any length; ``str`` refuses more than 4300 digits."""
+    return format(Decimal(number), "f")
+
+
+def number_of(digits: str) -> int:
+    """The number that base-10 digits of any length give."""
+    return int(Decimal(digits))
+
+
 def is_whole(text: Column) -> Column:
     """True for text of one or more digits 0-9."""
     return F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
@@ -34,4 +46,5 @@ def limbs(digits: Column) -> Column:
 @F.pandas_udf(T.StringType())
 def joined_limbs(sums: pd.Series) -> pd.Series:
     """Base-10 text of a number from the summed limbs (limb, part) of its places."""
-    return sums.map(lambda found: str(sum(int(x["part"]) * 10 ** (LIMB_DIGITS * x["limb"]) for x in found)))
+    return sums.map(lambda found: digits_of(
+        sum(int(x["part"]) * 10 ** (LIMB_DIGITS * x["limb"]) for x in found)))

@@ -2,9 +2,9 @@
 
 Blocks arrive as one row per block file with a nested transaction list, and
 receipts as one row per transaction with a nested log list. Flattening is an
-``explode`` (no shuffle). Copies of a block or receipt are identical, so a
-row-level ``distinct`` removes them: a hash aggregate (no sort) whose shuffle
-key is dominated by the transaction hash, a uniform key. Token transfers are decoded from the
+``explode`` (no shuffle). A transaction may come several times: with copies of its
+block, or with a block that replaced another one. One shuffle by its hash both brings
+its receipt and leaves one row of it. Token transfers are decoded from the
 receipt's own log list with higher-order functions, so the receipt is never
 exploded and regrouped; only the uint256 base conversion runs in Python, on
 Arrow batches.
@@ -32,13 +32,27 @@ INGESTED_COLUMNS = ["hash", "block_number", "block_timestamp", "from_address", "
                     "contract_address", "token_transfers", "tx_index", "receipt_missing"]
 
 
+def first_of_each(rows: DataFrame, keys: list[str], order: Column) -> DataFrame:
+    """For each value of ``keys`` the row that comes first by ``order``."""
+    return (rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
+            .agg(F.min_by(F.struct(*rows.columns), order).alias("_row")).select("_row.*"))
+
+
+def one_row_each(txs: DataFrame, *then: Column) -> DataFrame:
+    """One row per transaction hash. A transaction that several blocks hold is taken from the
+    lowest number, and there from the latest block, ``then`` by further columns."""
+    return first_of_each(txs, ["hash"], F.struct(
+        "block_number", (-F.unix_micros("block_timestamp")).alias("age"), "tx_index", *then))
+
+
 def normalize_raw_transactions(blocks: DataFrame) -> DataFrame:
     """One normalised row per distinct transaction hash of the landed blocks."""
-    return flattened_blocks(blocks).distinct()
+    return one_row_each(flattened_blocks(blocks))
 
 
-def flattened_blocks(blocks: DataFrame) -> DataFrame:
-    """One normalised row per transaction of each landed block, copies included.
+def flattened_blocks(blocks: DataFrame, *keep: Column) -> DataFrame:
+    """One normalised row per transaction of each landed block, copies included,
+    with the block's columns ``keep``.
 
     Addresses are lower-cased, a missing recipient becomes '', wei text
     becomes exact ETH (decimal(36,18)), and the block's epoch seconds become a
@@ -47,9 +61,9 @@ def flattened_blocks(blocks: DataFrame) -> DataFrame:
     flat = blocks.select(
         F.col("number").alias("block_number"),
         F.timestamp_seconds("timestamp").alias("block_timestamp"),
-        F.explode("transactions").alias("tx"))
+        *keep, F.explode("transactions").alias("tx"))
     return flat.select(
-        F.col("tx.hash").alias("hash"), "block_number", "block_timestamp",
+        F.col("tx.hash").alias("hash"), *[c for c in flat.columns if c != "tx"],
         F.lower("tx.from").alias("from_address"),
         F.coalesce(F.lower("tx.to"), F.lit("")).alias("to_address"),
         wei_to_eth_exact(F.col("tx.value"), 36).alias("value"),
@@ -106,16 +120,18 @@ def receipt_transfers(logs: Column, decode_amounts: bool = True) -> Column:
         amount.alias("value")))
 
 
-def attach_receipts(txs: DataFrame, receipts: DataFrame, decode_amounts: bool = True) -> DataFrame:
-    """Left-join receipts by hash. Without a receipt: gas used 0, status 1,
-    no created contract, no transfers and ``receipt_missing`` true."""
+def attach_receipts(txs: DataFrame, receipts: DataFrame, decode_amounts: bool = True,
+                    on: tuple[str, ...] = ("hash",), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Left-join receipts by hash, or by ``on``, which may add the block number. Without a
+    receipt: gas used 0, status 1, no created contract, no transfers and ``receipt_missing``
+    true. The columns ``keep`` of ``txs``, or ``receipt_block``, stay."""
     rec = (receipts.distinct()
-           .select(F.col("tx_hash").alias("hash"),
+           .select(F.col("tx_hash").alias("hash"), *[c for c in on if c != "hash"],
                    F.col("gas_used").alias("_gas_used"), F.col("status").alias("_status"),
                    F.lower("contract_address").alias("_contract"),
                    receipt_transfers(F.col("logs"), decode_amounts).alias("_transfers"),
-                   F.lit(True).alias("_has_receipt")))
-    joined = txs.join(rec, "hash", "left")
+                   F.col("block_number").alias("receipt_block"), F.lit(True).alias("_has_receipt")))
+    joined = txs.join(rec, list(on), "left")
     empty = F.array().cast(TOKEN_TRANSFERS)
     return joined.select(
         "hash", "block_number", "block_timestamp", "from_address", "to_address", "value",
@@ -128,13 +144,16 @@ def attach_receipts(txs: DataFrame, receipts: DataFrame, decode_amounts: bool =
         F.when(F.col("_has_receipt").isNull(), empty)
         .otherwise(F.coalesce(F.col("_transfers"), empty)).alias("token_transfers"),
         "tx_index",
-        F.col("_has_receipt").isNull().alias("receipt_missing"))
+        F.col("_has_receipt").isNull().alias("receipt_missing"), *keep)
 
 
 def ingest_landed_blocks(blocks: DataFrame, receipts: DataFrame,
                          decode_amounts: bool = True) -> DataFrame:
-    """Typed transaction rows, receipts attached, one per distinct hash."""
-    return attach_receipts(normalize_raw_transactions(blocks), receipts, decode_amounts)
+    """Typed transaction rows, receipts attached, one per distinct hash. Of several receipts,
+    the one from the transaction's own block counts."""
+    rows = attach_receipts(flattened_blocks(blocks), receipts, decode_amounts, keep=("receipt_block",))
+    elsewhere = F.col("receipt_block") != F.col("block_number")
+    return one_row_each(rows, elsewhere.alias("elsewhere")).drop("receipt_block")
 
 
 def block_summary(blocks: DataFrame, ingested: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from walletscope.functions.hexcodec import wei_to_eth_exact
-from walletscope.functions.whole_numbers import is_whole, joined_limbs, limbs
+from walletscope.functions.whole_numbers import digits_of, is_whole, joined_limbs, limbs, number_of
 from walletscope.operators.transactions import fee_wei
 
 CHANGES = T.ArrayType(T.StructType([
@@ -44,11 +44,11 @@ def sender_changes(senders: pd.Series, transfers: pd.Series) -> pd.Series:
         for t in moved if moved is not None else ():
             if t["giver"] == t["taker"] or sender not in (t["giver"], t["taker"]):
                 continue
-            amount = int(t["amount"])
+            amount = number_of(t["amount"])
             change[t["token"]] += amount if t["taker"] == sender else -amount
             if t["giver"] == sender and amount:
                 sent.add(t["token"])
-        rows.append([{"token_address": k, "change": str(v), "sent": k in sent} for k, v in change.items()])
+        rows.append([{"token_address": k, "change": digits_of(v), "sent": k in sent} for k, v in change.items()])
     return pd.Series(rows)
 
 

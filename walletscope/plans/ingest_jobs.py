@@ -14,6 +14,7 @@ from walletscope.sources import tables
 from walletscope.sources.lake import append_to_lake
 from walletscope.sources.tables import read_parquet_or_none
 from walletscope.streaming.block_ingest import start_block_ingest
+from walletscope.streaming.settled_ingest import block_transactions, read_settled_lake, start_settled_ingest
 
 
 def _blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +84,16 @@ def incremental_block_ingest(spark: SparkSession, folder: str,
         append_to_lake(ingest.ingest_landed_blocks(_blocks(spark, folder).limit(0), _receipts(spark, folder)),
                        lake_path)
     return _ingested(spark, lake_path)
+
+
+def reorg_safe_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the self-correcting ingest over every landed block and receipt file into a fresh lake
+    under the shared folder, and return the transactions of the blocks that survive."""
+    base = run_dir(spark, "reorg_safe_ingest")
+    lake_path = f"{base}/lake"
+    start_settled_ingest(spark, tables.table_path(folder, "chain_block[s]"), tables.table_path(folder, "tx_receipt[s]"),
+                         lake_path, f"{base}/checkpoint").awaitTermination()
+    settled = read_settled_lake(spark, lake_path)
+    if settled is None:  # nothing landed
+        settled = block_transactions(_blocks(spark, folder).limit(0), _receipts(spark, folder).limit(0))
+    return settled
