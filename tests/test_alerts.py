@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, folder
 from walletscope.config import Settings
@@ -135,6 +137,25 @@ def test_rate_limit_matches_brute_force_for_any_bucket(spark, bucket):
     assert got == want
 
 
+@pytest.mark.parametrize("bucket", [7200, 86400])
+def test_an_endless_session_matches_the_plain_rule(spark, bucket):
+    # Made-up alerts: one wallet every 1 to 3 minutes for days, another with waits of up to 59 minutes.
+    rng = random.Random(bucket)
+    rows = []
+    for wallet, longest, count in (("0xa", 180, 4000), ("0xb", 3540, 400), ("0xc", 7000, 50)):
+        second = 0
+        for _ in range(count):
+            second += rng.choice([0, rng.randint(60, longest)])
+            rows.append(("t", 0, len(rows), "kind", wallet, second))
+    merged = spark.createDataFrame(rows, "topic string, partition int, offset long, alert_type string, "
+                                         "wallet_address string, s long").withColumn(
+        "alert_time", F.timestamp_seconds("s"))
+    want = _brute_force_admission([((k, w), s * 1_000_000, t, p, o) for t, p, o, k, w, s in rows])
+    got = {(r.topic, r.partition, r.offset): r.admitted
+           for r in alerts.rate_limit(merged, bucket_seconds=bucket).collect()}
+    assert got == want
+
+
 def test_history_merge_is_idempotent(spark, tmp_path):
     first = jobs.alert_history(spark, folder("sf0.001"), table_root=str(tmp_path / "h"))
     second = jobs.alert_history(spark, folder("sf0.001"), table_root=str(tmp_path / "h"))
@@ -144,7 +165,6 @@ def test_history_merge_is_idempotent(spark, tmp_path):
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_consumer_resumes_or_recomputes(spark, tmp_path, descending):
-    from pyspark.sql import functions as F
 
     from walletscope.streaming.alert_stream import (
         consumer_counts, consumer_history, current_admission, start_alert_consumer)

@@ -20,13 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.operators import alerts
+from walletscope.operators.rate_limit import KEY, rate_keys
 from walletscope.session import pin_utc
 from walletscope.streaming.ordered_fold import Fold, ordered_fold, position, sortable
 from walletscope.streaming.versions import read_batches, write_batch_output
 
 ALERT_MESSAGE_SCHEMA = "topic string, partition int, offset long, received_at timestamp, message string"
 
-RATE_KEY = ["_kt", "_kw"]
 SPAN_SECONDS = 6 * 3600  # whose alerts of one kind and wallet are read and written together
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 REJECTED = "rejected"
@@ -52,19 +52,19 @@ def admission_changes(graded: DataFrame, order: list[Column], settings: Settings
     alert = F.to_json(F.struct(F.coalesce(at, F.lit(0)).alias("at"), F.struct(*graded.columns).alias("alert")),
                       EXACT_TIMES)
     events = graded.select(
-        *alerts.rate_keys(graded), position(sortable(at), *order).alias("position"),
+        *rate_keys(graded), position(sortable(at), *order).alias("position"),
         F.coalesce(F.floor(at / (SPAN_SECONDS * 1_000_000)), F.lit(-(1 << 40))).alias("span"),
         F.lit(None).cast("string").alias("mark"), F.when(~F.expr(withdrawn), alert).alias("payload"))
-    return ordered_fold(events, RATE_KEY, admission_fold(settings.alert_cooldown_seconds), None, echo)
+    return ordered_fold(events, KEY, admission_fold(settings.alert_cooldown_seconds), None, echo)
 
 
 def as_changes(written: DataFrame, schema: T.StructType) -> DataFrame:
     """Admission changes as alerts of the given schema with ``change`` (1 admitted, -1
     withdrawn), ``repeated`` (admitted before) and the identifying ``position``."""
     alert = F.from_json("payload", T.StructType([T.StructField("alert", schema)]), EXACT_TIMES)["alert"]
-    return written.select(alert.alias("a"), *RATE_KEY, "position", "repeated", F.when(
+    return written.select(alert.alias("a"), *KEY, "position", "repeated", F.when(
         F.col("result").isNull(), -1).otherwise(1).alias("change")).select(
-        "a.*", *RATE_KEY, "position", "repeated", "change")
+        "a.*", *KEY, "position", "repeated", "change")
 
 
 def write_admissions(changes: DataFrame, out_dir: str, batch_id: int, settings: Settings,
@@ -98,7 +98,7 @@ def start_alert_consumer(spark: SparkSession, source_path: str, out_dir: str, ch
     rejects = alerts.rejected_alerts(decoded)
     nothing = F.lit(None).cast("string")
     both = admission_changes(graded, order, settings).unionByName(rejects.select(
-        *(nothing.alias(k) for k in RATE_KEY), nothing.alias("position"), F.to_json(F.struct("*")).alias("payload"),
+        *(nothing.alias(k) for k in KEY), nothing.alias("position"), F.to_json(F.struct("*")).alias("payload"),
         F.lit(REJECTED).alias("result"), nothing.alias("former"), F.lit(False).alias("repeated")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -121,9 +121,9 @@ def current_admission(spark: SparkSession, out_dir: str) -> DataFrame | None:
     if history is None:
         return None
     alert = F.struct(*(c for c in history.columns if c not in ("change", "batch_id", "repeated")))
-    last = history.groupBy(*RATE_KEY, "position").agg(
+    last = history.groupBy(*KEY, "position").agg(
         F.sum("change").alias("standing"), F.max_by(alert, F.struct("batch_id", "change")).alias("alert"))
-    return last.where("standing > 0").select("alert.*", F.lit(True).alias("admitted")).drop(*RATE_KEY, "position")
+    return last.where("standing > 0").select("alert.*", F.lit(True).alias("admitted")).drop(*KEY, "position")
 
 
 def consumer_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
