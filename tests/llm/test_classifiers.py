@@ -69,7 +69,7 @@ def test_quality_on_held_out_documents(spark):
 def test_neighbours_match_plain_cosines():
     draw = random.Random(1)
     texts = [text(draw, 30) for _ in range(40)]
-    space = quality_votes.LatentSpace(texts, [i % 2 for i in range(40)])
+    space = quality_votes.LatentSpace([quality_votes.term_counts(t) for t in texts], [i % 2 for i in range(40)])
     new = [text(draw, 30) for _ in range(5)]
     vectors = space.vectors([quality_votes.term_counts(t) for t in new])
     for got, v in zip(space.scores(new), vectors):
@@ -77,6 +77,20 @@ def test_neighbours_match_plain_cosines():
         assert got == pytest.approx(sum(max(c, 0) * y for c, y in near) / sum(max(c, 0) for c, _ in near), rel=1e-4)
 
 
+def test_counts_of_labelled_texts(spark):
+    """What leaves the tasks gives each text the vector of its full counts."""
+    docs, truth, labels = examples(spark, 60)
+    counts, qualities = quality_votes.labelled_counts(corpus(docs, spark), labels)
+    full = {i: quality_votes.term_counts(t) for i, t in docs if i % 3}
+    ids = sorted(full, key=str)
+    assert qualities == [truth[i][1] for i in ids]
+    assert [sum(c.values()) for c in counts] == [sum(full[i].values()) for i in ids]
+    got = quality_votes.LatentSpace(counts, qualities)
+    want = quality_votes.LatentSpace([full[i] for i in ids], qualities)
+    assert set(got.columns) == set(want.columns)
+    assert np.allclose(got.neighbours @ got.neighbours.T, want.neighbours @ want.neighbours.T, atol=1e-3)
+
+
 @pytest.mark.parametrize("labels", [[], [(6, 1, 0)], [(6, 0, 1), (7, 1, 0), (1, 0, 0)]])
 def test_odd_rows_and_few_labels(spark, labels):
     table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")

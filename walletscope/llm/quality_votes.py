@@ -21,12 +21,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletscope.session import materialize
+
 NEIGHBOURS = 3000
 VOTERS = 15
 DIMENSIONS = 48
@@ -38,6 +41,7 @@ SHAPE = bytes(ord("A") if 65 <= c <= 90 else ord("a") if 97 <= c <= 122 or c > 1
               else ord("0") if 48 <= c <= 57 else c for c in range(256))
 RUNS = re.compile(rb"(.)\1+")
 REPEATED = b"\x00repeated"
+OTHERS = b""  # stands for all terms that aren't told apart
 FORM_WEIGHT = 3  # of shapes and repeats, against single words
 
 
@@ -51,15 +55,15 @@ def term_counts(text: str | None) -> Counter:
 
 
 class LatentSpace:
-    """Term weights and directions learned from labelled texts, and those texts' vectors."""
+    """Term weights and directions learned from the term counts of labelled texts, and those
+    texts' vectors."""
 
-    def __init__(self, texts: list[str | None], labels: list[int]):
-        counts = [term_counts(t) for t in texts]
-        used = Counter(t for c in counts for t, n in c.items() if n)
+    def __init__(self, counts: list[Counter], labels: list[int]):
+        used = Counter(t for c in counts for t, n in c.items() if n and t != OTHERS)
         known = [t for t, n in used.most_common(MAX_TERMS) if n >= LEAST_TEXTS]
         self.columns = {t: i for i, t in enumerate(known)}
         held = np.array([1 + used[t] for t in known], dtype=np.float32)
-        self.rarity = np.log((1 + len(texts)) / held) + 0.1
+        self.rarity = np.log((1 + len(counts)) / held) + 0.1
         self.rarity *= [FORM_WEIGHT if t.startswith(b"\x00") else 1 for t in known]
         self.labels = np.array(labels, dtype=np.float32)
         self.directions = np.eye(len(known), dtype=np.float32)
@@ -89,23 +93,51 @@ class LatentSpace:
         return (weight * self.labels[nearest]).sum(axis=1) / np.maximum(weight.sum(axis=1), 1e-12)
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """text and quality of about NEIGHBOURS labelled documents at most."""
+def labelled_counts(documents: DataFrame, labels: DataFrame) -> tuple[list[Counter], list[int]]:
+    """Term counts and quality of about NEIGHBOURS labelled documents at most.
+
+    Their texts are counted where they are. Only the counts of the MAX_TERMS terms that most
+    of them use leave the tasks, with the sum of all others as ``OTHERS``."""
     agreed = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
               .agg(F.min("quality").alias("quality")))
     share = min(1.0, NEIGHBOURS / max(1, agreed.count()))
     picked = agreed.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    return (documents.select(F.col("doc_id").alias("id"), F.col("text").cast("string"))
-            .join(F.broadcast(picked), F.col("id") == F.col("doc_id"))
-            .select("doc_id", "text", "quality").toPandas().sort_values(["doc_id", "text"]))
+    texts = materialize(
+        documents.select(F.col("doc_id").alias("id"), F.col("text").cast("string"))
+        .join(F.broadcast(picked), F.col("id") == F.col("doc_id"))
+        .select(F.col("doc_id").cast("string").alias("doc_id"), "text", F.col("quality").cast("int").alias("quality")))
+
+    def texts_using(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            used = Counter(t for text in batch["text"] for t, n in term_counts(text).items() if n)
+            yield pd.DataFrame({"term": list(used), "texts": list(used.values())})
+
+    common = (texts.mapInPandas(texts_using, "term binary, texts long").groupBy("term")
+              .agg(F.sum("texts").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+              .orderBy(F.desc("texts"), "term").limit(MAX_TERMS))
+    known = [bytes(r["term"]) for r in common.collect()]
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row in batch.itertuples():
+                found = term_counts(row.text)
+                at = [i for i, t in enumerate(known) if found[t]]
+                rows.append((row.doc_id, row.quality, sum(found.values()), at, [found[known[i]] for i in at]))
+            yield pd.DataFrame(rows, columns=["doc_id", "quality", "total", "at", "n"])
+
+    rows = texts.mapInPandas(counted, "doc_id string, quality int, total long, at array<int>, n array<long>").collect()
+    rows.sort()
+    return ([Counter({OTHERS: r["total"] - sum(r["n"]), **{known[i]: n for i, n in zip(r["at"], r["n"])}}) for r in rows],
+            [r["quality"] for r in rows])
 
 
 def quality_of(documents: DataFrame, labels: DataFrame) -> Column:
     """The score (0 to 1) of the column ``text``."""
-    known = labelled_texts(documents, labels)
+    counts, qualities = labelled_counts(documents, labels)
     # A few MB: NEIGHBOURS short vectors and the term table.
     space = documents.sparkSession.sparkContext.broadcast(
-        LatentSpace(list(known["text"]), list(known["quality"])))
+        LatentSpace(counts, qualities))
 
     def score(texts: pd.Series) -> pd.Series:
         found = [space.value.scores(texts[i:i + BLOCK_ROWS]) for i in range(0, len(texts), BLOCK_ROWS)]
