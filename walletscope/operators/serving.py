@@ -73,7 +73,7 @@ def merge_serving_wallets(registry: DataFrame, run: DataFrame, as_of: dt.datetim
     return to_serving_shape(merged)
 
 
-def publish_snapshot(df: DataFrame, table_root: str) -> str:
+def publish_snapshot(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
     """Replace a table atomically: write a complete new snapshot folder, then
     append its name to the table's version log. Readers resolve the latest
     logged snapshot, so they see either the old or the new table, never a
@@ -81,7 +81,7 @@ def publish_snapshot(df: DataFrame, table_root: str) -> str:
     spark = df.sparkSession
     name = f"snapshot={uuid.uuid4().hex}"
     path = f"{table_root}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
     spark.createDataFrame([(name, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
                           "snapshot string, published_at timestamp") \
         .write.mode("append").parquet(f"{table_root}/_versions")
