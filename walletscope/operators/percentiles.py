@@ -43,6 +43,31 @@ def exact_percentile(df: DataFrame, key: str, value: str, num: int, den: int, ou
     return ranked.groupBy(key).agg(F.min(F.when(hit, F.col("_v"))).alias(out))
 
 
+def exact_percentile_of_counts(counts: DataFrame, keys: list[str], value: str, n: str, num: int, den: int,
+                               out: str) -> DataFrame:
+    """As ``exact_percentile``, for whole numbers that come with their number of rows.
+
+    ``counts`` holds each value of a key once, with its positive count ``n``. Values
+    are first counted by their leading 11 binary digits, which finds the range that
+    holds the percentile. Only that range is then ordered value by value.
+    """
+    low_bits = F.greatest(F.length(F.bin(value)) - F.lit(11), F.lit(0))
+    step = F.pow(F.lit(2.0), low_bits).cast("long")
+    ranged = counts.withColumn("_range", F.col(value) - F.pmod(F.col(value), step))
+    running = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.col("_upto") * F.lit(den) >= F.col("_rows") * F.lit(num)
+    picked = (ranged.groupBy(*keys, "_range").agg(F.sum(n).alias("_n"))
+              .withColumns({"_upto": F.sum("_n").over(running),
+                            "_rows": F.sum("_n").over(Window.partitionBy(*keys))})
+              .where(reached).groupBy(*keys)
+              .agg(F.min(F.struct("_range", (F.col("_upto") - F.col("_n")).alias("_before"), "_rows")).alias("_at"))
+              .select(*keys, "_at.*"))
+    inside = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.join(picked, [*keys, "_range"])
+            .withColumn("_upto", F.col("_before") + F.sum(n).over(inside))
+            .where(reached).groupBy(*keys).agg(F.min(value).alias(out)))
+
+
 def approx_percentile(df: DataFrame, key: str, value: str, fraction: float, out: str,
                       accuracy: int = 10000) -> DataFrame:
     """One row per key with one of the key's own values whose rank is within

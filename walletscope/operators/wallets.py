@@ -10,7 +10,7 @@ keys, which spreads a hot sender across tasks as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletscope.config import DEFAULTS, Settings
@@ -100,22 +100,25 @@ def hourly_burst_counts(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFr
             .agg(F.count(F.lit(1)).alias("potential_sandwich_attacks")))
 
 
-def _with_ratios(df: DataFrame) -> DataFrame:
+def wallet_ratios() -> dict[str, Column]:
+    """Columns that follow from a wallet's statistics and its burst count."""
     n = F.col("transaction_count")
     bursts = F.coalesce("potential_sandwich_attacks", F.lit(0))
     days = F.datediff(F.to_date("last_transaction"), F.to_date("first_transaction"))
-    return df.select(
-        *STATISTICS_COLUMNS,
-        bursts.cast("bigint").alias("potential_sandwich_attacks"),
-        ratio(F.col("successful_transactions"), n).alias("success_rate"),
-        days.cast("int").alias("activity_days"),
-        ratio(n, F.greatest(days, F.lit(1))).alias("transactions_per_day"),
-        ratio(F.col("avg_gas_price"), F.col("gas_price_90th")).alias("gas_efficiency"),
-        ratio(F.col("unique_recipients"), n).alias("recipient_diversity"),
-        ratio(F.col("unique_contracts"), n).alias("contract_interaction_rate"),
-        ratio(F.col("high_gas_transactions") * F.lit(0.6) + bursts * F.lit(0.4), n)
-        .alias("mev_score"),
-    )
+    return {
+        "potential_sandwich_attacks": bursts.cast("bigint"),
+        "success_rate": ratio(F.col("successful_transactions"), n),
+        "activity_days": days.cast("int"),
+        "transactions_per_day": ratio(n, F.greatest(days, F.lit(1))),
+        "gas_efficiency": ratio(F.col("avg_gas_price"), F.col("gas_price_90th")),
+        "recipient_diversity": ratio(F.col("unique_recipients"), n),
+        "contract_interaction_rate": ratio(F.col("unique_contracts"), n),
+        "mev_score": ratio(F.col("high_gas_transactions") * F.lit(0.6) + bursts * F.lit(0.4), n),
+    }
+
+
+def _with_ratios(df: DataFrame) -> DataFrame:
+    return df.select(*STATISTICS_COLUMNS, *[c.alias(name) for name, c in wallet_ratios().items()])
 
 
 def wallet_features(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
