@@ -67,3 +67,21 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.without_benchmark(corpus(docs, spark), none).count() == len(docs)
     assert decontamination.contamination(corpus([], spark), none).count() == 0
+
+
+def test_a_window_of_many_items_is_listed_once_a_place(spark):
+    items = spark.createDataFrame([(f"i{n}", "no") for n in range(1000)], "item_id string, text string")
+    table = corpus([(1, "no " * 5000), (2, "yes no yes no")], spark)
+    hits = {r["document"]["doc_id"]: r for r in decontamination.benchmark_hits(table, items).collect()}
+    assert [tuple(p) for p in hits[1]["places"]] == [(0, 5000)]
+    assert [tuple(p) for p in hits[2]["places"]] == [(1, 2), (3, 4)]
+    assert len(hits[1]["item_ids"]) == len(hits[2]["item_ids"]) == 1000
+
+
+def test_items_of_lines_are_split_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 50)
+    sizes, search = [], decontamination.block_hits
+    monkeypatch.setattr(decontamination, "block_hits", lambda docs, items: sizes.append(len(items)) or search(docs, items))
+    items = spark.createDataFrame([(f"i{n}", f"a{n}\n" * 10) for n in range(40)] * 2, "item_id string, text string")
+    decontamination.benchmark_hits(corpus([(1, "a1")], spark), items)
+    assert len(sizes) == 9 and sum(sizes) == 40

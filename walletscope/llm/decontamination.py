@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import pickle
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,8 +39,13 @@ BLOCK_WORDS = 500_000
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
               for c in range(256))
 
-# Places of an item's windows in one document, as word positions.
-HITS = "array<struct<item_id: string, start: int, end: int>>"
+# The words of a benchmark item, counted where the item lies.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
+# A block also ends at so many bytes for each of its words, should words be very long.
+WORD_BYTES = 20
+
+# Which words of a document lie in windows, as runs from start up to end, and of which items.
+HITS = "places array<struct<start: int, end: int>>, item_ids array<string>"
 
 
 def benchmark_words(text: str | None) -> list[bytes]:
@@ -97,16 +102,31 @@ def prefix_index(windows: dict, counts: dict) -> dict[tuple[bytes, ...], list]:
     return dict(index)
 
 
-def find_windows(words: list[bytes], index: dict, sizes: list[int]) -> list[tuple]:
-    """(item_id, start, end) of every occurrence of an indexed window in ``words``."""
-    hits = []
+def find_windows(words: list[bytes], index: dict, sizes: list[int]) -> tuple[list[tuple[int, int]], set]:
+    """Where indexed windows occur in ``words``, as disjoint runs, and the items that hold them.
+
+    Neither grows with the number of items that share a window.
+    """
+    places, found = set(), {}
     for size in sizes:
         for at, shingle in enumerate(shingles_of(words, size)):
             for offset, window, items in index.get(shingle, ()):
                 start, end = at - offset, at - offset + len(window)
                 if start >= 0 and end <= len(words) and tuple(words[start:end]) == window:
-                    hits.extend((item, start, end) for item in items)
-    return hits
+                    places.add((start, end))
+                    found[window] = items
+    return joined_runs(places), set().union(*found.values())
+
+
+def joined_runs(places: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Runs that overlap or touch become one."""
+    runs = []
+    for start, end in sorted(places):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(end, runs[-1][1])
+        else:
+            runs.append((start, end))
+    return runs
 
 
 def block_hits(documents: DataFrame, items: list[tuple]) -> Column:
@@ -118,51 +138,51 @@ def block_hits(documents: DataFrame, items: list[tuple]) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(pickle.dumps(index))
     loaded = []
 
-    def hits(texts: pd.Series) -> pd.Series:
+    def hits(texts: pd.Series) -> pd.DataFrame:
         if not loaded:
             loaded.append(pickle.loads(shared.value))
-        return pd.Series([[{"item_id": i, "start": s, "end": e} for i, s, e in
-                           find_windows(benchmark_words(t), loaded[0], sizes)] for t in texts])
+        found = [find_windows(benchmark_words(t), loaded[0], sizes) for t in texts]
+        return pd.DataFrame({"places": [[{"start": s, "end": e} for s, e in runs] for runs, _ in found],
+                             "item_ids": [list(items) for _, items in found]})
 
     return F.pandas_udf(hits, HITS)(F.col("text"))
 
 
 def benchmark_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` as a struct ``document``, with ``hits``: the places of all
-    benchmark windows in its text."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    n_words = items.agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
-    blocks = n_words // BLOCK_WORDS + 1
+    """``documents`` as a struct ``document``, with the ``places`` of all benchmark
+    windows in its text and the ``item_ids`` they come from."""
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
+    n_words, n_bytes = items.agg(F.sum(F.regexp_count("text", F.lit(WORD))), F.sum(F.octet_length("text"))).first()
+    blocks = max(n_words or 0, (n_bytes or 0) // WORD_BYTES) // BLOCK_WORDS + 1
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         found.append(block_hits(documents, [tuple(r) for r in rows.toLocalIterator()]))
-    return documents.select(F.struct("*").alias("document"), F.concat(*found).alias("hits"))
+    names = [f"block_{n}" for n in range(blocks)]
+    return (documents.select(F.struct("*").alias("document"), *[c.alias(n) for c, n in zip(found, names)])
+            .select("document", F.concat(*[f"{n}.places" for n in names]).alias("places"),
+                    F.concat(*[f"{n}.item_ids" for n in names]).alias("item_ids")))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark window, with all their columns."""
-    return (benchmark_hits(documents, benchmark).where(F.size("hits") == 0)
+    return (benchmark_hits(documents, benchmark).where(F.size("places") == 0)
             .select("document.*"))
 
 
-def hit_words(texts: pd.Series, hits: pd.Series) -> pd.DataFrame:
+def hit_words(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
     """Words of each text, and how many of them lie inside any hit."""
-    rows = []
-    for text, places in zip(texts, hits):
-        covered = set()
-        for start, end in {(p["start"], p["end"]) for p in places}:
-            covered.update(range(start, end))
-        rows.append((len(benchmark_words(text)), len(covered)))
-    return pd.DataFrame(rows, columns=["n_words", "n_hit"])
+    return pd.DataFrame([(len(benchmark_words(text)),
+                          sum(end - start for start, end in joined_runs((p["start"], p["end"]) for p in runs)))
+                         for text, runs in zip(texts, places)], columns=["n_words", "n_hit"])
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: doc_id, n_words, n_hit, item_ids (sorted) and contaminated."""
     found = benchmark_hits(documents.select("doc_id", "text"), benchmark)
     counts = F.pandas_udf(hit_words, "n_words long, n_hit long")
-    item_ids = F.array_sort(F.array_distinct(F.array_compact(F.col("hits.item_id"))))
-    return (found.select("document.doc_id", counts("document.text", "hits").alias("n"),
+    item_ids = F.array_sort(F.array_distinct(F.array_compact("item_ids")))
+    return (found.select("document.doc_id", counts("document.text", "places").alias("n"),
                          item_ids.alias("item_ids"))
             .select("doc_id", "n.n_words", "n.n_hit", "item_ids",
                     (F.col("n.n_hit") > 0).alias("contaminated")))
