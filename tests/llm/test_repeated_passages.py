@@ -54,3 +54,16 @@ def test_matches_brute_force(spark, monkeypatch, bits, batch):
 
 def test_empty_table(spark):
     assert repeated_passages.without_repeats(corpus([], spark)).count() == 0
+
+
+def test_texts_without_an_id_keep_their_own_words(spark):
+    """The two texts' 32-bit hashes are equal, as searched for by the test."""
+    draw = random.Random(5)
+    shared = text(draw, 55)
+    words = spark.range(300_000).selectExpr("id", f"concat('{shared}', ' x', id) repeated",
+                                            "concat(repeat(concat('y', id, ' '), 60), 'z') clean")
+    pair = (words.selectExpr("repeated", "hash(repeated) h").join(words.selectExpr("clean", "hash(clean) h"), "h")
+            .orderBy("h", "repeated", "clean").first())
+    docs = [(1, shared), (None, pair["repeated"]), (None, pair["clean"])]
+    got = repeated_passages.without_repeats(corpus(docs, spark)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(brute_force(docs), key=str)

@@ -42,6 +42,7 @@ RANGE_BITS = 16  # cells that are merged together
 NO_ID = (1 << 63) - 1  # stands for a null doc_id
 
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)  # odd, so each has an inverse modulo 2^64
+CELL_FACTORS = (0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD)  # one for each sketch row, so that they collide apart
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -77,7 +78,7 @@ def anchors(words: np.ndarray) -> np.ndarray:
 
 
 def cells(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
-    return (mixed(keys + np.uint64(row + 1)) >> np.uint64(64 - bits)).astype(np.int64)
+    return (mixed(keys * np.uint64(CELL_FACTORS[row])) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def repeated_cells(texts: DataFrame, bits: int) -> dict[tuple[int, int], bytes]:
@@ -96,14 +97,25 @@ def repeated_cells(texts: DataFrame, bits: int) -> dict[tuple[int, int], bytes]:
             yield pd.DataFrame(rows, columns=["row", "part", "cells"])
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Lists of one range follow one another, so one range's counts are held at a time."""
+        at, counts = None, None
+
+        def full() -> pd.DataFrame:
+            return pd.DataFrame([(*at, np.packbits(counts > 1).tobytes())], columns=["row", "part", "cells"])
+
         for batch in batches:
-            full = [np.packbits(np.bincount(np.frombuffer(b"".join(x), "<u2"), minlength=1 << RANGE_BITS) > 1)
-                    .tobytes() for x in batch["all"]]
-            yield batch[["row", "part"]].assign(cells=full)
+            for row, part, listed in batch.itertuples(index=False):
+                if at != (row, part):
+                    if at:
+                        yield full()
+                    at, counts = (row, part), np.zeros(1 << RANGE_BITS, dtype=np.int64)
+                np.add.at(counts, np.frombuffer(listed, "<u2"), 1)
+        if at:
+            yield full()
 
     schema = "row int, part int, cells binary"
-    merged = (texts.select("text").mapInPandas(sketch, schema).groupBy("row", "part")
-              .agg(F.collect_list("cells").alias("all")).mapInPandas(merge, schema))
+    merged = (texts.select("text").mapInPandas(sketch, schema).repartition("row", "part")
+              .sortWithinPartitions("row", "part").mapInPandas(merge, schema))
     # SKETCH_ROWS * 2^bits bits in all, whatever the size of the corpus.
     return {(r["row"], r["part"]): bytes(r["cells"]) for r in merged.toLocalIterator()}
 
@@ -164,7 +176,7 @@ def repeated_spans(texts: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
             yield from batch_windows(batch, sketch.reshape(SKETCH_ROWS, -1), bits)
 
     found = texts.mapInPandas(find, "covered boolean, first long, second int, doc_id long, "
-                                    "text_key int, start int, end int")
+                                    "text_key long, start int, end int")
     holder = F.min("doc_id").over(Window.partitionBy("first", "second", "covered"))
     return (found.withColumn("holder", holder).where("covered or doc_id > holder")
             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
@@ -186,7 +198,7 @@ def without_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """Per document row: doc_id, n_words, n_removed and the text that is left."""
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                             F.hash("text").alias("text_key"), F.col("text").cast("string").alias("text"))
+                             F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
     joined = texts.join(repeated_spans(texts), ["doc_id", "text_key"], "left")
     left = F.pandas_udf(without_spans, "n_words long, n_removed long, text string")
     return (joined.select("doc_id", left("text", "spans").alias("left"))
