@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from walletscope.config import DEFAULTS, Settings
 from walletscope.functions.scores import transaction_flags, transaction_score
-from walletscope.functions.strict_json import STRICT, object_keys
+from walletscope.functions.strict_json import with_typed_object
 from walletscope.schemas import TOKEN_TRANSFERS, TRANSACTION_MESSAGE
 
 PARSED_COLUMNS = ["partition", "offset", "hash", "block_number", "block_timestamp", "from_address",
@@ -29,7 +29,8 @@ ALERT_COLUMNS = ["partition", "offset", "alert_type", "transaction_hash", "from_
 TRANSACTION_ALERT = "smart_money_transaction"
 
 # The two amount fields whose type decides whether a message is accepted.
-_AMOUNTS = "value double, gas_price double"
+_AMOUNTS = "value: double, gas_price: double"
+_FIELDS = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in TRANSACTION_MESSAGE.fields)
 
 
 def iso_to_timestamp(text: Column) -> Column:
@@ -40,8 +41,8 @@ def iso_to_timestamp(text: Column) -> Column:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode ``message`` text; adds ``_keys`` (null unless a JSON object),
     ``_body`` (typed fields) and ``reject_reason`` (null when accepted)."""
-    keys = object_keys(F.col("message"))
-    amounts = F.from_json("message", _AMOUNTS, STRICT)
+    read = with_typed_object(messages, "message", _FIELDS, _AMOUNTS)
+    keys, amounts = F.col("_keys"), F.col("_amounts")
 
     def bad(name: str) -> Column:
         return F.array_contains(keys, name) & amounts[name].isNull()
@@ -52,9 +53,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
               .when(bad("gas_price"), F.lit("gas_price is null or not a number"))
               .when(amounts["gas_price"].isNotNull() & amounts["gas_price"].try_cast("long").isNull(),
                     F.lit("gas_price is out of range")))
-    return messages.select(
-        "*", keys.alias("_keys"), amounts.alias("_amounts"),
-        F.from_json("message", TRANSACTION_MESSAGE).alias("_body"), reason.alias("reject_reason"))
+    return read.withColumn("reject_reason", reason)
 
 
 def _field(name: str, default: Column | None = None) -> Column:
