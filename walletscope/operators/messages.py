@@ -30,7 +30,6 @@ TRANSACTION_ALERT = "smart_money_transaction"
 
 # The two amount fields whose type decides whether a message is accepted.
 _AMOUNTS = "value: double, gas_price: double"
-_FIELDS = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in TRANSACTION_MESSAGE.fields)
 
 
 def iso_to_timestamp(text: Column) -> Column:
@@ -41,7 +40,7 @@ def iso_to_timestamp(text: Column) -> Column:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode ``message`` text; adds ``_keys`` (null unless a JSON object),
     ``_body`` (typed fields) and ``reject_reason`` (null when accepted)."""
-    read = with_typed_object(messages, "message", _FIELDS, _AMOUNTS)
+    read = with_typed_object(messages, "message", TRANSACTION_MESSAGE, _AMOUNTS)
     keys, amounts = F.col("_keys"), F.col("_amounts")
 
     def bad(name: str) -> Column:
