@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import folder
 from walletscope.learning import clustering
 from walletscope.operators import serving
-from walletscope.plans import batch_scoring, wallet_jobs
+from walletscope.plans import batch_scoring, learning_jobs, wallet_jobs
 
 
 def test_scaled_features_are_divided_by_sample_deviation(spark):
@@ -103,3 +103,9 @@ def test_segments_are_named_by_what_wallets_do(spark):
         named = {r[0]: r[2] for r in clustering.named_segments(clusters, features.drop("cluster")).collect()}
         assert named == {"a": "whale", "b": "whale", "c": "active_trader", "d": "active_trader",
                          "e": "institutional", "f": "mev_bot", "g": "retail"}
+
+
+def test_clusters_are_fitted_on_kept_features(spark):
+    clusters = learning_jobs.wallet_clustering(spark, folder("sf0.001"))
+    assert clusters.count() > 0
+    assert "parquet" not in clusters._jdf.queryExecution().toString().lower()
