@@ -39,6 +39,13 @@ def test_kmeans_reaches_a_fixed_point(spark):
     assert np.all(own <= d.min(axis=1) * (1 + 1e-6) + 1e-12)
 
 
+def test_kmeans_ends_when_centres_only_move_by_rounding(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"w{i}", [float(v) for v in 1e-12 * rng.random(3)]) for i in range(2000)]
+    model, _ = clustering.fit_kmeans(spark.createDataFrame(rows, "from_address string, features array<double>"))
+    assert model.summary.numIter <= 2
+
+
 def test_categories_follow_cluster_ids(spark):
     df = spark.createDataFrame([("a", i) for i in range(7)], "from_address string, cluster int")
     got = {r.cluster: r.smart_money_category for r in clustering.cluster_category(df).collect()}
