@@ -95,3 +95,18 @@ def test_percentile_of_counts(spark):
         values = sorted(v for k, v, n in rows if k == key for _ in range(n))
         want[key] = values[-(-len(values) * 9 // 10) - 1]
     assert {r["k"]: r["p"] for r in got.collect()} == want
+
+
+def test_percentile_of_counts_for_each_element(spark):
+    """Rows that count for several days, of which each has its own percentile."""
+    draw = random.Random(4)
+    rows = [(key, draw.randint(0, 10**draw.randint(1, 9)), draw.randint(1, 5), draw.sample(range(6), draw.randint(1, 4)))
+            for key in range(5) for _ in range(200)]
+    got = exact_percentile_of_counts(spark.createDataFrame(rows, "k int, v long, n long, day array<int>"),
+                                     ["k"], "v", "n", 9, 10, "p", "day")
+    want = {}
+    for key in range(5):
+        for day in range(6):
+            values = sorted(v for k, v, n, days in rows if k == key and day in days for _ in range(n))
+            want[key, day] = values[-(-len(values) * 9 // 10) - 1]
+    assert {(r["k"], r["day"]): r["p"] for r in got.collect()} == want

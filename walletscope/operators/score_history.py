@@ -65,28 +65,47 @@ def daily_values(txs: DataFrame) -> DataFrame:
             .groupBy(*SLOT, "kind", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def in_runs(daily: DataFrame, runs: Iterable[dt.date], lookback_days: int) -> DataFrame:
-    """Each daily row once for every run of ``runs`` whose window holds it."""
+def with_runs(daily: DataFrame, runs: Iterable[dt.date], lookback_days: int) -> DataFrame:
+    """Adds ``run_date``, the dates of ``runs`` whose window holds the daily row, in order;
+    rows without one are left out."""
     first = F.when(F.col("at_midnight"), F.col("day")).otherwise(F.date_add("day", 1))
-    dates = F.sequence(first, F.date_add("day", lookback_days))
-    return daily.withColumn("run_date", F.explode(dates)).where(F.col("run_date").isin(sorted(runs)))
+    dates = F.filter(F.sequence(first, F.date_add("day", lookback_days)), lambda d: d.isin(sorted(runs)))
+    return daily.withColumn("run_date", dates).where(F.size("run_date") > 0)
+
+
+def distinct_values(values: DataFrame) -> DataFrame:
+    """Per run and wallet, the number of different recipients and contracts.
+
+    The runs in which a value occurs are put together first, and values that occur in the
+    same runs are counted together. So a value moves once, not once for every run.
+    """
+    occurs = F.array_sort(F.array_distinct(F.flatten(F.collect_set("run_date"))))
+    seen = (values.where(F.col("kind").isin("recipient", "contract"))
+            .groupBy("from_address", "kind", "value").agg(occurs.alias("run_date"))
+            .groupBy("from_address", "run_date").agg(F.count_if(F.col("kind") == "recipient").alias("recipients"),
+                                                     F.count_if(F.col("kind") == "contract").alias("contracts")))
+    return (seen.repartition("from_address").withColumn("run_date", F.explode("run_date")).groupBy(*RUN)
+            .agg(F.sum("recipients").alias("unique_recipients"), F.sum("contracts").alias("unique_contracts")))
 
 
 def run_scores(totals: DataFrame, values: DataFrame, runs: Iterable[dt.date],
                settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per run and wallet scored in it, from the daily sums of its window."""
+    """One row per run and wallet scored in it, from the daily sums of its window.
+
+    A day is in the windows of several runs. Its rows are dealt to the tasks first and
+    then repeated for each run, so that the copies needn't be shuffled.
+    """
     runs = list(runs)
-    sums = in_runs(totals, runs, settings.lookback_days).groupBy(*RUN).agg(
+    totals, values = (with_runs(t, runs, settings.lookback_days) for t in (totals, values))
+    sums = totals.repartition("from_address").withColumn("run_date", F.explode("run_date")).groupBy(*RUN).agg(
         F.sum("transactions").alias("transaction_count"), F.sum("volume").alias("total_volume"),
         (F.sum("gas_prices") / F.sum("transactions")).alias("avg_gas_price"),
         F.sum("successful").alias("successful_transactions"), F.sum("high_gas").alias("high_gas_transactions"),
         F.min("first").alias("first_transaction"), F.max("last").alias("last_transaction"),
         F.sum("bursts").alias("potential_sandwich_attacks"))
-    seen = in_runs(values, runs, settings.lookback_days).groupBy(*RUN, "kind", "value").agg(F.sum("n").alias("n"))
-    distinct = seen.groupBy(*RUN).agg(F.count_if(F.col("kind") == "recipient").alias("unique_recipients"),
-                                      F.count_if(F.col("kind") == "contract").alias("unique_contracts"))
-    gas = seen.where(F.col("kind") == "gas price").select(*RUN, F.col("value").cast("long").alias("gas_price"), "n")
-    p90 = exact_percentile_of_counts(gas, RUN, "gas_price", "n", 9, 10, "gas_price_90th")
+    distinct = distinct_values(values)
+    gas = values.where(F.col("kind") == "gas price").select(*RUN, F.col("value").cast("long").alias("gas_price"), "n")
+    p90 = exact_percentile_of_counts(gas, ["from_address"], "gas_price", "n", 9, 10, "gas_price_90th", "run_date")
     features = (sums.join(distinct, RUN, "left").join(p90, RUN, "left")
                 .fillna(0, ["unique_recipients", "unique_contracts"]).withColumns(wallet_ratios()))
     selected = F.coalesce(selection_predicate(settings), F.lit(False))
