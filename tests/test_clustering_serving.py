@@ -116,3 +116,9 @@ def test_clusters_are_fitted_on_kept_features(spark):
     clusters = learning_jobs.wallet_clustering(spark, folder("sf0.001"))
     assert clusters.count() > 0
     assert "parquet" not in clusters._jdf.queryExecution().toString().lower()
+
+
+def test_kept_wallets_do_not_take_the_partitions_of_the_lake(spark):
+    """A few wallets fit in one partition, however many the shuffles of transactions have."""
+    txs = spark.read.parquet(folder("sf0.001") + "/chain_txs.parquet")
+    assert batch_scoring.score_window(txs).rdd.getNumPartitions() == 1

@@ -21,7 +21,7 @@ from walletscope.config import DEFAULTS, Settings
 from walletscope.learning.clustering import categorize_wallets
 from walletscope.operators import serving, wallets
 from walletscope.operators.dedup import distinct_transactions
-from walletscope.session import materialize, table_dir
+from walletscope.session import materialize, materialize_small, table_dir
 from walletscope.sources import lake, tables
 
 RANKED_COLUMNS = ["from_address", "smart_money_category", "smart_money_score", "total_volume",
@@ -43,8 +43,8 @@ def score_window(txs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Scored wallet features (all feature and score columns) of a window,
     with cluster categories. The features are checkpointed once: k-means
     iterates over them and every later step reads them."""
-    features = materialize(wallets.score_wallets(wallets.wallet_features(
-        distinct_transactions(txs), settings), settings))
+    features = materialize_small(wallets.score_wallets(wallets.wallet_features(
+        distinct_transactions(txs), settings), settings), "from_address")
     categories = categorize_wallets(features, settings)
     return features.join(categories.select("from_address", "smart_money_category"),
                          "from_address", "left")
