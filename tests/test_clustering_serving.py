@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import folder
 from walletscope.learning import clustering
-from walletscope.operators import serving
+from walletscope.operators import serving, wallets
 from walletscope.plans import batch_scoring, learning_jobs, wallet_jobs
 
 
@@ -118,7 +118,26 @@ def test_clusters_are_fitted_on_kept_features(spark):
     assert "parquet" not in clusters._jdf.queryExecution().toString().lower()
 
 
-def test_kept_wallets_do_not_take_the_partitions_of_the_lake(spark):
-    """A few wallets fit in one partition, however many the shuffles of transactions have."""
+@pytest.fixture
+def spread_features(monkeypatch):
+    """Wallet features come in eight partitions, as after the shuffles of a large lake."""
+    features = wallets.wallet_features
+    monkeypatch.setattr(wallets, "wallet_features", lambda *a: features(*a).repartition(8, "from_address"))
+
+
+def partitions_given_to(monkeypatch, name):
+    """The partitions of every table that function ``name`` of the clustering module gets."""
+    seen, function = [], getattr(clustering, name)
+    monkeypatch.setattr(clustering, name, lambda df, *a: seen.append(df.rdd.getNumPartitions()) or function(df, *a))
+    return seen
+
+
+def test_scored_wallets_are_in_few_partitions(spark, spread_features):
     txs = spark.read.parquet(folder("sf0.001") + "/chain_txs.parquet")
     assert batch_scoring.score_window(txs).rdd.getNumPartitions() == 1
+
+
+def test_training_reads_wallets_in_few_partitions(spark, spread_features, monkeypatch):
+    seen = partitions_given_to(monkeypatch, "categorize_wallets")
+    learning_jobs.training_scan(spark, folder("sf0.001"))
+    assert seen == [1]
