@@ -141,3 +141,7 @@ def test_training_reads_wallets_in_few_partitions(spark, spread_features, monkey
     seen = partitions_given_to(monkeypatch, "categorize_wallets")
     learning_jobs.training_scan(spark, folder("sf0.001"))
     assert seen == [1]
+
+
+def test_clusters_are_fitted_in_few_partitions(spark, spread_features):
+    assert learning_jobs.wallet_clustering(spark, folder("sf0.001")).rdd.getNumPartitions() == 1
