@@ -145,3 +145,9 @@ def test_training_reads_wallets_in_few_partitions(spark, spread_features, monkey
 
 def test_clusters_are_fitted_in_few_partitions(spark, spread_features):
     assert learning_jobs.wallet_clustering(spark, folder("sf0.001")).rdd.getNumPartitions() == 1
+
+
+def test_segments_are_fitted_in_few_partitions(spark, spread_features, monkeypatch):
+    seen = partitions_given_to(monkeypatch, "wallet_clustering")
+    learning_jobs.named_wallet_segments(spark, folder("sf0.001"))
+    assert seen == [1]
