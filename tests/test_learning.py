@@ -86,6 +86,29 @@ def test_single_class_training_refuses_to_fit(spark):
         training.train(scan)
 
 
+@pytest.mark.parametrize("per_partition,partitions", [(100_000, 1), (20, 3)])
+def test_boosted_trees_are_fitted_on_few_partitions(spark, monkeypatch, per_partition, partitions):
+    """Partitions follow the number of wallets (here 50), not the steps before the fit."""
+    seen = []
+
+    class Recorded(training.Pipeline):
+        def fit(self, rows):
+            seen.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    kept = training.materialize
+    monkeypatch.setattr(training, "materialize", lambda df: kept(df.repartition(8, "from_address")))
+    monkeypatch.setattr(training, "Pipeline", Recorded)
+    monkeypatch.setattr(training, "WALLETS_PER_PARTITION", per_partition, raising=False)
+    monkeypatch.setattr(training, "estimator", lambda *a: training.GBTClassifier(maxIter=1, maxDepth=1))
+    columns = [F.lit(1.0).alias(c) for c in training.SCAN_NUMERIC if c != "total_volume"]
+    scan = spark.range(50).select(F.concat(F.lit("0x"), "id").alias("from_address"), *columns,
+                                  (F.col("id") * 1000.0).alias("total_volume"),
+                                  F.lit("whale").alias("smart_money_category"))
+    training.train(scan, names=["gradient_boosting"], folds=False)
+    assert seen == [partitions]
+
+
 def test_clusters_are_numbered_by_their_centres(spark):
     """The same wallets in other partitions, so k-means starts elsewhere, keep their numbers."""
     from walletscope.learning.clustering import wallet_clustering
