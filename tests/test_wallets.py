@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, folder
+from walletscope.config import Settings
 from walletscope.operators import wallets
 from walletscope.plans import wallet_jobs
 from walletscope.schemas import LAKE_TRANSACTION
@@ -54,6 +55,23 @@ def test_percentile_and_bursts_by_hand(spark):
     assert bursts == {"0xs": 2, "0xa": 1}
 
 
+def test_few_wallets_come_in_few_partitions(spark):
+    """Not in one for every shuffle partition, even if statistics and bursts spread over them differently."""
+    rows = [_tx(f"h{i}", f"0x{i % 60}", dt.datetime(2025, 1, 1 + i % 7, 9), to=f"0x{i % 2}") for i in range(1500)]
+    txs = spark.createDataFrame(rows, LAKE_TRANSACTION).dropDuplicates(["hash"])
+    settings = {"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        features = wallets.wallet_features(txs, Settings(burst_min_transactions=1))
+        assert {r.potential_sandwich_attacks for r in features.collect()} == {7}
+        assert features.rdd.getNumPartitions() < 20
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_activity_days_across_midnight(spark):
     rows = [_tx("x1", "0xa", dt.datetime(2025, 1, 1, 23, 59)),
             _tx("x2", "0xa", dt.datetime(2025, 1, 2, 0, 1))]
