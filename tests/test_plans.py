@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from conftest import folder
+from walletscope.operators.percentiles import exact_percentile
 from walletscope.plans import stream_jobs, transaction_jobs, wallet_jobs
 
 
@@ -35,6 +36,14 @@ def test_wallet_aggregates_scan_the_lake_once(spark):
     assert plan.count("ReusedExchange") >= 2
 
 
+def test_percentile_never_broadcasts_the_rows(spark):
+    """There are many rows to a key, so they would all pass through the driver."""
+    rows = spark.range(1000).selectExpr("id % 3 AS k", "id AS v").repartition(4)
+    df = exact_percentile(rows, "k", "v", 9, 10, "p")
+    assert {r.k: r.p for r in df.collect()} == {0: 900, 1: 898, 2: 899}
+    assert "BroadcastExchange" not in _plan(df)
+
+
 def test_stateless_paths_have_no_python(spark):
     for df in (wallet_jobs.wallet_scores(spark, folder("sf0.001")),
                stream_jobs.transaction_flags_score(spark, folder("sf0.001")),
