@@ -120,6 +120,21 @@ def test_clusters_are_numbered_by_their_centres(spark):
         assert all(got[f"w{i}"] == 4 - i % 5 for i in range(100))
 
 
+def test_clustering_reads_its_input_once(spark):
+    """However many steps the fit takes."""
+    from walletscope.learning.clustering import wallet_clustering
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(i):
+        read.add(1)
+        return [float(i % 5), float(i % 7)]
+
+    wallets = spark.range(100).select(F.concat(F.lit("w"), "id").alias("from_address"), features("id").alias("features"))
+    assert wallet_clustering(wallets).count() == 100
+    assert read.value == 100
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     return learning_jobs.training_run(spark, folder("sf0.1"))
