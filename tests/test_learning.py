@@ -135,6 +135,16 @@ def test_clustering_reads_its_input_once(spark):
     assert read.value == 100
 
 
+def test_split_is_ranked_once_for_all_model_rows(spark):
+    """Folds, weights and rows share the split: only the folds' ranking is left to do."""
+    columns = [F.lit(1.0).alias(c) for c in training.SCAN_NUMERIC]
+    scan = spark.range(50).select(F.concat(F.lit("0x"), "id").alias("from_address"), *columns,
+                                  F.lit("whale").alias("smart_money_category"))
+    rows = training.model_rows(scan)
+    assert rows.where("split = 'test'").count() == 10
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("row_number()") == 1
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     return learning_jobs.training_run(spark, folder("sf0.1"))
